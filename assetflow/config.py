@@ -5,7 +5,7 @@ locations matter:
 
 * ``spark.checkpoint.dir`` - a shared folder for cutting lineage.  Jobs read it
   from the session and only fill it in when it is unset (local runs, tests).
-* ``assetflow.output.dir`` - where jobs publish tables.  When unset, jobs
+* ``spark.assetflow.output.dir`` - where jobs publish tables.  When unset, jobs
   publish under ``<checkpoint dir>/assetflow-output``.
 """
 
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "assetflow.output.dir"
+OUTPUT_DIR_CONF = "spark.assetflow.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,3 +44,14 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused, so no write clobbers a reader."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where one computed frame feeds several writes, so the plan behind it
+    runs once, and where an executor loss must not force a recomputation from
+    the raw inputs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

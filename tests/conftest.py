@@ -21,7 +21,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
-        .config("assetflow.output.dir", scratch + "/output")
+        .config("spark.assetflow.output.dir", scratch + "/output")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
