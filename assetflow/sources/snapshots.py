@@ -31,20 +31,33 @@ class SnapshotStore:
     def path(self, version: str, name: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
-    def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
-        """Write all ``tables`` under one new version, then commit it."""
+    def publish(
+        self,
+        tables: dict[str, DataFrame],
+        version: str | None = None,
+        appended: dict[str, DataFrame] | None = None,
+    ) -> str:
+        """Write all ``tables`` (whole snapshots) and ``appended`` (new rows only) as one version, then commit.
+
+        Append-only tables such as the scan log are stored as one part per
+        version, so a version costs the size of its new rows, not of the table.
+        """
         version = version or new_version()
+        appended = appended or {}
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.path(version, name))
+        for name, df in appended.items():
+            df.write.mode("overwrite").parquet(self.path(version, "_append_" + name))
         record = self.spark.createDataFrame(
-            [(version, sorted(tables))], "version string, tables array<string>"
+            [(version, sorted(tables) + ["_append_" + n for n in sorted(appended)])],
+            "version string, tables array<string>",
         )
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version}")
         return version
 
     def versions(self) -> list[str]:
         try:
-            commits = self.spark.read.json(f"{self.root}/_commits")
+            commits = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
         except Exception:
             return []
         return sorted(r[0] for r in commits.select("version").distinct().collect())
@@ -53,6 +66,20 @@ class SnapshotStore:
         found = self.versions()
         return found[-1] if found else None
 
+    def read_appended(self, name: str, schema) -> DataFrame:
+        """All committed parts of append-only table ``name`` (empty when none)."""
+        parts = []
+        try:
+            commits = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits").collect()
+        except Exception:
+            commits = []
+        for row in commits:
+            if "_append_" + name in (row["tables"] or []):
+                parts.append(self.path(row["version"], "_append_" + name))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.latest()
         if version is None:
