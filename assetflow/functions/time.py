@@ -68,3 +68,21 @@ def calendar_days(start: str | Column, end: str | Column) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.datediff(F.to_date(e), F.to_date(s))
+
+
+def session_zone(spark) -> str:
+    return spark.conf.get("spark.sql.session.timeZone")
+
+
+def as_utc_instant(c: Column, zone: str) -> Column:
+    """A zone-less timestamp as the UTC instant with the same wall-clock time.
+
+    Watermarks and event-time windows need instants; reading the wall clock as
+    UTC keeps day windows aligned to calendar days whatever the session zone.
+    """
+    return F.from_utc_timestamp(c.cast("timestamp"), zone)
+
+
+def as_wall_clock(c: Column, zone: str) -> Column:
+    """Inverse of ``as_utc_instant``."""
+    return F.to_utc_timestamp(c, zone).cast("timestamp_ntz")

@@ -169,6 +169,16 @@ def replay(
         )
     )
 
+    job_devices_new, devices_new, jobs_new, device_state = apply_decisions(decisions, jobs, devices, job_devices)
+    return Replay(decisions, job_devices_new, devices_new, jobs_new, device_state)
+
+
+def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame):
+    """New job_devices, devices and jobs snapshots and the per-device state from decided commands.
+
+    ``decisions`` holds seq, ts, act, job_id, device_id, actor, custom_price,
+    outcome ('assigned', 'returned' or 'rejected'), device_exists and job_exists.
+    """
     # New pairs from winning assigns.
     new_pairs = next_ids(
         decisions.where(F.col("outcome") == "assigned").select("seq", "ts", "job_id", "device_id", "actor", "custom_price"),
@@ -243,7 +253,7 @@ def replay(
         .join(open_per_device, "device_id", "left")
         .select("device_id", "status", F.coalesce(F.col("open_pairs"), F.lit(0)).cast("bigint").alias("open_pairs"))
     )
-    return Replay(decisions, new_job_devices, new_devices, new_jobs, device_state)
+    return new_job_devices, new_devices, new_jobs, device_state
 
 
 def assign_devices(commands, jobs, devices, job_devices) -> Replay:

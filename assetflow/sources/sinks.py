@@ -49,8 +49,11 @@ def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFram
     )
 
 
+# Values are written exactly as stored: no trimming, NULL as an empty field, '' as "".
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "escape": '"',
     "multiLine": "true",
@@ -59,8 +62,9 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row; text holding commas, quotes or newlines is quoted."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read CSV written by ``export_csv``: an empty field is NULL, a quoted empty field is ''."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\u0000").csv(path)

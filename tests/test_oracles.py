@@ -23,7 +23,7 @@ def _cases():
     return found
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("runner,sql", _cases())
 def test_matches_reference_sql(spark, data_dir, scale, runner, sql):
     base = f"{data_dir}/{scale}"
