@@ -47,11 +47,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    Used where one computed frame feeds several writes, so the plan behind it
-    runs once, and where an executor loss must not force a recomputation from
-    the raw inputs.
+    Used where one computed frame feeds several writes or an iteration, so the
+    plan behind it runs once and its lineage is cut; an executor lost later
+    re-reads the files instead of recomputing from the raw inputs.  A Parquet
+    copy costs one pass (``checkpoint()`` would compute the frame twice) and
+    lets later readers prune columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
