@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN = "assigned"
 
 
 def distinct_scans(scans: DataFrame) -> DataFrame:
-    """One row per scan id.  Redelivered copies share every value, so any copy may survive.
+    """One row per scan id.
 
-    Apply filters and projections before calling this, so the shuffle on ``id``
-    carries only the rows and columns the caller needs.
+    Redelivered copies share every value, so dropping whole-row duplicates
+    keeps one row per id; unlike ``dropDuplicates(["id"])`` this plans as a
+    hash aggregate with map-side combining.  Apply filters and projections
+    first, so the shuffle carries only the rows and columns the caller needs.
     """
-    return scans.dropDuplicates(["id"])
+    return scans.distinct()
+
+
+def top_distinct(df: DataFrame, order: Sequence, n: int, offset: int = 0) -> DataFrame:
+    """Rows ``offset`` to ``offset + n`` of ``df`` in ``order``, counting copies of a row once.
+
+    ``order`` must end in a unique key of the distinct rows (a scan id), so
+    copies share a dense rank and distinct rows never do.  Spark applies the
+    rank limit inside each task before the single-partition exchange, so only
+    about ``offset + n`` rows per task move, instead of the whole table being
+    de-duplicated first.
+    """
+    ranked = df.withColumn("__rank", F.dense_rank().over(Window.orderBy(*order)))
+    head = ranked.where(F.col("__rank") <= offset + n).drop("__rank").distinct().orderBy(*order)
+    if offset:
+        head = head.offset(offset)
+    return head.limit(n)
 
 
 def open_pairs(job_devices: DataFrame) -> DataFrame:

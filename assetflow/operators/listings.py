@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_is, loose, loose_contains, loose_equals
 from assetflow.functions.time import calendar_days, in_range, on_day, parse_day, ts_lit
-from assetflow.operators.base import distinct_scans
+from assetflow.operators.base import distinct_scans, top_distinct
 
 def newest_first() -> tuple[Column, Column]:
     return (F.desc("created_at"), F.desc("id"))
@@ -198,14 +198,15 @@ def recent_scans(scans: DataFrame, devices: DataFrame, n: int = 10) -> DataFrame
     known = scans.select("id", "device_id", "scan_timestamp").join(
         sized_broadcast(devices.select(F.col("id").alias("device_id"), "name", "barcode")), "device_id"
     )
-    return (
-        distinct_scans(known)
-        .orderBy(*scans_newest_first())
-        .limit(n)
-        .select(F.col("id").alias("scan_id"), "name", "barcode", "scan_timestamp")
+    return top_distinct(known, scans_newest_first(), n).select(
+        F.col("id").alias("scan_id"), "name", "barcode", "scan_timestamp"
     )
 
 
 def paginate_scans(scans: DataFrame, limit: int | None = 50, offset: int = 1000) -> DataFrame:
     """One page of the scan log, newest first, each scan once."""
-    return paginate(distinct_scans(scans), scans_newest_first(), limit, offset)
+    if (limit is not None and limit < 0) or (offset is not None and offset < 0):
+        raise ValueError("limit and offset must not be negative")
+    if not limit:
+        return distinct_scans(scans).orderBy(*scans_newest_first())
+    return top_distinct(scans, scans_newest_first(), limit, offset or 0)

@@ -125,29 +125,31 @@ def update_last_scan(devices: DataFrame, new_scans: DataFrame) -> DataFrame:
 def retain_scan_history(scans: DataFrame, keep: int = 1000) -> DataFrame:
     """Each device's ``keep`` newest scans (by time, then id); scans without a device are all kept.
 
-    The ``keep``-th newest scan of each device is found with a ranking window
-    limited to ``keep`` rows per device; Spark applies that limit inside each
-    task before the shuffle, so a hot device ships at most ``keep`` rows per
-    task.  The resulting cutoff (one row per device) is then joined back, so
-    the full scan log is never sorted per device.
+    The ``keep``-th newest distinct scan of each device comes from a dense rank
+    limited to ``keep`` (copies share a rank).  Spark applies that limit inside
+    each task before the shuffle, so a hot device ships at most ``keep`` rows
+    per task; this holds while ``keep`` is within
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).  The
+    cutoff, one row per device, is joined back, so the scan log is never sorted
+    per device, and copies are dropped only from the rows that survive.
     """
     from pyspark.sql import Window
 
-    unique = distinct_scans(scans)
     newest = Window.partitionBy("device_id").orderBy(F.desc("scan_timestamp"), F.desc("id"))
     cutoff = (
-        unique.where(F.col("device_id").isNotNull())
+        scans.where(F.col("device_id").isNotNull())
         .select("device_id", "scan_timestamp", "id")
-        .withColumn("_rn", F.row_number().over(newest))
-        .where(F.col("_rn") == keep)
-        .select("device_id", F.col("scan_timestamp").alias("_cut_ts"), F.col("id").alias("_cut_id"), F.lit(True).alias("_full"))
+        .withColumn("_rank", F.dense_rank().over(newest))
+        .where(F.col("_rank") == keep)
+        .select("device_id", F.col("scan_timestamp").alias("_cut_ts"), F.col("id").alias("_cut_id"))
+        .distinct()
     )
-    joined = unique.join(sized_broadcast(cutoff), "device_id", "left")
+    joined = scans.join(sized_broadcast(cutoff), "device_id", "left")
     ts, cut_ts = F.col("scan_timestamp"), F.col("_cut_ts")
     newer_or_equal = (
         F.when(cut_ts.isNull(), ts.isNotNull() | (F.col("id") >= F.col("_cut_id")))
         .when(ts.isNull(), F.lit(False))
         .otherwise((ts > cut_ts) | ((ts == cut_ts) & (F.col("id") >= F.col("_cut_id"))))
     )
-    keep_row = F.col("device_id").isNull() | F.col("_full").isNull() | newer_or_equal
-    return joined.where(keep_row).select(*scans.columns)
+    keep_row = F.col("device_id").isNull() | F.col("_cut_id").isNull() | newer_or_equal
+    return distinct_scans(joined.where(keep_row).select(*scans.columns))
