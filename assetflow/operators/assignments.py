@@ -50,7 +50,7 @@ FREE_STATUSES = ("available",)
 def command_log(commands: DataFrame, actions=(ASSIGN, RETURN)) -> DataFrame:
     """Distinct commands with a normalised ``act`` (assign, return or NULL for other verbs)."""
     act = action_key("action")
-    return commands.dropDuplicates(["seq"]).withColumn(
+    return commands.distinct().withColumn(
         "act", F.when(act.isin(*actions), act)
     )
 

@@ -121,7 +121,7 @@ def apply_job_defaults(change_requests: DataFrame) -> DataFrame:
 
 def check_references(commands: DataFrame, jobs: DataFrame, devices: DataFrame) -> DataFrame:
     """seq, job_ok, device_ok: the named job and device exist (a NULL id passes)."""
-    distinct = commands.dropDuplicates(["seq"]).select("seq", "job_id", "device_id")
+    distinct = commands.distinct().select("seq", "job_id", "device_id")
     job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("_job"))
     device_ids = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("_device"))
     joined = distinct.join(sized_broadcast(job_ids), "job_id", "left").join(

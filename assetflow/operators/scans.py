@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assetflow.config import materialize
 from assetflow.functions import json_fields as J
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
@@ -105,8 +106,13 @@ def scans_from_decisions(decisions: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def record_scans(scan_requests: DataFrame, devices: DataFrame, jobs: DataFrame, scans: DataFrame) -> DataFrame:
-    """New scan rows for the requests; unknown barcodes are kept with a marked note."""
-    return scans_from_decisions(classify_scan_requests(scan_requests, devices, jobs), scans)
+    """New scan rows for the requests; unknown barcodes are kept with a marked note.
+
+    The decisions are materialised once, since numbering the stored scans reads
+    them twice (bucket counts, then ranks).
+    """
+    decisions = materialize(classify_scan_requests(scan_requests, devices, jobs))
+    return scans_from_decisions(decisions, scans)
 
 
 def latest_scan_per_device(scans: DataFrame) -> DataFrame:

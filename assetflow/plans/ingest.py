@@ -40,7 +40,7 @@ def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, j
     fresh = requests.join(log.select("seq"), "seq", "left_anti")
     decisions = materialize(S.classify_scan_requests(fresh, devices, jobs))
     new_scans = materialize(S.scans_from_decisions(decisions, scans))
-    bodies = fresh.dropDuplicates(["seq"]).select("seq", "body")
+    bodies = fresh.distinct().select("seq", "body")
     quarantine = decisions.where(F.col("outcome") == "rejected").select("seq", "ts", "reason").join(bodies, "seq")
     store.publish(
         {"devices": S.update_last_scan(devices, new_scans), "quarantine": quarantine},

@@ -15,8 +15,9 @@ from assetflow.functions import json_fields as J
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq``; copies of a request share every value."""
-    return requests.dropDuplicates(["seq"])
+    """One row per ``seq``: copies of a request share every value, so whole-row duplicates are dropped
+    (a hash aggregate with map-side combining)."""
+    return requests.distinct()
 
 
 def with_body(requests: DataFrame, body: str = "body") -> DataFrame:

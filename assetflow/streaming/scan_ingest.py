@@ -50,7 +50,7 @@ class ScanIngestSink:
         written = spark.read.schema(schema_of("scans")).parquet(batch_path(f"{self.out}/scans", batch_id))
         S.latest_scan_per_device(written).write.mode("overwrite").parquet(batch_path(f"{self.out}/last_scan", batch_id))
         decided.where(F.col("outcome") == "rejected").select("seq", "ts", "reason").join(
-            fresh.dropDuplicates(["seq"]).select("seq", "body"), "seq"
+            fresh.distinct().select("seq", "body"), "seq"
         ).write.mode("overwrite").parquet(batch_path(f"{self.out}/quarantine", batch_id))
         # Outcomes are written last: they mark the batch's requests as done.
         decided.select("seq", "outcome", "device_id", "job_id").write.mode("overwrite").parquet(
