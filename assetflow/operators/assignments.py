@@ -79,18 +79,26 @@ def _winners(candidates: DataFrame) -> DataFrame:
 
 
 def settle_winners(candidates: DataFrame) -> DataFrame:
-    """Winning assigns per (device, segment), with pairs blocked once they won in an earlier segment."""
+    """Winning assigns per (device, segment), with pairs blocked once they won in an earlier segment.
+
+    Each round is materialised together with a ``moved`` flag (the segment's
+    winner differs from the previous round), so testing for the fixed point
+    reads a small stored frame instead of comparing two plans.
+    """
     candidates = materialize(candidates.select("device_id", "job_id", "seg", "seq"))
     winners = materialize(_winners(candidates))
     while True:
         earlier = winners.select("device_id", "job_id", F.col("seg").alias("won_seg"))
         blocked = candidates.join(earlier, ["device_id", "job_id"]).where(F.col("won_seg") < F.col("seg")).select("seq")
-        again = materialize(_winners(candidates.join(blocked, "seq", "left_anti")))
-        changed = again.select("seq").exceptAll(winners.select("seq")).limit(1).count() + winners.select(
-            "seq"
-        ).exceptAll(again.select("seq")).limit(1).count()
-        winners = again
-        if changed == 0:
+        again = _winners(candidates.join(blocked, "seq", "left_anti"))
+        before = winners.select("device_id", "seg", F.col("seq").alias("_before"))
+        compared = materialize(
+            again.join(before, ["device_id", "seg"], "full_outer").withColumn(
+                "moved", ~F.col("seq").eqNullSafe(F.col("_before"))
+            )
+        )
+        winners = compared.where(F.col("seq").isNotNull()).select("device_id", "seg", "seq", "job_id")
+        if compared.where("moved").limit(1).count() == 0:
             return winners
 
 
