@@ -199,7 +199,7 @@ def job_scan_activity(jobs: DataFrame, scans: DataFrame, start, end) -> DataFram
 def approx_daily_distinct_devices(scans: DataFrame, rsd: float = 0.01) -> DataFrame:
     """date, distinct_devices: a HyperLogLog++ estimate of distinct devices scanned that date."""
     return (
-        scans.where(F.col("device_id").isNotNull())
+        scans.where(F.col("device_id").isNotNull() & F.col("scan_timestamp").isNotNull())
         .groupBy(day_of("scan_timestamp").alias("date"))
         .agg(F.approx_count_distinct("device_id", rsd).cast("double").alias("distinct_devices"))
     )
