@@ -19,7 +19,7 @@ from assetflow.schemas import ENUMS, NOT_NULL
 LOAD_LENGTH_LIMITS = {
     "jobs": {"jobID": 50, "kunde": 255, "title": 255},
     "devices": {"type": 100, "name": 255, "barcode": 255, "location": 255},
-    "scans": {"barcode": 255, "scanned_by": 255},
+    "scans": {"barcode": 255, "location": 255, "scanned_by": 255},
     "maintenance_log": {"performed_by": 255},
     "settings": {"setting_key": 100, "updated_by": 255},
 }

@@ -210,3 +210,29 @@ def scan_ingest_model(base: str) -> dict[int, tuple]:
                 continue
         out[r["seq"]] = ("known", dev, job)
     return out
+
+
+def record_scans_model(base: str) -> dict[int, tuple]:
+    """Stored scan rows keyed by their new id."""
+    decisions = scan_ingest_model(base)
+    next_id = max(r["id"] for r in rows(base, "scans"))
+    first = {}
+    for r in sorted(rows(base, "scan_requests"), key=lambda r: r["seq"]):
+        first.setdefault(r["seq"], r)
+    out = {}
+    for seq in sorted(decisions):
+        outcome, dev, job = decisions[seq]
+        if outcome == "rejected":
+            continue
+        r = first[seq]
+        b = parse(r["body"])
+        location = b.get("location", "")
+        notes = b.get("notes", MISSING)
+        if outcome == "unknown":
+            text = "" if notes is MISSING else ("None" if notes is None else notes)
+            notes = "Unknown device - " + text
+        else:
+            notes = "" if notes is MISSING else notes
+        next_id += 1
+        out[next_id] = (dev, job, b["barcode"], "", r["ts"], location, notes)
+    return out

@@ -87,3 +87,12 @@ def test_apply_defaults_keeps_explicit_nulls(spark, data_dir, scale):
                 assert row[key] == (b[key] if M.is_int(b[key]) else None)
             elif isinstance(b[key], str):
                 assert row[key] == b[key]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_record_scans_rows(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
+    want = M.record_scans_model(base)
+    got = S.record_scans(*load(spark, base, "scan_requests", "devices", "jobs", "scans")).collect()
+    cols = ("device_id", "job_id", "barcode", "scanned_by", "scan_timestamp", "location", "notes")
+    assert {r["id"]: tuple(r[c] for c in cols) for r in got} == want
