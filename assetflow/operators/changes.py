@@ -100,7 +100,11 @@ def delete_devices(
     maintenance_log: DataFrame,
     scans: DataFrame,
 ) -> Change:
-    """Delete devices with their assignments and maintenance records; detach their scans."""
+    """Delete devices with their assignments and maintenance records; detach their scans.
+
+    As in ``delete_jobs``, the scan log is left in place and the deleted device
+    ids are published as ``detached_devices`` for ``detach_scans``.
+    """
     asked = change_requests.where((F.col("entity") == "device") & (F.col("op") == "delete"))
     ids = asked.select(F.col("target_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     doomed = devices.select("id").join(ids, "id", "left_semi")
@@ -116,15 +120,12 @@ def delete_devices(
         "id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("removed_assignments", "removed_maintenance", "cleared_scans")],
     )
-    gone = doomed.select(F.col("id").alias("device_id"), F.lit(True).alias("_gone"))
-    detached = left_join_nullable_key(scans, sized_broadcast(gone), "device_id", ["_gone"]).withColumn(
-        "device_id", F.when(F.col("_gone").isNull(), F.col("device_id"))
-    ).select(*scans.columns)
+    gone = doomed.select(F.col("id").alias("device_id"))
     tables = {
         "devices": devices.join(doomed, "id", "left_anti"),
-        "job_devices": job_devices.join(gone.drop("_gone"), "device_id", "left_anti"),
-        "maintenance_log": maintenance_log.join(gone.drop("_gone"), "device_id", "left_anti"),
-        "scans": detached,
+        "job_devices": job_devices.join(gone, "device_id", "left_anti"),
+        "maintenance_log": maintenance_log.join(gone, "device_id", "left_anti"),
+        "detached_devices": gone,
     }
     return Change(outcome, tables)
 
@@ -335,7 +336,13 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
 
 
 def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFrame, scans: DataFrame) -> Change:
-    """Delete jobs with their assignments and detach their scans; devices keep their status."""
+    """Delete jobs with their assignments and detach their scans; devices keep their status.
+
+    The scan log is not rewritten: the change publishes the deleted job ids
+    (``detached_jobs``) and ``detach_scans`` clears those references when the
+    log is read.  The ids are as many as the deleted jobs, while the log is the
+    largest table.
+    """
     asked = change_requests.where((F.col("entity") == "job") & (F.col("op") == "delete"))
     ids = asked.select(F.col("target_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     doomed = jobs.select("id").join(ids, "id", "left_semi")
@@ -349,18 +356,32 @@ def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFr
     outcome = doomed.join(pairs, "id", "left").join(cleared, "id", "left").select(
         "id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("removed_assignments", "cleared_scans")]
     )
-    gone = doomed.select(F.col("id").alias("job_id"), F.lit(True).alias("_gone"))
-    detached = left_join_nullable_key(scans, sized_broadcast(gone), "job_id", ["_gone"]).withColumn(
-        "job_id", F.when(F.col("_gone").isNull(), F.col("job_id"))
-    ).select(*scans.columns)
+    gone = doomed.select(F.col("id").alias("job_id"))
     tables = {
         "jobs": jobs.join(doomed, "id", "left_anti"),
-        "job_devices": job_devices.join(gone.drop("_gone"), "job_id", "left_anti"),
-        "scans": detached,
+        "job_devices": job_devices.join(gone, "job_id", "left_anti"),
+        "detached_jobs": gone,
     }
     return Change(outcome, tables)
 
 
+def detach_scans(scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None) -> DataFrame:
+    """The scan log with references to deleted jobs and devices set to NULL (ON DELETE SET NULL).
+
+    Scans without a reference skip the join, so the many NULL keys never meet
+    in one task; the id lists are broadcast when their size allows.
+    """
+    out = scans
+    for key, ids in (("job_id", detached_jobs), ("device_id", detached_devices)):
+        if ids is None:
+            continue
+        gone = ids.select(F.col(ids.columns[0]).alias(key)).distinct().withColumn("_gone", F.lit(True))
+        out = left_join_nullable_key(out, sized_broadcast(gone), key, ["_gone"]).withColumn(
+            key, F.when(F.col("_gone").isNull(), F.col(key))
+        ).select(*scans.columns)
+    return out
+
+
 # ---------------------------------------------------------------- settings
 
 
