@@ -28,8 +28,18 @@ def top_distinct(df: DataFrame, order: Sequence, n: int, offset: int = 0) -> Dat
     copies share a dense rank and distinct rows never do.  Spark applies the
     rank limit inside each task before the single-partition exchange, so only
     about ``offset + n`` rows per task move, instead of the whole table being
-    de-duplicated first.
+    de-duplicated first.  Spark does so only while ``offset + n`` is within the
+    session's window group-limit threshold (``config.allow_group_limit``);
+    beyond it this falls back to de-duplicating first, which is exact but
+    shuffles every row.
     """
+    from assetflow.config import group_limit_threshold
+
+    if offset + n > group_limit_threshold(df.sparkSession):
+        head = df.distinct().orderBy(*order)
+        if offset:
+            head = head.offset(offset)
+        return head.limit(n)
     ranked = df.withColumn("__rank", F.dense_rank().over(Window.orderBy(*order)))
     head = ranked.where(F.col("__rank") <= offset + n).drop("__rank").distinct().orderBy(*order)
     if offset:

@@ -134,8 +134,8 @@ def retain_scan_history(scans: DataFrame, keep: int = 1000) -> DataFrame:
     The ``keep``-th newest distinct scan of each device comes from a dense rank
     limited to ``keep`` (copies share a rank).  Spark applies that limit inside
     each task before the shuffle, so a hot device ships at most ``keep`` rows
-    per task; this holds while ``keep`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).  The
+    per task; this holds while ``keep`` is within the session's window
+    group-limit threshold (``config.allow_group_limit`` raises it).  The
     cutoff, one row per device, is joined back, so the scan log is never sorted
     per device, and copies are dropped only from the rows that survive.
     """
