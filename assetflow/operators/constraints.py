@@ -20,7 +20,7 @@ from assetflow.functions import json_fields as J
 from assetflow.functions.ranking import rank_by
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
-from assetflow.schemas import DEVICE_STATUSES, JOB_DEFAULTS, JOB_STATUSES, LENGTH_LIMITS
+from assetflow.schemas import DEVICE_DEFAULTS, DEVICE_STATUSES, JOB_DEFAULTS, JOB_STATUSES, LENGTH_LIMITS, SCAN_DEFAULTS
 from assetflow.sources.requests import with_body
 
 
@@ -113,10 +113,27 @@ def job_fields_with_defaults(v: Column) -> list[Column]:
     ]
 
 
+def apply_defaults(requests: DataFrame, table: str) -> DataFrame:
+    """Fill defaults for keys absent from parsed create bodies (``_v``), keeping explicit nulls.
+
+    ``table`` is 'jobs', 'devices' or 'scans'; the result has ``seq`` and the
+    defaulted fields as text (device_count as an integer).
+    """
+    v = F.col("_v")
+
+    def text(key: str) -> Column:
+        return F.try_variant_get(v, f"$.{key}", "string")
+
+    if table == "jobs":
+        return requests.select("seq", *job_fields_with_defaults(v))
+    defaults = {"devices": DEVICE_DEFAULTS, "scans": SCAN_DEFAULTS}[table]
+    return requests.select("seq", *[_value_or_default(v, k, text(k), d).alias(k) for k, d in defaults.items()])
+
+
 def apply_job_defaults(change_requests: DataFrame) -> DataFrame:
     """seq and the defaulted fields of job create requests whose body is a JSON object."""
     creates = with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create")))
-    return creates.where("parsed").select("seq", *job_fields_with_defaults(F.col("_v")))
+    return apply_defaults(creates.where("parsed"), "jobs")
 
 
 def check_references(commands: DataFrame, jobs: DataFrame, devices: DataFrame) -> DataFrame:

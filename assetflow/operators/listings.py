@@ -173,13 +173,22 @@ def german_date(c: str) -> Column:
 
 
 def format_job_rows(jobs: DataFrame) -> DataFrame:
-    """Export-ready labels: ``Job #<jobID> - <kunde>`` and German-style start and end dates."""
-    return jobs.select(
+    """Export-ready labels: ``Job #<jobID> - <kunde>`` and German-style start and end dates.
+
+    When the table also carries ``company``, ``first_name`` and ``last_name``
+    (jobs joined to a customer table), ``customer_label`` is the company or
+    else the person's name.
+    """
+    cols = [
         "id",
         F.concat(F.lit("Job #"), F.col("jobID"), F.lit(" - "), F.col("kunde")).alias("label"),
         german_date("startDate").alias("start_label"),
         german_date("endDate").alias("end_label"),
-    )
+    ]
+    if {"company", "first_name", "last_name"} <= set(jobs.columns):
+        person = F.nullif(F.concat_ws(" ", "first_name", "last_name"), F.lit(""))
+        cols.append(F.coalesce(F.nullif(F.col("company"), F.lit("")), person).alias("customer_label"))
+    return jobs.select(*cols)
 
 
 def scans_on_day(scans: DataFrame, devices: DataFrame, day) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from assetflow.operators import listings as L
 from assetflow.operators import metrics as M
@@ -77,3 +78,25 @@ def test_labels_use_german_dates(t):
     rows = {r["id"]: (r["label"], r["start_label"], r["end_label"]) for r in L.format_job_rows(t["jobs"]).collect()}
     assert rows[1] == ("Job #JOB20240105001 - Müller AG", "5.1.2024", "6.1.2024")
     assert rows[3][1:] == ("N/A", "N/A")
+
+
+def test_customer_label_when_customer_columns_exist(t):
+    jobs = t["jobs"].withColumn("company", F.when(F.col("id") == 1, "ACME GmbH").otherwise("")).withColumn(
+        "first_name", F.lit("Ada")
+    ).withColumn("last_name", F.lit("Lovelace"))
+    rows = {r["id"]: r["customer_label"] for r in L.format_job_rows(jobs).collect()}
+    assert rows[1] == "ACME GmbH" and rows[2] == "Ada Lovelace"
+    assert "customer_label" not in L.format_job_rows(t["jobs"]).columns
+
+
+def test_defaults_for_device_and_scan_bodies(spark):
+    from assetflow.operators.constraints import apply_defaults
+    from assetflow.sources.requests import with_body
+
+    # Made-up request bodies for the test.
+    reqs = with_body(spark.createDataFrame([(1, '{"name": "A"}'), (2, '{"type": null, "location": "X"}')], "seq long, body string"))
+    devices = {r["seq"]: r for r in apply_defaults(reqs, "devices").collect()}
+    assert (devices[1]["type"], devices[1]["status"], devices[1]["location"]) == ("equipment", "available", "")
+    assert (devices[2]["type"], devices[2]["location"]) == (None, "X")
+    scans = {r["seq"]: r for r in apply_defaults(reqs, "scans").collect()}
+    assert (scans[1]["location"], scans[1]["notes"]) == ("", "")
