@@ -27,12 +27,14 @@ def prefix_sum(
     partition_cols: Sequence[str] = (),
     out: str = "prefix",
     inclusive: bool = True,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = running sum of ``value`` ordered by ``order_col`` within ``partition_cols``.
 
     ``order_col`` must be an integer column that is unique within each partition.
+    ``bucket_width`` defaults to ``DEFAULT_BUCKET_WIDTH``.
     """
+    bucket_width = bucket_width or DEFAULT_BUCKET_WIDTH
     pcols = list(partition_cols)
     bucket = "__bucket"
     with_bucket = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
@@ -59,7 +61,7 @@ def rank_by(
     order_col: str,
     partition_cols: Sequence[str] = (),
     out: str = "rank",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1-based rank of ``order_col`` (unique per partition) within ``partition_cols``."""
     ranked = prefix_sum(
