@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assetflow.operators import metrics as M
 from assetflow.operators import pricing as R
+from assetflow.operators import utilization as U
 from assetflow.operators import views as V
 from assetflow.plans import params as P
 from assetflow.plans.common import load
@@ -314,3 +315,44 @@ GROUP BY lower(strip_accents(replace(rtrim(j.kunde), 'ß', 'ss')))
 def run_customer_revenue(spark: SparkSession, base: str) -> DataFrame:
     jobs, job_devices, devices, rates = load(spark, base, "jobs", "job_devices", "devices", "device_rates")
     return R.customer_revenue(jobs, R.job_device_lines(job_devices, devices, rates))
+
+
+DEVICE_UTILIZATION_SQL = """
+WITH spans AS (
+  SELECT device_id,
+         greatest(assigned_at, TIMESTAMP '2024-05-31 00:00:00') AS f,
+         least(coalesce(returned_at, TIMESTAMP '2024-06-30 12:00:00'), TIMESTAMP '2024-07-01 00:00:00') AS t
+  FROM job_devices WHERE assigned_at IS NOT NULL),
+days AS (
+  SELECT device_id, f, t, CAST(unnest(generate_series(CAST(f AS DATE), CAST(t AS DATE), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM spans WHERE f < t),
+parts AS (
+  SELECT device_id, date,
+         date_diff('second', greatest(f, CAST(date AS TIMESTAMP)), least(t, CAST(date AS TIMESTAMP) + INTERVAL 1 DAY)) AS s
+  FROM days)
+SELECT device_id, date, round(sum(s) / 3600.0, 4) AS hours_out, round(sum(s) / 3600.0 / 24, 4) AS share
+FROM parts WHERE s > 0 GROUP BY device_id, date
+"""
+
+
+def run_device_utilization(spark: SparkSession, base: str) -> DataFrame:
+    (job_devices,) = load(spark, base, "job_devices")
+    return U.device_utilization(job_devices, P.REPORT_START, P.REPORT_END, P.AS_OF)
+
+
+CUSTOMER_ACTIVITY_SQL = f"""
+WITH per_job AS (
+  SELECT j.id, j.kunde, j.created_at {RANGE} AS created,
+         (SELECT count(DISTINCT s.id) FROM scans s WHERE s.job_id = j.id AND s.scan_timestamp {RANGE}) AS sc,
+         (SELECT count(*) FROM job_devices jd WHERE jd.job_id = j.id AND jd.status = 'assigned') AS op
+  FROM jobs j)
+SELECT min(kunde) AS kunde, count(*) FILTER (WHERE created) AS jobs_created,
+       CAST(sum(op) AS BIGINT) AS open_assignments, CAST(sum(sc) AS BIGINT) AS scans
+FROM per_job GROUP BY lower(strip_accents(replace(rtrim(kunde), 'ß', 'ss')))
+HAVING count(*) FILTER (WHERE created) > 0 OR sum(op) > 0 OR sum(sc) > 0
+"""
+
+
+def run_customer_activity(spark: SparkSession, base: str) -> DataFrame:
+    jobs, job_devices, scans = load(spark, base, "jobs", "job_devices", "scans")
+    return U.customer_activity(jobs, job_devices, scans, P.REPORT_START, P.REPORT_END)
