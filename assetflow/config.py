@@ -21,16 +21,25 @@ OUTPUT_DIR_CONF = "spark.assetflow.output.dir"
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing a local one only when none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a local SparkContext (Spark Connect) keep it in the conf
+    if sc is not None:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        configured = sc.getConf().get("spark.checkpoint.dir")
+    else:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         # Unset means a local session (tests, a laptop); clusters set the shared folder.
         configured = tempfile.mkdtemp(prefix="assetflow-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if sc is not None:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    spark.conf.set("spark.checkpoint.dir", configured)
+    return configured
 
 
 def output_root(spark: SparkSession) -> str:
