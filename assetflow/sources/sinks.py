@@ -68,3 +68,24 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``export_csv``: an empty field is NULL, a quoted empty field is ''."""
     return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\u0000").csv(path)
+
+
+def write_table(df: DataFrame, name: str, target: str, mode: str = "errorifexists", day_of: str | None = None) -> str:
+    """Persist ``df`` as table ``name`` under folder ``target``; returns the table's path.
+
+    ``mode`` is a Spark save mode ('append' adds rows, 'errorifexists' refuses
+    to touch an existing table).  With ``day_of`` the table gets one folder
+    per date of that timestamp column.
+    """
+    path = f"{target.rstrip('/')}/{name}"
+    if day_of is None:
+        df.write.mode(mode).parquet(path)
+        return path
+    dated = df.withColumn("day", F.to_date(day_of)).repartition("day")
+    dated.write.mode(mode).partitionBy("day").parquet(path)
+    return path
+
+
+def write_jdbc_table(df: DataFrame, name: str, url: str, properties: dict[str, str], mode: str = "append") -> None:
+    """Write ``df`` into database table ``name``, one connection per partition."""
+    df.write.jdbc(url, name, mode=mode, properties=properties)

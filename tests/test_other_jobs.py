@@ -144,3 +144,18 @@ def test_deletes_detach_scans_on_read(spark, data_dir):
     assert change.tables["job_devices"].where(F.col("job_id").isin(list(gone))).count() == 0
     kept = scans.where(~F.col("job_id").isin(list(gone)) | F.col("job_id").isNull()).count()
     assert seen.where(F.col("job_id").isNotNull()).count() == kept - scans.where(F.col("job_id").isNull()).count()
+
+
+def test_write_table_modes(spark, data_dir):
+    import tempfile
+
+    from assetflow.sources.sinks import write_table
+
+    (scans,) = load(spark, f"{data_dir}/odd", "scans")
+    target = tempfile.mkdtemp(prefix="write-table-")
+    path = write_table(scans, "scans", target, day_of="scan_timestamp")
+    assert spark.read.parquet(path).count() == scans.count()
+    write_table(scans.limit(5), "scans", target, mode="append", day_of="scan_timestamp")
+    assert spark.read.parquet(path).count() == scans.count() + 5
+    with pytest.raises(Exception):
+        write_table(scans, "scans", target)
