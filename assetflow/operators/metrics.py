@@ -34,9 +34,14 @@ def device_status_counts(devices: DataFrame) -> DataFrame:
 
 
 def device_type_counts(devices: DataFrame) -> DataFrame:
-    """type (smallest stored spelling of its loose group), count."""
-    return devices.groupBy(loose("type").alias("_k")).agg(
-        F.min("type").alias("type"), F.count(F.lit(1)).alias("count")
+    """type (smallest stored spelling of its loose group), count.
+
+    Counted per exact spelling first (a hash aggregate), then the few
+    spellings are merged under the loose collation.
+    """
+    spellings = devices.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy(loose("type").alias("_k")).agg(
+        F.min("type").alias("type"), F.sum("n").cast("bigint").alias("count")
     ).drop("_k")
 
 
@@ -93,14 +98,22 @@ def job_stats_by_status(jobs: DataFrame, start, end) -> DataFrame:
 
 
 def top_customers(jobs: DataFrame, start, end, n: int = 10) -> DataFrame:
-    """The ``n`` customers (loose groups of kunde) with the most jobs created in the range."""
-    return (
+    """The ``n`` customers (loose groups of kunde) with the most jobs created in the range.
+
+    Jobs are counted per exact spelling first (a hash aggregate with map-side
+    combining); only the distinct spellings meet the collation-aware grouping.
+    """
+    spellings = (
         jobs.where(in_range("created_at", start, end))
-        .groupBy(loose("kunde").alias("_k"))
+        .groupBy("kunde")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("device_count").alias("d"))
+    )
+    return (
+        spellings.groupBy(loose("kunde").alias("_k"))
         .agg(
             F.min("kunde").alias("kunde"),
-            F.count(F.lit(1)).alias("job_count"),
-            F.sum("device_count").cast("bigint").alias("total_devices"),
+            F.sum("n").cast("bigint").alias("job_count"),
+            F.sum("d").cast("bigint").alias("total_devices"),
         )
         .drop("_k")
         .orderBy(F.desc("job_count"), F.col("kunde"))

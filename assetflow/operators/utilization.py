@@ -62,13 +62,18 @@ def customer_activity(jobs: DataFrame, job_devices: DataFrame, scans: DataFrame,
     per_job = jobs.select("id", "kunde", created.alias("_created")).join(scans_per_job, "id", "left").join(
         open_per_job, "id", "left"
     )
+    spellings = per_job.groupBy("kunde").agg(
+        F.count(F.when(F.col("_created"), F.lit(1))).alias("c"),
+        F.sum("_open").alias("o"),
+        F.sum("_scans").alias("s"),
+    )
     return (
-        per_job.groupBy(loose("kunde").alias("_k"))
+        spellings.groupBy(loose("kunde").alias("_k"))
         .agg(
             F.min("kunde").alias("kunde"),
-            F.count(F.when(F.col("_created"), F.lit(1))).alias("jobs_created"),
-            F.coalesce(F.sum("_open"), F.lit(0)).cast("bigint").alias("open_assignments"),
-            F.coalesce(F.sum("_scans"), F.lit(0)).cast("bigint").alias("scans"),
+            F.sum("c").cast("bigint").alias("jobs_created"),
+            F.coalesce(F.sum("o"), F.lit(0)).cast("bigint").alias("open_assignments"),
+            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("scans"),
         )
         .drop("_k")
         .where((F.col("jobs_created") > 0) | (F.col("open_assignments") > 0) | (F.col("scans") > 0))
