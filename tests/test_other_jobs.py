@@ -159,3 +159,24 @@ def test_write_table_modes(spark, data_dir):
     assert spark.read.parquet(path).count() == scans.count() + 5
     with pytest.raises(Exception):
         write_table(scans, "scans", target)
+
+
+def test_scan_ingest_rerun_stores_nothing_twice(spark, data_dir):
+    from assetflow.plans.ingest import INGEST_LOG_SCHEMA, ingest_scans
+    from assetflow.schemas import schema_of
+    from assetflow.sources.snapshots import SnapshotStore
+
+    base = f"{data_dir}/odd"
+    requests, devices, jobs, scans = load(spark, base, "scan_requests", "devices", "jobs", "scans")
+    import tempfile
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="ingest-store-"))
+    first = {r["seq"]: tuple(r) for r in ingest_scans(spark, store, requests, devices, jobs, scans).collect()}
+    stored_once = store.read_appended("scans", schema_of("scans")).count()
+    second = {r["seq"]: tuple(r) for r in ingest_scans(spark, store, requests, devices, jobs, scans).collect()}
+    assert first == second
+    assert store.read_appended("scans", schema_of("scans")).count() == stored_once
+    assert store.read_appended("ingest_log", INGEST_LOG_SCHEMA).count() == len(first)
+    assert stored_once == sum(1 for o, *_ in (v[1:] for v in first.values()) if o != "rejected")
+    latest = store.read("devices")
+    assert latest.where(F.col("last_scan").isNotNull()).count() >= devices.where(F.col("last_scan").isNotNull()).count()
