@@ -61,6 +61,20 @@ def _outcome_log(change: CH.Change, entity: str, op: str, ok_col: str | None = "
     return out.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted")
 
 
+def _delete_log(deletes: DataFrame, removed: DataFrame, entity: str) -> DataFrame:
+    """seq, ts, accepted, reason for delete requests: only the first request for a removed id deletes it."""
+    first = deletes.groupBy("target_id").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
+    hit = removed.select(F.col("id").alias("target_id"), F.lit(True).alias("_removed"))
+    flagged = deletes.join(first, ["target_id", "seq"], "left").join(hit, "target_id", "left")
+    accepted = F.col("_first").isNotNull() & F.col("_removed").isNotNull()
+    reason = (
+        F.when(accepted, F.lit(None).cast("string"))
+        .when(F.col("_removed").isNotNull(), F.lit(f"{entity} already deleted"))
+        .otherwise(F.lit(f"no stored {entity} with this id"))
+    )
+    return flagged.select("seq", "ts", accepted.alias("accepted"), reason.alias("reason"))
+
+
 def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Apply job creates, updates and deletes in seq order; publish jobs, job_devices and scans.
 
@@ -85,18 +99,19 @@ def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     updated = CH.update_jobs(in_time, all_jobs)
     deleted = CH.delete_jobs(job_changes, updated.tables["jobs"], job_devices, scans)
     accepted_updates = in_time.select("seq").join(updated.rejected.select("seq"), "seq", "left_anti")
+    delete_log = _delete_log(job_changes.where(F.col("op") == "delete"), deleted.outcome, "job")
     log = (
         created.outcome.select("seq", F.lit("create").alias("op"), "accepted")
         .unionByName(accepted_updates.select("seq", F.lit("update").alias("op"), F.lit(True).alias("accepted")))
         .unionByName(updated.rejected.select("seq", F.lit("update").alias("op"), F.lit(False).alias("accepted")))
         .unionByName(out_of_time.select("seq", F.lit("update").alias("op"), F.lit(False).alias("accepted")))
-        .unionByName(
-            job_changes.where(F.col("op") == "delete").select("seq", "target_id")
-            .join(deleted.outcome.select(F.col("id").alias("target_id"), F.lit(True).alias("accepted")), "target_id", "left")
-            .select("seq", F.lit("delete").alias("op"), F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
-        )
+        .unionByName(delete_log.select("seq", F.lit("delete").alias("op"), "accepted"))
+    )
+    rejected = (
+        created.rejected.unionByName(updated.rejected)
+        .unionByName(out_of_time)
+        .unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason"))
     )
-    rejected = created.rejected.unionByName(updated.rejected).unionByName(out_of_time)
     reasons = rejected.select("seq", "reason")
     log = log.join(reasons, "seq", "left").select("seq", F.lit("job").alias("entity"), "op", "accepted", "reason")
     store = store_for(spark, "job_change_ingest", base)
@@ -115,20 +130,24 @@ def run_device_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     all_devices = materialize(created.tables["devices"])
     deleted = CH.delete_devices(changes, all_devices, job_devices, log_table, scans)
     settings_change = CH.update_settings(changes, settings)
-    deletes = changes.where((F.col("entity") == "device") & (F.col("op") == "delete")).select("seq", "target_id")
+    deletes = changes.where((F.col("entity") == "device") & (F.col("op") == "delete"))
+    delete_log = _delete_log(deletes, deleted.outcome, "device")
     setting_updates = changes.where((F.col("entity") == "setting") & (F.col("op") == "update")).select("seq")
     log = (
         created.outcome.select("seq", F.lit("device").alias("entity"), F.lit("create").alias("op"), "accepted")
-        .unionByName(
-            deletes.join(deleted.outcome.select(F.col("id").alias("target_id"), F.lit(True).alias("accepted")), "target_id", "left")
-            .select("seq", F.lit("device").alias("entity"), F.lit("delete").alias("op"), F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
-        )
+        .unionByName(delete_log.select("seq", F.lit("device").alias("entity"), F.lit("delete").alias("op"), "accepted"))
         .unionByName(setting_updates.select("seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"), F.lit(True).alias("accepted")))
     )
-    log = log.join(created.rejected.select("seq", "reason"), "seq", "left")
+    reasons = created.rejected.select("seq", "reason").unionByName(delete_log.where(~F.col("accepted")).select("seq", "reason"))
+    log = log.join(reasons, "seq", "left")
     store = store_for(spark, "device_change_ingest", base)
     version = store.publish(
-        {**deleted.tables, "settings": settings_change.tables["settings"], "outcome": log, "rejected": created.rejected}
+        {
+            **deleted.tables,
+            "settings": settings_change.tables["settings"],
+            "outcome": log,
+            "rejected": created.rejected.unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason")),
+        }
     )
     return store.read("outcome", version)
 

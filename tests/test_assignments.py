@@ -36,3 +36,38 @@ def test_assign_only_matches_model(spark, data_dir, scale):
     result = A.assign_devices(*load(spark, base, *TABLES))
     got = {r["seq"]: r["outcome"] for r in result.decisions.collect()}
     assert got == {s: o for s, (o, _) in outcomes.items() if s in got}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_remove_job_devices_tidies_jobs_and_devices(spark, data_dir, scale):
+    from tests.request_models import rows
+
+    base = f"{data_dir}/{scale}"
+    pairs = {(r["job_id"], r["device_id"]) for r in rows(base, "job_devices")}
+    asked = {
+        (c["job_id"], c["device_id"])
+        for c in rows(base, "assign_commands")
+        if (c["action"] or "").strip().lower() == "return"
+    }
+    outcome, tables = A.remove_job_devices(*load(spark, base, *TABLES))
+    got = {(r["job_id"], r["device_id"]): r["removed"] for r in outcome.collect()}
+    assert got == {p: p in pairs for p in asked}
+    removed = {p for p in asked if p in pairs}
+    kept = [r for r in rows(base, "job_devices") if (r["job_id"], r["device_id"]) not in removed]
+    assert tables["job_devices"].count() == len(kept)
+    open_jobs, open_devices = {}, set()
+    for r in kept:
+        if r["status"] == "assigned":
+            open_jobs[r["job_id"]] = open_jobs.get(r["job_id"], 0) + 1
+            open_devices.add(r["device_id"])
+    lost_jobs = {j for j, _ in removed}
+    counts = {r["id"]: r["device_count"] for r in tables["jobs"].collect()}
+    for job in lost_jobs:
+        if job in counts:
+            assert counts[job] == open_jobs.get(job, 0)
+    before = {r["id"]: r["status"] for r in rows(base, "devices")}
+    after = {r["id"]: r["status"] for r in tables["devices"].collect()}
+    lost_devices = {d for _, d in removed}
+    for dev, status in before.items():
+        freed = dev in lost_devices and status == "in_use" and dev not in open_devices
+        assert after[dev] == ("available" if freed else status)

@@ -180,3 +180,17 @@ def test_scan_ingest_rerun_stores_nothing_twice(spark, data_dir):
     assert stored_once == sum(1 for o, *_ in (v[1:] for v in first.values()) if o != "rejected")
     latest = store.read("devices")
     assert latest.where(F.col("last_scan").isNotNull()).count() >= devices.where(F.col("last_scan").isNotNull()).count()
+
+
+def test_job_change_ingest_publishes_consistent_jobs(spark, data_dir):
+    from assetflow.plans.ingest import store_for
+
+    base = f"{data_dir}/odd"
+    log = ingest.run_job_change_ingest(spark, base)
+    counts = {(r["op"], r["accepted"]): r["n"] for r in log.groupBy("op", "accepted").agg(F.count(F.lit(1)).alias("n")).collect()}
+    (jobs,) = load(spark, base, "jobs")
+    published = store_for(spark, "job_change_ingest", base).read("jobs")
+    assert published.count() == jobs.count() + counts.get(("create", True), 0) - counts.get(("delete", True), 0)
+    assert published.select("id").distinct().count() == published.count()
+    assert log.select("seq").distinct().count() == log.count()
+    assert log.count() == sum(1 for r in RM.rows(base, "change_requests") if r["entity"] == "job")
