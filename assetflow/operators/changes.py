@@ -118,7 +118,10 @@ def delete_devices(
     )
     outcome = doomed.join(pairs, "id", "left").join(records, "id", "left").join(cleared, "id", "left").select(
         "id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("removed_assignments", "removed_maintenance", "cleared_scans")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("removed_assignments", "removed_maintenance", "cleared_scans")
+        ],
     )
     gone = doomed.select(F.col("id").alias("device_id"))
     tables = {
@@ -227,13 +230,16 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         _namespace_day(F.col("_key")).alias("day"), F.lit(-1).cast("long").alias("seq"), F.lit("S").alias("kind"),
         F.col("_key").alias("key"), F.lit(None).cast("string").alias("given"),
     ).where(F.col("day").isNotNull())
-    own_rows = candidates.select("day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given"))
+    own_rows = candidates.select(
+        "day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given")
+    )
     foreign_rows = candidates.select(
         _namespace_day(F.col("_key")).alias("ns"), "day", "seq", F.col("_key").alias("key")
     ).where(F.col("ns").isNotNull() & (F.col("ns") != F.col("day"))).select(
         F.col("ns").alias("day"), "seq", F.lit("F").alias("kind"), "key", F.lit(None).cast("string").alias("given")
     )
-    gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("given"))
+    no_text = F.lit(None).cast("string")
+    gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), no_text.alias("key"), no_text.alias("given"))
     fold_input = (
         stored_rows.unionByName(own_rows).unionByName(foreign_rows).unionByName(gen_rows)
         .select(*fold_cols)
@@ -302,7 +308,10 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         (~any_field, "no known field to change"),
         (J.is_null_value(v, "kunde"), "kunde must not be null"),
         (J.is_null_value(v, "title"), "title must not be null"),
-        (J.given(v, "status") & ~F.coalesce(J.string_value(v, "status").isin(*JOB_STATUSES), F.lit(False)), "status is not a job status"),
+        (
+            J.given(v, "status") & ~F.coalesce(J.string_value(v, "status").isin(*JOB_STATUSES), F.lit(False)),
+            "status is not a job status",
+        ),
         (J.given(v, "startDate") & J.timestamp_value(v, "startDate").isNull(), "startDate is not a timestamp"),
         (J.given(v, "endDate") & J.timestamp_value(v, "endDate").isNull(), "endDate is not a timestamp"),
         (J.given(v, "device_count") & J.integer_value(v, "device_count").isNull(), "device_count is not an integer"),
@@ -321,7 +330,10 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         ],
         F.max_by("ts", "seq").alias("updated_at"),
     )
-    patched = jobs.join(merged.select("id", *[F.col(k).alias("_p_" + k) for k in PATCH_FIELDS], F.col("updated_at").alias("_p_updated_at")), "id", "left")
+    renamed = merged.select(
+        "id", *[F.col(k).alias("_p_" + k) for k in PATCH_FIELDS], F.col("updated_at").alias("_p_updated_at")
+    )
+    patched = jobs.join(renamed, "id", "left")
     new_jobs = patched.select(
         *[
             F.when(F.col("_p_" + c).isNotNull(), F.col("_p_" + c)["value"]).otherwise(F.col(c)).alias(c)
@@ -365,7 +377,9 @@ def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFr
     return Change(outcome, tables)
 
 
-def detach_scans(scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None) -> DataFrame:
+def detach_scans(
+    scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None
+) -> DataFrame:
     """The scan log with references to deleted jobs and devices set to NULL (ON DELETE SET NULL).
 
     Scans without a reference skip the join, so the many NULL keys never meet

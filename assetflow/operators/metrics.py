@@ -147,7 +147,9 @@ def scan_usage(scans: DataFrame, start, end) -> DataFrame:
     )
 
 
-def most_active_devices(devices: DataFrame, scans: DataFrame, start, end, n: int = 10, usage: DataFrame | None = None) -> DataFrame:
+def most_active_devices(
+    devices: DataFrame, scans: DataFrame, start, end, n: int = 10, usage: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` most scanned existing devices in the range: id, name, type, scan_count."""
     usage = scan_usage(scans, start, end) if usage is None else usage
     return (

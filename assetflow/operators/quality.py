@@ -45,7 +45,12 @@ def _violations(df: DataFrame, table: str) -> DataFrame | None:
     )
     return (
         df.select(F.col("id").alias("row_id"), F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
-        .select(F.lit(table).alias("table_name"), "row_id", F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule"))
+        .select(
+            F.lit(table).alias("table_name"),
+            "row_id",
+            F.col("v.column_name").alias("column_name"),
+            F.col("v.rule").alias("rule"),
+        )
     )
 
 

@@ -75,7 +75,9 @@ def device_stats(devices: DataFrame, scans: DataFrame, n: int = 10) -> dict[str,
     }
 
 
-def summary_report(jobs: DataFrame, devices: DataFrame, scans: DataFrame, as_of, days: int = 7, n: int = 10) -> dict[str, DataFrame]:
+def summary_report(
+    jobs: DataFrame, devices: DataFrame, scans: DataFrame, as_of, days: int = 7, n: int = 10
+) -> dict[str, DataFrame]:
     return {
         "meta": meta(jobs, generated_at=parse_moment(as_of).isoformat()),
         "job_stats": M.job_status_counts(jobs),
@@ -129,7 +131,9 @@ def job_report(jobs: DataFrame, as_of, start=None, end=None, n: int = 10) -> dic
     }
 
 
-def revenue_report(jobs: DataFrame, lines: DataFrame, filters: dict | None = None, job_ids: DataFrame | None = None) -> dict[str, DataFrame]:
+def revenue_report(
+    jobs: DataFrame, lines: DataFrame, filters: dict | None = None, job_ids: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Filtered jobs with their daily revenue, their priced lines, and overall totals.
 
     With ``job_ids`` naming one job this is the per-job device report.

@@ -47,7 +47,12 @@ def device_utilization(job_devices: DataFrame, start, end, as_of) -> DataFrame:
         .groupBy("device_id", "date")
         .agg((F.sum("_s") / F.lit(3600.0)).alias("hours_out"))
     )
-    return per_day.select("device_id", "date", F.round("hours_out", 4).alias("hours_out"), F.round(F.col("hours_out") / 24, 4).alias("share"))
+    return per_day.select(
+        "device_id",
+        "date",
+        F.round("hours_out", 4).alias("hours_out"),
+        F.round(F.col("hours_out") / 24, 4).alias("share"),
+    )
 
 
 def customer_activity(jobs: DataFrame, job_devices: DataFrame, scans: DataFrame, start, end) -> DataFrame:

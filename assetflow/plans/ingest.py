@@ -136,7 +136,11 @@ def run_device_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     log = (
         created.outcome.select("seq", F.lit("device").alias("entity"), F.lit("create").alias("op"), "accepted")
         .unionByName(delete_log.select("seq", F.lit("device").alias("entity"), F.lit("delete").alias("op"), "accepted"))
-        .unionByName(setting_updates.select("seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"), F.lit(True).alias("accepted")))
+        .unionByName(
+            setting_updates.select(
+                "seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"), F.lit(True).alias("accepted")
+            )
+        )
     )
     reasons = created.rejected.select("seq", "reason").unionByName(delete_log.where(~F.col("accepted")).select("seq", "reason"))
     log = log.join(reasons, "seq", "left")

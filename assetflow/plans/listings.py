@@ -111,8 +111,10 @@ def run_classify_roles(spark: SparkSession, base: str) -> DataFrame:
 
 FORMAT_JOB_ROWS_SQL = """
 SELECT id, 'Job #' || jobID || ' - ' || kunde AS label,
-  coalesce(CAST(day(startDate) AS VARCHAR) || '.' || CAST(month(startDate) AS VARCHAR) || '.' || CAST(year(startDate) AS VARCHAR), 'N/A') AS start_label,
-  coalesce(CAST(day(endDate) AS VARCHAR) || '.' || CAST(month(endDate) AS VARCHAR) || '.' || CAST(year(endDate) AS VARCHAR), 'N/A') AS end_label
+  coalesce(CAST(day(startDate) AS VARCHAR) || '.' || CAST(month(startDate) AS VARCHAR) || '.'
+           || CAST(year(startDate) AS VARCHAR), 'N/A') AS start_label,
+  coalesce(CAST(day(endDate) AS VARCHAR) || '.' || CAST(month(endDate) AS VARCHAR) || '.'
+           || CAST(year(endDate) AS VARCHAR), 'N/A') AS end_label
 FROM jobs
 """
 

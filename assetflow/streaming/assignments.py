@@ -34,12 +34,18 @@ DECISION_SCHEMA = (
     "custom_price decimal(10,2), outcome string, matched boolean, device_exists boolean, job_exists boolean"
 )
 STATE_SCHEMA = "status string, won string, max_seq bigint"
+CARRIED = ("seq", "ts", "act", "job_id", "device_id", "actor", "custom_price", "device_exists", "job_exists")
+DECISION_COLUMNS = (
+    "seq", "ts", "act", "job_id", "device_id", "actor", "custom_price", "outcome", "matched", "device_exists", "job_exists"
+)
 
 
 def enrich(commands: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame) -> DataFrame:
     act = action_key("action")
     job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("job_exists"))
-    device_rows = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("device_exists"), F.col("status").alias("status0"))
+    device_rows = devices.select(
+        F.col("id").alias("device_id"), F.lit(True).alias("device_exists"), F.col("status").alias("status0")
+    )
     stored_pairs = job_devices.select("job_id", "device_id").distinct().withColumn("pair_stored", F.lit(True))
     out = (
         commands.withColumn("act", F.when(act.isin("assign", "return"), act))
@@ -81,10 +87,10 @@ def _device_fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             status = "available"
             outcomes.append("returned")
     state.update((status, json.dumps(sorted(won)), int(max_seq)))
-    out = rows[["seq", "ts", "act", "job_id", "device_id", "actor", "custom_price", "device_exists", "job_exists"]].copy()
+    out = rows[list(CARRIED)].copy()
     out["outcome"] = outcomes
     out["matched"] = matched
-    yield out[["seq", "ts", "act", "job_id", "device_id", "actor", "custom_price", "outcome", "matched", "device_exists", "job_exists"]]
+    yield out[list(DECISION_COLUMNS)]
 
 
 def decisions_stream(enriched: DataFrame) -> DataFrame:
