@@ -19,7 +19,7 @@ from assetflow.operators import quality as Q
 from assetflow.operators import scans as S
 from assetflow.plans.common import load
 from assetflow.schemas import schema_of
-from assetflow.sources.snapshots import SnapshotStore
+from assetflow.sources.snapshots import SnapshotStore, write_all
 
 INGEST_LOG_SCHEMA = "seq bigint, outcome string, device_id bigint, job_id bigint"
 
@@ -164,11 +164,12 @@ def run_table_load_validate(spark: SparkSession, base: str) -> DataFrame:
     tables = dict(zip(VALIDATED_TABLES, load(spark, base, *VALIDATED_TABLES)))
     violations = materialize(Q.rule_violations(tables))
     out = new_run_dir(spark, "table_load_validate")
-    violations.write.parquet(f"{out}/quarantine_rules")
+    writes = [(violations, f"{out}/quarantine_rules")]
     for name, df in tables.items():
-        Q.clean_rows(df, name, violations).write.parquet(f"{out}/clean/{name}")
         bad = violations.where(F.col("table_name") == name).groupBy("row_id").agg(
             F.collect_set(F.concat_ws(":", "column_name", "rule")).alias("rules")
         )
-        df.join(bad.withColumnRenamed("row_id", "id"), "id").write.parquet(f"{out}/quarantine/{name}")
+        writes.append((Q.clean_rows(df, name, violations), f"{out}/clean/{name}"))
+        writes.append((df.join(bad.withColumnRenamed("row_id", "id"), "id"), f"{out}/quarantine/{name}"))
+    write_all(writes)
     return spark.read.parquet(f"{out}/quarantine_rules")

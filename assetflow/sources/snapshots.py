@@ -13,11 +13,29 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def write_all(writes: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Write independent frames as concurrent Spark jobs; raise if any write fails.
+
+    Each write goes to its own new folder, so a failed attempt leaves nothing a
+    reader would pick up, and running them side by side keeps the cluster busy
+    while small tables are written.
+    """
+    if len(writes) <= 1:
+        for df, path in writes:
+            df.write.mode("overwrite").parquet(path)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(writes))) as pool:
+        futures = [pool.submit(lambda d, p: d.write.mode("overwrite").parquet(p), df, path) for df, path in writes]
+        for future in futures:
+            future.result()
+
+
 def new_version() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -44,10 +62,9 @@ class SnapshotStore:
         """
         version = version or new_version()
         appended = appended or {}
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(version, name))
-        for name, df in appended.items():
-            df.write.mode("overwrite").parquet(self.path(version, "_append_" + name))
+        writes = [(df, self.path(version, name)) for name, df in tables.items()]
+        writes += [(df, self.path(version, "_append_" + name)) for name, df in appended.items()]
+        write_all(writes)
         record = self.spark.createDataFrame(
             [(version, sorted(tables) + ["_append_" + n for n in sorted(appended)])],
             "version string, tables array<string>",
