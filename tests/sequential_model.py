@@ -13,14 +13,20 @@ def _rows(base: str, table: str) -> list[dict]:
 
 
 def replay_model(base: str, actions=("assign", "return")):
-    jobs = {r["id"]: r for r in _rows(base, "jobs")}
-    devices = {r["id"]: dict(r) for r in _rows(base, "devices")}
+    return replay_rows(
+        _rows(base, "jobs"), _rows(base, "devices"), _rows(base, "job_devices"), _rows(base, "assign_commands"), actions
+    )
+
+
+def replay_rows(job_rows, device_rows, pair_rows, command_rows, actions=("assign", "return")):
+    jobs = {r["id"]: r for r in job_rows}
+    devices = {r["id"]: dict(r) for r in device_rows}
     pairs = {}
-    for r in _rows(base, "job_devices"):
+    for r in pair_rows:
         pairs[(r["job_id"], r["device_id"])] = dict(r)
     seen = set()
     commands = []
-    for c in sorted(_rows(base, "assign_commands"), key=lambda c: c["seq"]):
+    for c in sorted(command_rows, key=lambda c: c["seq"]):
         if c["seq"] in seen:
             continue
         seen.add(c["seq"])
