@@ -56,3 +56,25 @@ def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose DataFrames to ``spark.sql`` under their table names."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def read_scans_by_day(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Read a day-partitioned scan table, pruning folders outside ``start`` .. ``end`` (inclusive dates).
+
+    Spark does not derive a filter on the ``day`` folder column from one on
+    ``scan_timestamp``, so the date bounds are applied to both: the first
+    skips whole folders, the second keeps the exact rows.
+    """
+    from pyspark.sql import functions as F
+
+    from assetflow.functions.time import date_lit, in_range
+
+    schema = schema_of("scans").add("day", "date")
+    df = spark.read.schema(schema).parquet(path)
+    if start is not None:
+        df = df.where(F.col("day") >= date_lit(start))
+    if end is not None:
+        df = df.where(F.col("day") <= date_lit(end))
+    if start is not None and end is not None:
+        df = df.where(in_range("scan_timestamp", start, end))
+    return df

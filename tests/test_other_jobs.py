@@ -194,3 +194,19 @@ def test_job_change_ingest_publishes_consistent_jobs(spark, data_dir):
     assert published.select("id").distinct().count() == published.count()
     assert log.select("seq").distinct().count() == log.count()
     assert log.count() == sum(1 for r in RM.rows(base, "change_requests") if r["entity"] == "job")
+
+
+def test_day_partitioned_scans_prune_folders(spark, data_dir):
+    import tempfile
+
+    from assetflow.operators.metrics import scan_usage
+    from assetflow.sources.sinks import write_table
+    from assetflow.sources.tables import read_scans_by_day
+
+    (scans,) = load(spark, f"{data_dir}/sf0.01", "scans")
+    path = write_table(scans, "scans", tempfile.mkdtemp(prefix="by-day-"), day_of="scan_timestamp")
+    pruned = read_scans_by_day(spark, path, "2024-05-31", "2024-06-30")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = sorted(map(tuple, scan_usage(scans, "2024-05-31", "2024-06-30").collect()))
+    assert sorted(map(tuple, scan_usage(pruned.drop("day"), "2024-05-31", "2024-06-30").collect())) == want
