@@ -83,3 +83,57 @@ def present_keys(v: Column) -> Column:
 def given(v: Column, key: str) -> Column:
     """Present with a non-null value."""
     return is_present(v, key) & ~is_null_value(v, key)
+
+
+class BodyFields:
+    """Selected body keys extracted once into plain columns.
+
+    Rules over request bodies test the same key several times (present? null?
+    a string? too long?).  Extracting each key's JSON type and text into its
+    own column first keeps the rule expressions small, so Spark generates and
+    compiles less code, and each value is read from the VARIANT once.
+    """
+
+    def __init__(self, keys, integer_keys=()):
+        self.keys = tuple(keys)
+        self.integer_keys = tuple(integer_keys)
+
+    def columns(self, v: Column) -> list[Column]:
+        cols = []
+        for key in self.keys:
+            cols.append(field_type(v, key).alias(f"_t_{key}"))
+            cols.append(F.try_variant_get(v, f"$.{key}", "string").alias(f"_x_{key}"))
+        for key in self.integer_keys:
+            cols.append(integer_value(v, key).alias(f"_i_{key}"))
+        return cols
+
+    def extract(self, df, body: str = "_v"):
+        """``df`` with the field columns added (``df`` must hold the parsed body)."""
+        return df.select("*", *self.columns(F.col(body)))
+
+    def type(self, key: str) -> Column:
+        return F.col(f"_t_{key}")
+
+    def present(self, key: str) -> Column:
+        return self.type(key).isNotNull()
+
+    def null(self, key: str) -> Column:
+        return F.coalesce(self.type(key) == F.lit("VOID"), F.lit(False))
+
+    def given(self, key: str) -> Column:
+        return self.present(key) & ~self.null(key)
+
+    def text(self, key: str) -> Column:
+        """The value as text whatever its JSON type (NULL when absent or null)."""
+        return F.col(f"_x_{key}")
+
+    def string(self, key: str) -> Column:
+        """The value when it is a JSON string, else NULL."""
+        return F.when(self.type(key) == F.lit("STRING"), self.text(key))
+
+    def integer(self, key: str) -> Column:
+        return F.col(f"_i_{key}")
+
+    def timestamp(self, key: str) -> Column:
+        text = self.string(key)
+        return F.when(text.rlike(TIMESTAMP_TEXT), F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))

@@ -21,6 +21,8 @@ from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
 from assetflow.operators.base import left_join_nullable_key
 from assetflow.operators.constraints import (
+    DEVICE_FIELDS,
+    JOB_FIELDS,
     booking_number,
     device_create_reason,
     device_create_requests,
@@ -51,12 +53,12 @@ def _text_or_default(v: Column, key: str, default) -> Column:
 
 def create_devices(change_requests: DataFrame, devices: DataFrame) -> Change:
     """Validate, default and append device create requests, rejecting duplicate barcodes."""
-    reqs = device_create_requests(change_requests)
+    reqs = DEVICE_FIELDS.extract(device_create_requests(change_requests))
     v = F.col("_v")
     shaped = reqs.select(
         "seq", "ts", "_v",
-        device_create_reason(v, F.col("parsed")).alias("_invalid"),
-        J.string_value(v, "barcode").alias("barcode"),
+        device_create_reason(F.col("parsed")).alias("_invalid"),
+        DEVICE_FIELDS.string("barcode").alias("barcode"),
     ).withColumn("_key", code_key("barcode"))
     stored = stored_key_flag(shaped, "_key", devices.select(code_key("barcode").alias("_key")))
     candidates = stored.where(F.col("_invalid").isNull() & ~F.col("stored"))
@@ -136,10 +138,6 @@ def delete_devices(
 # ---------------------------------------------------------------- jobs
 
 
-def _job_id_reason(v: Column) -> Column:
-    return F.when(J.given(v, "jobID") & J.string_value(v, "jobID").isNull(), F.lit("jobID is not a string"))
-
-
 FOLD_SCHEMA = "seq long, accepted boolean, jobID string"
 
 
@@ -197,13 +195,17 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     that already exists rejects the request.  Numbering is sequential within a
     day, so each day is folded by one task in seq order; days run in parallel.
     """
-    reqs = with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create")))
+    reqs = JOB_FIELDS.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create"))))
     v = F.col("_v")
-    given = J.string_value(v, "jobID")
+    given = JOB_FIELDS.string("jobID")
+    not_text_id = JOB_FIELDS.given("jobID") & given.isNull()
     shaped = reqs.select(
         "seq", "ts", "_v",
         F.to_date("ts").alias("day"),
-        F.coalesce(job_create_reason(v, F.col("parsed")), F.when(F.col("parsed"), _job_id_reason(v))).alias("_invalid"),
+        F.coalesce(
+            job_create_reason(F.col("parsed")),
+            F.when(F.col("parsed") & not_text_id, F.lit("jobID is not a string")),
+        ).alias("_invalid"),
         F.when(given != "", given).alias("_given"),
     ).withColumn("_key", code_key("_given"))
     shaped = materialize(shaped)
@@ -282,41 +284,41 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
 
 
 PATCH_FIELDS = ("kunde", "title", "description", "status", "startDate", "endDate", "device_count")
+PATCH_BODY = J.BodyFields(PATCH_FIELDS, integer_keys=("device_count",))
 
 
-def _patch_value(v: Column, key: str) -> Column:
+def _patch_value(f: J.BodyFields, key: str) -> Column:
     if key in ("startDate", "endDate"):
-        return J.timestamp_value(v, key)
+        return f.timestamp(key)
     if key == "device_count":
-        return J.integer_value(v, key).cast("int")
-    return F.try_variant_get(v, f"$.{key}", "string")
+        return f.integer(key).cast("int")
+    return f.text(key)
 
 
 def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     """Apply field patches in seq order; each accepted patch overwrites exactly the fields it carries."""
-    patches = with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "update")))
-    v = F.col("_v")
+    f = PATCH_BODY
+    patches = f.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "update"))))
     known = jobs.select(F.col("id").alias("target_id"), F.lit(True).alias("_exists"))
     patches = left_join_nullable_key(patches, sized_broadcast(known), "target_id", ["_exists"])
     limits = LENGTH_LIMITS["jobs"]
     any_field = None
     for key in PATCH_FIELDS:
-        cond = J.is_present(v, key)
-        any_field = cond if any_field is None else any_field | cond
+        any_field = f.present(key) if any_field is None else any_field | f.present(key)
     rules = [
         (F.col("target_id").isNull() | F.col("_exists").isNull(), "no stored job with this id"),
         (~any_field, "no known field to change"),
-        (J.is_null_value(v, "kunde"), "kunde must not be null"),
-        (J.is_null_value(v, "title"), "title must not be null"),
+        (f.null("kunde"), "kunde must not be null"),
+        (f.null("title"), "title must not be null"),
         (
-            J.given(v, "status") & ~F.coalesce(J.string_value(v, "status").isin(*JOB_STATUSES), F.lit(False)),
+            f.given("status") & ~F.coalesce(f.string("status").isin(*JOB_STATUSES), F.lit(False)),
             "status is not a job status",
         ),
-        (J.given(v, "startDate") & J.timestamp_value(v, "startDate").isNull(), "startDate is not a timestamp"),
-        (J.given(v, "endDate") & J.timestamp_value(v, "endDate").isNull(), "endDate is not a timestamp"),
-        (J.given(v, "device_count") & J.integer_value(v, "device_count").isNull(), "device_count is not an integer"),
-        (F.char_length(J.string_value(v, "kunde")) > limits["kunde"], "kunde is longer than 255 characters"),
-        (F.char_length(J.string_value(v, "title")) > limits["title"], "title is longer than 255 characters"),
+        (f.given("startDate") & f.timestamp("startDate").isNull(), "startDate is not a timestamp"),
+        (f.given("endDate") & f.timestamp("endDate").isNull(), "endDate is not a timestamp"),
+        (f.given("device_count") & f.integer("device_count").isNull(), "device_count is not an integer"),
+        (F.char_length(f.string("kunde")) > limits["kunde"], "kunde is longer than 255 characters"),
+        (F.char_length(f.string("title")) > limits["title"], "title is longer than 255 characters"),
     ]
     reason = F.when(~F.col("parsed"), F.lit("body is not a JSON object")).otherwise(
         F.coalesce(*[F.when(F.coalesce(c, F.lit(False)), F.lit(m)) for c, m in rules])
@@ -325,7 +327,7 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     good = decided.where(F.col("reason").isNull())
     merged = good.groupBy(F.col("target_id").alias("id")).agg(
         *[
-            F.max_by(F.struct(_patch_value(v, key).alias("value")), F.when(J.is_present(v, key), F.col("seq"))).alias(key)
+            F.max_by(F.struct(_patch_value(f, key).alias("value")), F.when(f.present(key), F.col("seq"))).alias(key)
             for key in PATCH_FIELDS
         ],
         F.max_by("ts", "seq").alias("updated_at"),

@@ -29,53 +29,60 @@ def _first_reason(rules: list[tuple[Column, str]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(failed, F.lit(False)), F.lit(message)) for failed, message in rules])
 
 
-def _too_long(v: Column, key: str, limit: int) -> Column:
-    return F.char_length(J.string_value(v, key)) > F.lit(limit)
+JOB_FIELDS = J.BodyFields(
+    ("title", "kunde", "description", "status", "startDate", "endDate", "device_count", "jobID"),
+    integer_keys=("device_count",),
+)
+DEVICE_FIELDS = J.BodyFields(("name", "type", "barcode", "status", "location"))
 
 
-def _missing_text(v: Column, key: str) -> Column:
+def _too_long(f: J.BodyFields, key: str, limit: int) -> Column:
+    return F.char_length(f.string(key)) > F.lit(limit)
+
+
+def _missing_text(f: J.BodyFields, key: str) -> Column:
     """Absent, null, not a string, or empty."""
-    value = J.string_value(v, key)
+    value = f.string(key)
     return value.isNull() | (value == F.lit(""))
 
 
-def _bad_enum(v: Column, key: str, allowed) -> Column:
-    return J.given(v, key) & ~F.coalesce(J.string_value(v, key).isin(*allowed), F.lit(False))
+def _bad_enum(f: J.BodyFields, key: str, allowed) -> Column:
+    return f.given(key) & ~F.coalesce(f.string(key).isin(*allowed), F.lit(False))
 
 
-def job_create_reason(v: Column, parsed: Column) -> Column:
-    """Why a job create body is invalid, or NULL."""
+def job_create_reason(parsed: Column, f: J.BodyFields = JOB_FIELDS) -> Column:
+    """Why a job create body is invalid, or NULL (``JOB_FIELDS`` must be extracted)."""
     limits = LENGTH_LIMITS["jobs"]
     return F.when(~parsed, F.lit("body is not a JSON object")).otherwise(
         _first_reason(
             [
-                (_missing_text(v, "title"), "title is required"),
-                (J.is_null_value(v, "kunde"), "kunde must not be null"),
-                (_bad_enum(v, "status", JOB_STATUSES), "status is not a job status"),
-                (J.given(v, "startDate") & J.timestamp_value(v, "startDate").isNull(), "startDate is not a timestamp"),
-                (J.given(v, "endDate") & J.timestamp_value(v, "endDate").isNull(), "endDate is not a timestamp"),
-                (J.given(v, "device_count") & J.integer_value(v, "device_count").isNull(), "device_count is not an integer"),
-                (_too_long(v, "jobID", limits["jobID"]), "jobID is longer than 50 characters"),
-                (_too_long(v, "kunde", limits["kunde"]), "kunde is longer than 255 characters"),
-                (_too_long(v, "title", limits["title"]), "title is longer than 255 characters"),
+                (_missing_text(f, "title"), "title is required"),
+                (f.null("kunde"), "kunde must not be null"),
+                (_bad_enum(f, "status", JOB_STATUSES), "status is not a job status"),
+                (f.given("startDate") & f.timestamp("startDate").isNull(), "startDate is not a timestamp"),
+                (f.given("endDate") & f.timestamp("endDate").isNull(), "endDate is not a timestamp"),
+                (f.given("device_count") & f.integer("device_count").isNull(), "device_count is not an integer"),
+                (_too_long(f, "jobID", limits["jobID"]), "jobID is longer than 50 characters"),
+                (_too_long(f, "kunde", limits["kunde"]), "kunde is longer than 255 characters"),
+                (_too_long(f, "title", limits["title"]), "title is longer than 255 characters"),
             ]
         )
     )
 
 
-def device_create_reason(v: Column, parsed: Column) -> Column:
-    """Why a device create body is invalid, or NULL."""
+def device_create_reason(parsed: Column, f: J.BodyFields = DEVICE_FIELDS) -> Column:
+    """Why a device create body is invalid, or NULL (``DEVICE_FIELDS`` must be extracted)."""
     limits = LENGTH_LIMITS["devices"]
     return F.when(~parsed, F.lit("body is not a JSON object")).otherwise(
         _first_reason(
             [
-                (_missing_text(v, "name"), "name is required"),
-                (_missing_text(v, "barcode"), "barcode is required"),
-                (_bad_enum(v, "status", DEVICE_STATUSES), "status is not a device status"),
-                (_too_long(v, "type", limits["type"]), "type is longer than 100 characters"),
-                (_too_long(v, "name", limits["name"]), "name is longer than 255 characters"),
-                (_too_long(v, "barcode", limits["barcode"]), "barcode is longer than 255 characters"),
-                (_too_long(v, "location", limits["location"]), "location is longer than 255 characters"),
+                (_missing_text(f, "name"), "name is required"),
+                (_missing_text(f, "barcode"), "barcode is required"),
+                (_bad_enum(f, "status", DEVICE_STATUSES), "status is not a device status"),
+                (_too_long(f, "type", limits["type"]), "type is longer than 100 characters"),
+                (_too_long(f, "name", limits["name"]), "name is longer than 255 characters"),
+                (_too_long(f, "barcode", limits["barcode"]), "barcode is longer than 255 characters"),
+                (_too_long(f, "location", limits["location"]), "location is longer than 255 characters"),
             ]
         )
     )
@@ -86,8 +93,14 @@ def validate_records(change_requests: DataFrame) -> DataFrame:
     creates = with_body(
         change_requests.where((F.col("op") == "create") & F.col("entity").isin("job", "device"))
     )
-    v, parsed = F.col("_v"), F.col("parsed")
-    reason = F.when(F.col("entity") == "job", job_create_reason(v, parsed)).otherwise(device_create_reason(v, parsed))
+    fields = J.BodyFields(
+        sorted(set(JOB_FIELDS.keys) | set(DEVICE_FIELDS.keys)), integer_keys=JOB_FIELDS.integer_keys
+    )
+    creates = fields.extract(creates)
+    parsed = F.col("parsed")
+    reason = F.when(F.col("entity") == "job", job_create_reason(parsed, fields)).otherwise(
+        device_create_reason(parsed, fields)
+    )
     return creates.select("seq", "entity", reason.alias("reason")).select(
         "seq", "entity", F.col("reason").isNull().alias("valid"), "reason"
     )
