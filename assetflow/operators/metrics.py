@@ -307,3 +307,19 @@ def unknown_barcodes(scans: DataFrame) -> DataFrame:
         )
         .drop("_k")
     )
+
+
+def maintenance_backlog(maintenance_log: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Per maintenance type: scheduled or in-progress records whose date lies more than ``days`` before ``as_of``.
+
+    maintenance_type, open_records, devices (distinct), oldest (earliest performed_at).
+    """
+    cutoff = ts_lit(parse_moment(as_of) - dt.timedelta(days=days))
+    overdue = maintenance_log.where(
+        code_key("status").isin("scheduled", "in_progress") & (F.col("performed_at") < cutoff)
+    )
+    return overdue.groupBy("maintenance_type").agg(
+        F.count(F.lit(1)).alias("open_records"),
+        F.count_distinct("device_id").alias("devices"),
+        F.min("performed_at").alias("oldest"),
+    )

@@ -356,3 +356,16 @@ HAVING count(*) FILTER (WHERE created) > 0 OR sum(op) > 0 OR sum(sc) > 0
 def run_customer_activity(spark: SparkSession, base: str) -> DataFrame:
     jobs, job_devices, scans = load(spark, base, "jobs", "job_devices", "scans")
     return U.customer_activity(jobs, job_devices, scans, P.REPORT_START, P.REPORT_END)
+
+
+MAINTENANCE_BACKLOG_SQL = """
+SELECT maintenance_type, count(*) AS open_records, count(DISTINCT device_id) AS devices, min(performed_at) AS oldest
+FROM maintenance_log
+WHERE lower(rtrim(status)) IN ('scheduled', 'in_progress') AND performed_at < TIMESTAMP '2024-06-16 12:00:00'
+GROUP BY maintenance_type
+"""
+
+
+def run_maintenance_backlog(spark: SparkSession, base: str) -> DataFrame:
+    (log,) = load(spark, base, "maintenance_log")
+    return M.maintenance_backlog(log, P.AS_OF, P.BACKLOG_DAYS)

@@ -24,3 +24,4 @@ AUDIT_BY = "etl"
 AUDIT_AT = "2024-07-01 00:00:00"
 STREAM_LATENESS = "11 days"
 REVENUE_FILTER = {"status": "active"}
+BACKLOG_DAYS = 14
