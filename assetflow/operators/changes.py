@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from assetflow.config import materialize
 from assetflow.functions import json_fields as J
 from assetflow.functions.shipping import ship_by_value
+from assetflow.functions.ranking import rank_by
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
 from assetflow.operators.base import left_join_nullable_key
@@ -192,8 +193,9 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     A request with its own jobID is rejected when that number is stored or was
     accepted earlier; one without gets ``JOB<yyyyMMdd><n>`` where n counts the
     day's stored jobs plus the day's requests accepted before it, and a number
-    that already exists rejects the request.  Numbering is sequential within a
-    day, so each day is folded by one task in seq order; days run in parallel.
+    that already exists rejects the request.  A day whose numbers cannot meet
+    an existing one is numbered by rank in parallel; only days where a
+    collision is possible are folded by one task in seq order.
     """
     reqs = JOB_FIELDS.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create"))))
     v = F.col("_v")
@@ -223,32 +225,53 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     candidates = named.where(F.col("_pre_reason").isNull())
 
     generated = shaped.where(F.col("_given").isNull() & F.col("_invalid").isNull())
-    days = generated.select("day").union(candidates.select("day")).distinct()
-    base = days.join(sized_broadcast(stored_jobs_per_day(jobs)), "day", "left").select(
-        "day", F.coalesce(F.col("stored_on_day"), F.lit(0)).cast("long").alias("base")
+    no_text = F.lit(None).cast("string")
+    own_rows = candidates.select(
+        "day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given")
+    )
+    gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), no_text.alias("key"), no_text.alias("given"))
+    events = own_rows.unionByName(gen_rows)
+    day_stats = events.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
+    base = day_stats.join(sized_broadcast(stored_jobs_per_day(jobs)), "day", "left").select(
+        "day", "events", F.coalesce(F.col("stored_on_day"), F.lit(0)).cast("long").alias("base")
     )
-    fold_cols = ["day", "seq", "kind", "key", "given"]
     stored_rows = stored_keys.select(
         _namespace_day(F.col("_key")).alias("day"), F.lit(-1).cast("long").alias("seq"), F.lit("S").alias("kind"),
-        F.col("_key").alias("key"), F.lit(None).cast("string").alias("given"),
+        F.col("_key").alias("key"), no_text.alias("given"),
     ).where(F.col("day").isNotNull())
-    own_rows = candidates.select(
-        "day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given")
-    )
     foreign_rows = candidates.select(
         _namespace_day(F.col("_key")).alias("ns"), "day", "seq", F.col("_key").alias("key")
     ).where(F.col("ns").isNotNull() & (F.col("ns") != F.col("day"))).select(
-        F.col("ns").alias("day"), "seq", F.lit("F").alias("kind"), "key", F.lit(None).cast("string").alias("given")
+        F.col("ns").alias("day"), "seq", F.lit("F").alias("kind"), "key", no_text.alias("given")
+    )
+    # A day can hit a taken number only if a booking number of that day lies within the numbers it
+    # hands out (base + 1 .. base + events).  Other days are numbered by rank alone, in parallel;
+    # only the remaining days are folded one request at a time.
+    own_numbered = own_rows.select(_namespace_day(F.col("key")).alias("day"), "key").where(F.col("day").isNotNull())
+    taken = stored_rows.select("day", "key").unionByName(foreign_rows.select("day", "key")).unionByName(own_numbered)
+    number = F.regexp_extract(F.col("key"), r"^job[0-9]{8}([0-9]{3,})$", 1).try_cast("long")
+    risky_days = (
+        taken.join(base, "day")
+        .where((number > F.col("base")) & (number <= F.col("base") + F.col("events")))
+        .select("day")
+        .distinct()
+    )
+    calm = rank_by(events.join(risky_days, "day", "left_anti"), "seq", ["day"], out="_rank").join(base, "day")
+    calm_numbers = calm.select(
+        "seq",
+        F.lit(True).alias("accepted"),
+        F.when(F.col("kind") == "N", F.col("given"))
+        .otherwise(booking_number(F.col("day"), F.col("base") + F.col("_rank")))
+        .alias("jobID"),
     )
-    no_text = F.lit(None).cast("string")
-    gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), no_text.alias("key"), no_text.alias("given"))
     fold_input = (
         stored_rows.unionByName(own_rows).unionByName(foreign_rows).unionByName(gen_rows)
-        .select(*fold_cols)
-        .join(base, "day")
+        .join(risky_days, "day", "left_semi")
+        .select("day", "seq", "kind", "key", "given")
+        .join(base.drop("events"), "day")
     )
     ship_by_value(__name__)
-    folded = fold_input.groupBy("day").applyInPandas(_number_day, FOLD_SCHEMA)
+    folded = fold_input.groupBy("day").applyInPandas(_number_day, FOLD_SCHEMA).unionByName(calm_numbers)
 
     decisions = shaped.select("seq", "ts", "_v", "_invalid").join(
         named.select("seq", "_pre_reason"), "seq", "left"

@@ -97,7 +97,10 @@ def device_create_valid(b) -> bool:
 
 
 def create_jobs_model(base: str) -> dict[int, tuple]:
-    jobs = rows(base, "jobs")
+    return create_jobs_rows(rows(base, "jobs"), rows(base, "change_requests"))
+
+
+def create_jobs_rows(jobs: list[dict], change_rows: list[dict]) -> dict[int, tuple]:
     taken = {code(j["jobID"]) for j in jobs if j["jobID"] is not None}
     per_day = {}
     for j in jobs:
@@ -106,7 +109,7 @@ def create_jobs_model(base: str) -> dict[int, tuple]:
             per_day[d] = per_day.get(d, 0) + 1
     next_id = max(j["id"] for j in jobs)
     out = {}
-    reqs = sorted((r for r in rows(base, "change_requests") if r["entity"] == "job" and r["op"] == "create"), key=lambda r: r["seq"])
+    reqs = sorted((r for r in change_rows if r["entity"] == "job" and r["op"] == "create"), key=lambda r: r["seq"])
     for r in reqs:
         b = parse(r["body"])
         if not job_create_valid(b):

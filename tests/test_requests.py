@@ -96,3 +96,41 @@ def test_record_scans_rows(spark, data_dir, scale):
     got = S.record_scans(*load(spark, base, "scan_requests", "devices", "jobs", "scans")).collect()
     cols = ("device_id", "job_id", "barcode", "scanned_by", "scan_timestamp", "location", "notes")
     assert {r["id"]: tuple(r[c] for c in cols) for r in got} == want
+
+
+def test_create_jobs_numbering_collisions(spark):
+    import datetime as dt
+
+    from assetflow.schemas import schema_of
+
+    day = dt.datetime(2024, 7, 1, 9)
+    # Made-up jobs and requests: a hand-named stored number inside the day's range, a request that
+    # names the day's next number, one that names another day's number, and a day without clashes.
+    stored = [
+        (1, "JOB20240701001", "", "a", None, "active", None, None, 0, dt.datetime(2024, 7, 1, 8), None),
+        (2, "JOB20240701003", "", "b", None, "active", None, None, 0, dt.datetime(2024, 6, 30, 8), None),
+        (3, "job20240702002 ", "", "c", None, "active", None, None, 0, dt.datetime(2024, 6, 30, 9), None),
+    ]
+    bodies = [
+        '{"title": "g1"}',
+        '{"title": "g2"}',
+        '{"title": "g3"}',
+        '{"title": "n1", "jobID": "JOB20240701004"}',
+        '{"title": "g4"}',
+        '{"title": "g5", "jobID": ""}',
+        '{"title": "n2", "jobID": "JOB20240702001"}',
+        '{"title": "g6"}',
+    ]
+    requests = [(i + 1, day + dt.timedelta(minutes=i), "job", "create", None, b) for i, b in enumerate(bodies)]
+    requests += [(20, dt.datetime(2024, 7, 2, 10), "job", "create", None, '{"title": "x"}')]
+    requests += [(21, dt.datetime(2024, 7, 2, 11), "job", "create", None, '{"title": "y"}')]
+    requests += [(22, dt.datetime(2024, 7, 3, 11), "job", "create", None, '{"title": "z"}')]
+    jobs_df = spark.createDataFrame(stored, schema_of("jobs"))
+    changes_df = spark.createDataFrame(requests, schema_of("change_requests"))
+    want = M.create_jobs_rows(
+        [dict(zip(schema_of("jobs").fieldNames(), r)) for r in stored],
+        [dict(zip(schema_of("change_requests").fieldNames(), r)) for r in requests],
+    )
+    got = CH.create_jobs(changes_df, jobs_df).outcome.collect()
+    assert {r["seq"]: (r["accepted"], r["id"], r["jobID"]) for r in got} == want
+    assert sum(1 for accepted, _, _ in want.values() if not accepted) >= 2
