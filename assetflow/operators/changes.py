@@ -221,7 +221,7 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         F.when(F.col("stored"), F.lit("jobID already stored")),
         F.when(~F.coalesce(F.col("_first"), F.lit(False)), F.lit("jobID repeated earlier in the batch")),
     )
-    named = named.withColumn("_pre_reason", named_reason)
+    named = materialize(named.withColumn("_pre_reason", named_reason).drop("_v"))
     candidates = named.where(F.col("_pre_reason").isNull())
 
     generated = shaped.where(F.col("_given").isNull() & F.col("_invalid").isNull())
@@ -230,7 +230,7 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         "day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given")
     )
     gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), no_text.alias("key"), no_text.alias("given"))
-    events = own_rows.unionByName(gen_rows)
+    events = materialize(own_rows.unionByName(gen_rows))
     day_stats = events.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
     base = day_stats.join(sized_broadcast(stored_jobs_per_day(jobs)), "day", "left").select(
         "day", "events", F.coalesce(F.col("stored_on_day"), F.lit(0)).cast("long").alias("base")
