@@ -346,7 +346,7 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     reason = F.when(~F.col("parsed"), F.lit("body is not a JSON object")).otherwise(
         F.coalesce(*[F.when(F.coalesce(c, F.lit(False)), F.lit(m)) for c, m in rules])
     )
-    decided = patches.withColumn("reason", reason)
+    decided = materialize(patches.withColumn("reason", reason))
     good = decided.where(F.col("reason").isNull())
     merged = good.groupBy(F.col("target_id").alias("id")).agg(
         *[
