@@ -130,11 +130,15 @@ def replay(
     """Apply the command log in seq order; see the module docstring for the rules."""
     log = _with_context(command_log(commands, actions), jobs, devices, job_devices)
     log = materialize(log)
-    is_return = (F.col("act") == RETURN).cast("long")
     with_device = log.where(F.col("device_id").isNotNull() & F.col("act").isNotNull())
-    segmented = prefix_sum(
-        with_device.withColumn("_ret", is_return), "_ret", "seq", ["device_id"], out="seg", inclusive=False
-    )
+    if RETURN in actions:
+        is_return = (F.col("act") == RETURN).cast("long")
+        segmented = prefix_sum(
+            with_device.withColumn("_ret", is_return), "_ret", "seq", ["device_id"], out="seg", inclusive=False
+        )
+    else:
+        # Without returns every command falls in a device's first segment.
+        segmented = with_device.withColumn("seg", F.lit(0).cast("long"))
     free_at_start = F.col("status0").isNull() | F.col("status0").isin(*FREE_STATUSES)
     candidates = segmented.where(
         (F.col("act") == ASSIGN)
@@ -143,7 +147,13 @@ def replay(
         & ~F.col("pair_stored")
         & ((F.col("seg") > 0) | free_at_start)
     )
-    winners = settle_winners(candidates)
+    if ASSIGN not in actions:
+        winners = candidates.select("device_id", "seg", "seq", "job_id")
+    elif RETURN not in actions:
+        # One segment per device: its first eligible assign wins, with nothing earlier to block it.
+        winners = materialize(_winners(candidates.select("device_id", "job_id", "seg", "seq")))
+    else:
+        winners = settle_winners(candidates)
     won = winners.select("seq", F.lit(True).alias("won"))
 
     # Returns: matched when the pair is stored or won earlier in the log.

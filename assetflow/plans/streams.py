@@ -10,6 +10,7 @@ from assetflow.operators.assignments import apply_decisions
 from assetflow.plans import params as P
 from assetflow.plans.common import load
 from assetflow.schemas import schema_of
+from assetflow.sources.snapshots import write_all
 from assetflow.sources.tables import table_path
 from assetflow.streaming import assignments as SA
 from assetflow.streaming import scan_counts as SC
@@ -50,6 +51,6 @@ def run_stream_assignments(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "stream_assignments")
     decisions = SA.run_assignment_stream(spark, stream, jobs, devices, job_devices, out)
     new_pairs, new_devices, new_jobs, _ = apply_decisions(decisions, jobs, devices, job_devices)
-    for name, df in (("job_devices", new_pairs), ("devices", new_devices), ("jobs", new_jobs)):
-        df.write.mode("overwrite").parquet(f"{out}/tables/{name}")
+    tables = (("job_devices", new_pairs), ("devices", new_devices), ("jobs", new_jobs))
+    write_all([(df, f"{out}/tables/{name}") for name, df in tables])
     return decisions.select("seq", "outcome", "matched")
