@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same files."""
+"""Every job with reference SQL returns the same rows as that SQL run in DuckDB over the same files."""
 
 from __future__ import annotations
 
