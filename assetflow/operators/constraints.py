@@ -224,13 +224,22 @@ def assign_job_numbers(change_requests: DataFrame, jobs: DataFrame) -> DataFrame
     return counted.select("seq", booking_number(F.col("day"), n).alias("jobID"))
 
 
-def next_ids(rows: DataFrame, existing: DataFrame, id_col: str = "id", out: str = "id") -> DataFrame:
-    """Add ``out`` = highest existing ``id_col`` + rank of ``seq`` (unique) among ``rows``.
+def highest_id(existing: DataFrame, id_col: str = "id") -> DataFrame:
+    """One row, one column ``highest``: the largest ``id_col`` (0 for an empty table)."""
+    return existing.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("highest"))
 
-    The highest id is a scalar subquery, planned once; the ranking never runs
-    in a single task (see ``assetflow.functions.ranking``).
+
+def next_ids(
+    rows: DataFrame, existing: DataFrame | None = None, id_col: str = "id", out: str = "id", highest: DataFrame | None = None
+) -> DataFrame:
+    """Add ``out`` = highest issued id + rank of ``seq`` (unique) among ``rows``.
+
+    The highest id comes from ``highest`` (a one-row table kept with a
+    snapshot) or else from the largest ``id_col`` of ``existing``; either way it
+    is a scalar subquery, planned once.  The ranking never runs in a single
+    task (see ``assetflow.functions.ranking``).
     """
-    highest = existing.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
+    highest = (highest if highest is not None else highest_id(existing, id_col)).select("highest").scalar()
     ranked = rank_by(rows, "seq", out="_rank")
     return ranked.withColumn(out, highest + F.col("_rank")).drop("_rank")
 

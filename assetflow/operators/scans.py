@@ -93,10 +93,13 @@ def classify_scan_requests(scan_requests: DataFrame, devices: DataFrame, jobs: D
     )
 
 
-def scans_from_decisions(decisions: DataFrame, scans: DataFrame) -> DataFrame:
-    """Stored scan rows for accepted decisions, with ids above the highest stored id in seq order."""
+def scans_from_decisions(decisions: DataFrame, scans: DataFrame | None, highest: DataFrame | None = None) -> DataFrame:
+    """Stored scan rows for accepted decisions, with ids above the highest issued id in seq order.
+
+    ``highest`` (one row, column ``highest``) spares a scan of the whole log for its largest id.
+    """
     accepted = decisions.where(F.col("outcome") != "rejected")
-    with_ids = next_ids(accepted, scans)
+    with_ids = next_ids(accepted, scans, highest=highest)
     return with_ids.select(
         "id", "device_id", "job_id", "barcode",
         F.lit("").alias("scanned_by"),

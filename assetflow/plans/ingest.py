@@ -17,8 +17,8 @@ from assetflow.config import materialize, new_run_dir, output_root
 from assetflow.operators import changes as CH
 from assetflow.operators import quality as Q
 from assetflow.operators import scans as S
+from assetflow.operators.constraints import highest_id
 from assetflow.plans.common import load
-from assetflow.schemas import schema_of
 from assetflow.sources.snapshots import SnapshotStore, write_all
 
 INGEST_LOG_SCHEMA = "seq bigint, outcome string, device_id bigint, job_id bigint"
@@ -33,17 +33,23 @@ def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, j
     """Apply scan requests not applied before; publish new scans, devices and the ingest log together."""
     previous = store.latest()
     log = store.read_appended("ingest_log", INGEST_LOG_SCHEMA)
-    earlier_scans = store.read_appended("scans", schema_of("scans"))
     if previous is not None:
         devices = store.read("devices", previous)
-    scans = base_scans.unionByName(earlier_scans)
+        highest = store.read("highest_scan_id", previous)
+    else:
+        # Only the first run reads the whole log's ids; later runs keep the high-water mark.
+        highest = highest_id(base_scans)
     fresh = requests.join(log.select("seq"), "seq", "left_anti")
     decisions = materialize(S.classify_scan_requests(fresh, devices, jobs))
-    new_scans = materialize(S.scans_from_decisions(decisions, scans))
+    new_scans = materialize(S.scans_from_decisions(decisions, None, highest=highest))
     bodies = fresh.distinct().select("seq", "body")
     quarantine = decisions.where(F.col("outcome") == "rejected").select("seq", "ts", "reason").join(bodies, "seq")
     store.publish(
-        {"devices": S.update_last_scan(devices, new_scans), "quarantine": quarantine},
+        {
+            "devices": S.update_last_scan(devices, new_scans),
+            "quarantine": quarantine,
+            "highest_scan_id": highest_id(new_scans.select("id").unionByName(highest.select(F.col("highest").alias("id")))),
+        },
         appended={"scans": new_scans, "ingest_log": decisions.select("seq", "outcome", "device_id", "job_id")},
     )
     return store.read_appended("ingest_log", INGEST_LOG_SCHEMA)
