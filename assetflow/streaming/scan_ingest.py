@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.operators import scans as S
+from assetflow.operators.constraints import highest_id
 from assetflow.schemas import schema_of
 from assetflow.streaming.runner import batch_path, run_available
 
 OUTCOME_SCHEMA = "seq bigint, outcome string, device_id bigint, job_id bigint"
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first batch)."""
+def _earlier(spark: SparkSession, root: str, batch_id: int, ddl: str) -> DataFrame:
+    """Rows (schema ``ddl``) written by batches before ``batch_id``; empty before the first batch."""
     try:
-        found = spark.read.schema(f"{schema}, batch int" if isinstance(schema, str) else schema.add("batch", "int")).parquet(root)
+        found = spark.read.schema(f"{ddl}, batch int").parquet(root)
     except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], ddl)
     return found.where(F.col("batch") < batch_id).drop("batch")
 
 
@@ -40,14 +41,22 @@ class ScanIngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = _earlier(spark, f"{self.out}/outcomes", batch_id, OUTCOME_SCHEMA)
-        stored = _earlier(spark, f"{self.out}/scans", batch_id, schema_of("scans"))
+        marks = _earlier(spark, f"{self.out}/highest", batch_id, "highest bigint")
+        # The first batch reads the stored log's largest id; later ones the mark left by earlier batches.
+        if marks.limit(1).count() == 0:
+            highest = highest_id(self.scans)
+        else:
+            highest = marks.agg(F.max("highest").alias("highest"))
         fresh = batch.join(done.select("seq"), "seq", "left_anti")
         decisions = S.classify_scan_requests(fresh, self.devices, self.jobs)
         decisions.write.mode("overwrite").parquet(batch_path(f"{self.out}/decisions", batch_id))
         decided = spark.read.parquet(batch_path(f"{self.out}/decisions", batch_id))
-        new_scans = S.scans_from_decisions(decided, self.scans.unionByName(stored))
+        new_scans = S.scans_from_decisions(decided, None, highest=highest)
         new_scans.write.mode("overwrite").parquet(batch_path(f"{self.out}/scans", batch_id))
         written = spark.read.schema(schema_of("scans")).parquet(batch_path(f"{self.out}/scans", batch_id))
+        highest_id(written.select("id").unionByName(highest.select(F.col("highest").alias("id")))).write.mode(
+            "overwrite"
+        ).parquet(batch_path(f"{self.out}/highest", batch_id))
         S.latest_scan_per_device(written).write.mode("overwrite").parquet(batch_path(f"{self.out}/last_scan", batch_id))
         decided.where(F.col("outcome") == "rejected").select("seq", "ts", "reason").join(
             fresh.distinct().select("seq", "body"), "seq"

@@ -93,3 +93,19 @@ def test_assignment_stream_equals_batch(spark, data_dir):
     want = A.replay(*load(spark, base, "assign_commands", "jobs", "devices", "job_devices")).decisions
     pick = ["seq", "outcome", "matched"]
     assert sorted(tuple(r) for r in got.select(*pick).collect()) == sorted(tuple(r) for r in want.select(*pick).collect())
+
+
+def test_scan_ingest_stream_stores_the_batch_rows(spark, data_dir):
+    base = f"{data_dir}/odd"
+    devices, jobs, scans = load(spark, base, "devices", "jobs", "scans")
+    folders = {}
+
+    def run(stream, out):
+        folders["out"] = out
+        return SI.run_scan_ingest_stream(spark, stream, devices, jobs, scans, out)
+
+    _run_in_two_halves(spark, base, "scan_requests", "seq", run)
+    stored = spark.read.parquet(f"{folders['out']}/scans").select(*scans.columns)
+    want = S.record_scans(*load(spark, base, "scan_requests"), devices, jobs, scans)
+    assert stored.select("id").distinct().count() == stored.count()
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
