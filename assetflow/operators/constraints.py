@@ -21,6 +21,7 @@ from assetflow.functions.ranking import rank_by
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
 from assetflow.schemas import DEVICE_DEFAULTS, DEVICE_STATUSES, JOB_DEFAULTS, JOB_STATUSES, LENGTH_LIMITS, SCAN_DEFAULTS
+from assetflow.operators.base import left_join_nullable_key
 from assetflow.sources.requests import with_body
 
 
@@ -149,19 +150,24 @@ def apply_job_defaults(change_requests: DataFrame) -> DataFrame:
     return apply_defaults(creates.where("parsed"), "jobs")
 
 
+def reference_flag(rows: DataFrame, key: str, parent: DataFrame, parent_key: str = "id", flag: str = "ok") -> DataFrame:
+    """Add ``flag``: ``key`` is NULL (a nullable reference passes) or names an existing ``parent`` row.
+
+    The parent's keys are broadcast when their size allows; rows with a NULL key
+    skip the join altogether.
+    """
+    keys = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    hit = "__hit_" + flag
+    joined = left_join_nullable_key(rows, sized_broadcast(keys.withColumn(hit, F.lit(True))), key, [hit])
+    return joined.withColumn(flag, F.col(key).isNull() | F.col(hit).isNotNull()).drop(hit)
+
+
 def check_references(commands: DataFrame, jobs: DataFrame, devices: DataFrame) -> DataFrame:
     """seq, job_ok, device_ok: the named job and device exist (a NULL id passes)."""
     distinct = commands.distinct().select("seq", "job_id", "device_id")
-    job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("_job"))
-    device_ids = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("_device"))
-    joined = distinct.join(sized_broadcast(job_ids), "job_id", "left").join(
-        sized_broadcast(device_ids), "device_id", "left"
-    )
-    return joined.select(
-        "seq",
-        (F.col("job_id").isNull() | F.col("_job").isNotNull()).alias("job_ok"),
-        (F.col("device_id").isNull() | F.col("_device").isNotNull()).alias("device_ok"),
-    )
+    flagged = reference_flag(distinct, "job_id", jobs, flag="job_ok")
+    flagged = reference_flag(flagged, "device_id", devices, flag="device_ok")
+    return flagged.select("seq", "job_ok", "device_ok")
 
 
 def first_per_key(df: DataFrame, key: str, flag: str = "first") -> DataFrame:
