@@ -1,4 +1,4 @@
-"""Plan shape of the read-only jobs: no Python evaluation, no unbounded single-task exchange."""
+"""Plan shape of the listing, metric, report, check, scan and export jobs: no Python evaluation, no unbounded single-task exchange."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 import assetflow.plans
 from assetflow.plans.views import register_rental_views
 
-READ_ONLY_MODULES = ("listings", "metrics", "reports")
+CHECKED_MODULES = ("listings", "metrics", "reports", "constraints", "scans", "exports")
 # A single-partition exchange is fine only above an operator that already bounds its input.
 BOUNDED_BELOW = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit", "TakeOrderedAndProject", "GlobalLimit", "LocalLimit", "CollectLimit")
 
@@ -19,7 +19,7 @@ BOUNDED_BELOW = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "Windo
 def _runners():
     found = []
     for info in pkgutil.iter_modules(assetflow.plans.__path__):
-        if info.name not in READ_ONLY_MODULES:
+        if info.name not in CHECKED_MODULES:
             continue
         module = importlib.import_module(f"assetflow.plans.{info.name}")
         for attr in sorted(dir(module)):
