@@ -142,45 +142,63 @@ def delete_devices(
 FOLD_SCHEMA = "seq long, accepted boolean, jobID string"
 
 
-def _number_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one day's job creates in seq order.
-
-    Rows: kind 'S' (a stored booking number of this day), 'F' (a number given by
-    a request of another day, taken from its seq on), 'N' (an accepted request
-    of this day with its own number), 'G' (a request of this day needing one).
+def _number_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply the job creates of a group of linked days in seq order.
+
+    Rows: kind 'S' (a stored booking number), 'N' (a request with its own
+    number, already checked against stored numbers and earlier requests) and
+    'G' (a request needing a number of its own day).  Each day keeps its own
+    count, starting from ``base``; taken numbers are shared across the group,
+    because a request may name a number of another day in the group.
     """
     pdf = pdf.sort_values(["seq"], kind="stable")
-    count = int(pdf["base"].iloc[0])
-    day = pdf["day"].iloc[0]
-    stamp = pd.Timestamp(day).strftime("%Y%m%d")
+    counts = {}
+    for day, base in zip(pdf["day"], pdf["base"]):
+        counts.setdefault(day, int(base))
     taken = set(pdf.loc[pdf["kind"] == "S", "key"])
     seqs, accepted, numbers = [], [], []
-    for kind, seq, key, given in zip(pdf["kind"], pdf["seq"], pdf["key"], pdf["given"]):
+    for kind, seq, day, key, given in zip(pdf["kind"], pdf["seq"], pdf["day"], pdf["key"], pdf["given"]):
         if kind == "S":
             continue
-        if kind == "F":
-            taken.add(key)
-            continue
         if kind == "N":
-            ok = key not in taken
-            if ok:
-                taken.add(key)
-                count += 1
-            seqs.append(seq)
-            accepted.append(ok)
-            numbers.append(given)
-            continue
-        number = f"JOB{stamp}{count + 1:03d}"
-        ok = number.lower() not in taken
+            number, lowered = given, key
+        else:
+            number = f"JOB{pd.Timestamp(day).strftime('%Y%m%d')}{counts[day] + 1:03d}"
+            lowered = number.lower()
+        ok = lowered not in taken
         if ok:
-            taken.add(number.lower())
-            count += 1
+            taken.add(lowered)
+            counts[day] += 1
         seqs.append(seq)
         accepted.append(ok)
         numbers.append(number)
     return pd.DataFrame({"seq": seqs, "accepted": accepted, "jobID": numbers})
 
 
+def _day_groups(spark, links: list[tuple], days: list) -> DataFrame:
+    """day, group: connected components of days linked by requests that name another day's number.
+
+    The input is day-level metadata (at most one row per pair of calendar
+    days), so it is resolved on the driver with a union-find.
+    """
+    parent = {d: d for d in days}
+
+    def find(d):
+        while parent[d] != d:
+            parent[d] = parent[parent[d]]
+            d = parent[d]
+        return d
+
+    for a, b in links:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    rows = [(d, find(d)) for d in parent]
+    return spark.createDataFrame(rows, "day date, grp date")
+
+
 def _namespace_day(key: Column) -> Column:
     """The day a booking-number key belongs to (``job`` + yyyyMMdd + three or more digits)."""
     digits = F.regexp_extract(key, r"^job([0-9]{8})[0-9]{3,}$", 1)
@@ -195,7 +213,8 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
     day's stored jobs plus the day's requests accepted before it, and a number
     that already exists rejects the request.  A day whose numbers cannot meet
     an existing one is numbered by rank in parallel; only days where a
-    collision is possible are folded by one task in seq order.
+    collision is possible (and days whose requests name their numbers) are
+    folded in seq order, one task per group of linked days.
     """
     reqs = JOB_FIELDS.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create"))))
     v = F.col("_v")
@@ -245,18 +264,26 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         F.col("ns").alias("day"), "seq", F.lit("F").alias("kind"), "key", no_text.alias("given")
     )
     # A day can hit a taken number only if a booking number of that day lies within the numbers it
-    # hands out (base + 1 .. base + events).  Other days are numbered by rank alone, in parallel;
-    # only the remaining days are folded one request at a time.
+    # hands out (base + 1 .. base + events).  Other days are numbered by rank alone, in parallel.
+    # Collision-prone days are folded in seq order, together with the days whose requests name their
+    # numbers, since such a request's outcome changes its own day's count.
     own_numbered = own_rows.select(_namespace_day(F.col("key")).alias("day"), "key").where(F.col("day").isNotNull())
     taken = stored_rows.select("day", "key").unionByName(foreign_rows.select("day", "key")).unionByName(own_numbered)
     number = F.regexp_extract(F.col("key"), r"^job[0-9]{8}([0-9]{3,})$", 1).try_cast("long")
-    risky_days = (
+    risky = (
         taken.join(base, "day")
         .where((number > F.col("base")) & (number <= F.col("base") + F.col("events")))
         .select("day")
         .distinct()
     )
-    calm = rank_by(events.join(risky_days, "day", "left_anti"), "seq", ["day"], out="_rank").join(base, "day")
+    links = foreign_rows.select(F.col("day").alias("ns"), "seq").join(
+        candidates.select("seq", F.col("day").alias("own")), "seq"
+    ).join(risky.withColumnRenamed("day", "ns"), "ns", "left_semi").select("own", "ns").distinct()
+    link_rows = [(r["own"], r["ns"]) for r in links.collect()]
+    risky_days = [r["day"] for r in risky.collect()]
+    groups = _day_groups(change_requests.sparkSession, link_rows, risky_days)
+    fold_days = groups.select("day")
+    calm = rank_by(events.join(fold_days, "day", "left_anti"), "seq", ["day"], out="_rank").join(base, "day")
     calm_numbers = calm.select(
         "seq",
         F.lit(True).alias("accepted"),
@@ -265,13 +292,13 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         .alias("jobID"),
     )
     fold_input = (
-        stored_rows.unionByName(own_rows).unionByName(foreign_rows).unionByName(gen_rows)
-        .join(risky_days, "day", "left_semi")
-        .select("day", "seq", "kind", "key", "given")
-        .join(base.drop("events"), "day")
+        stored_rows.unionByName(own_rows).unionByName(gen_rows)
+        .join(F.broadcast(groups), "day")
+        .join(base.drop("events"), "day", "left")
+        .select("grp", "day", "seq", "kind", "key", "given", F.coalesce(F.col("base"), F.lit(0)).alias("base"))
     )
     ship_by_value(__name__)
-    folded = fold_input.groupBy("day").applyInPandas(_number_day, FOLD_SCHEMA).unionByName(calm_numbers)
+    folded = fold_input.groupBy("grp").applyInPandas(_number_group, FOLD_SCHEMA).unionByName(calm_numbers)
 
     decisions = shaped.select("seq", "ts", "_v", "_invalid").join(
         named.select("seq", "_pre_reason"), "seq", "left"

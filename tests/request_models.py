@@ -107,7 +107,7 @@ def create_jobs_rows(jobs: list[dict], change_rows: list[dict]) -> dict[int, tup
         if j["created_at"] is not None:
             d = j["created_at"].date()
             per_day[d] = per_day.get(d, 0) + 1
-    next_id = max(j["id"] for j in jobs)
+    next_id = max((j["id"] for j in jobs), default=0)
     out = {}
     reqs = sorted((r for r in change_rows if r["entity"] == "job" and r["op"] == "create"), key=lambda r: r["seq"])
     for r in reqs:
