@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from assetflow.llm.benchmark_overlap import overlap_report
+from assetflow.llm.hash_shards import hash_shards
 from assetflow.llm.language_id import predict_languages
+from assetflow.llm.license_scan import scan_licenses
 from assetflow.llm.near_duplicates import near_duplicates
+from assetflow.llm.personal_data import personal_data_report
 from assetflow.llm.source_mixing import mix_sources
 from assetflow.llm.token_store import token_digests
+from assetflow.llm.toxicity import score_toxicity
+from assetflow.llm.vector_search import nearest_neighbours
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +27,31 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_report(table(spark, folder, "documents"))
+
+
+def run_hash_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard of at most 16 MiB of text for every document."""
+    return hash_shards(table(spark, folder, "documents"))
+
+
+def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two of three folds of the labels."""
+    return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def run_vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest_neighbours(table(spark, folder, "embeddings"))
+
+
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds."""
     return predict_languages(table(spark, folder, "documents"))

@@ -83,29 +83,34 @@ SPACED = ~_byte_set(b" \t\n\x0b\x0c\r")
 ALPHANUMERIC = _byte_set(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + bytes(range(128, 256)))
 
 
-def _hash_buffer(texts: list[bytes], word_bytes: np.ndarray) -> Iterator[np.ndarray]:
+def _spans(texts: list[bytes], word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     joined = b"\n".join(texts).lower() + b"\n"  # bytes.lower() touches A-Z only
     raw = np.frombuffer(joined, dtype=np.uint8)
     edge = np.flatnonzero(np.diff(word_bytes[raw], prepend=False))
     starts, ends = edge[0::2], edge[1::2]
-    words = slice_hashes(raw, starts, ends)
-    bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
-    for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-        yield words[lo:hi]
+    return raw, starts, ends, np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
 
 
-def word_hashes(texts: Sequence[str | None], word_bytes: np.ndarray = SPACED) -> Iterator[np.ndarray]:
-    """Per text, the 64-bit hashes of its words in order; a null text has none."""
+def word_spans(texts: Sequence[str | None], word_bytes: np.ndarray = SPACED) -> Iterator[tuple[np.ndarray, ...]]:
+    """Buffers of texts as (bytes, word starts, word ends, first word of each text and the end)."""
     held: list[bytes] = []
     size = 0
     for text in texts:
         held.append((text or "").encode("utf-8", "replace"))
         size += len(held[-1])
         if size >= BUFFER_BYTES:
-            yield from _hash_buffer(held, word_bytes)
+            yield _spans(held, word_bytes)
             held, size = [], 0
     if held:
-        yield from _hash_buffer(held, word_bytes)
+        yield _spans(held, word_bytes)
+
+
+def word_hashes(texts: Sequence[str | None], word_bytes: np.ndarray = SPACED) -> Iterator[np.ndarray]:
+    """Per text, the 64-bit hashes of its words in order; a null text has none."""
+    for raw, starts, ends, bounds in word_spans(texts, word_bytes):
+        words = slice_hashes(raw, starts, ends)
+        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
+            yield words[lo:hi]
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
