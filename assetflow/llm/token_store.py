@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from assetflow.llm.shingles import slice_hashes
 
 END_ID = 2
 #: Bytes of text encoded at once; a single longer text is encoded in one piece.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 #: Pieces whose ids a task remembers (about 40 bytes each) before it starts afresh.
-MEMORY_PIECES = 3_000_000
+MEMORY_PIECES = 1_500_000
+#: Pieces given to the tokenizer in one call, whose result objects are large.
+CALL_PIECES = 10_000
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "true",
@@ -71,10 +74,14 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, values: np.ndarray, pieces: list[str]) -> None:
-        found = self._encode(pieces)
-        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ids, sizes = [self.ids], []
+        for k in range(0, len(pieces), CALL_PIECES):
+            found = self._encode(pieces[k : k + CALL_PIECES])
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
+        size = np.array(sizes, dtype=np.int64)
         at = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.concatenate([np.array(f, dtype=np.int32) for f in found])])
+        self.ids = np.concatenate(ids)
         where = np.searchsorted(self.known, values)
         self.known, self.at, self.size = (
             np.insert(old, where, new) for old, new in ((self.known, values), (self.at, at), (self.size, size))
