@@ -38,11 +38,12 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary": "true",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size": str(256 << 10),
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 _byte = np.arange(256)
 _WHITE = np.isin(_byte, [32, 10])
+# ASCII letters; those of the Latin-1 range are the bytes after 0xC3, but for the signs of times and division.
 _LETTER = ((_byte | 32) >= 97) & ((_byte | 32) <= 122)
 _PUNCT = (_byte > 32) & (_byte < 127) & ~_LETTER & ~((_byte >= 48) & (_byte <= 57))
 #: White space other than blanks and line ends, controls, and the end-of-text mark: such texts are encoded in one piece.
@@ -53,7 +54,7 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
     Such a tokenizer never merges across the start of a blank run after a visible
-    character, nor between an ASCII letter and a following ASCII punctuation mark.
+    character, nor between a Latin-1 letter and a following ASCII punctuation mark.
     Texts are cut there, and the ids of each piece are remembered under its hash.
     """
 
@@ -93,7 +94,9 @@ class PieceEncoder:
         raw = np.frombuffer(joined, dtype=np.uint8)
         white = _WHITE[raw]
         cut = np.zeros(len(raw) + 1, dtype=bool)
-        cut[1:-1] = (~white[:-1] & white[1:]) | (_LETTER[raw[:-1]] & _PUNCT[raw[1:]])
+        letter = _LETTER[raw]
+        letter[1:] |= (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
+        cut[1:-1] = (~white[:-1] & white[1:]) | (letter[:-1] & _PUNCT[raw[1:]])
         bounds = np.cumsum([0, *(len(t.encode()) + 1 for t in texts)])
         cut[bounds] = True
         cut[bounds[1:] - 1] = True
@@ -119,11 +122,12 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without special tokens."""
-        usual = [t for t in texts if not _UNUSUAL.search(t)]
+        unusual = [bool(_UNUSUAL.search(t)) for t in texts]
+        usual = [t for t, odd in zip(texts, unusual, strict=True) if not odd]
         ids, sizes = self._usual(usual) if usual else (np.empty(0, np.int32), np.empty(0, np.int64))
         parts = iter(np.split(ids, np.cumsum(sizes)[:-1]) if usual else [])
-        for text in texts:
-            yield np.array(self._encode([text])[0], dtype=np.int32) if _UNUSUAL.search(text) else next(parts)
+        for text, odd in zip(texts, unusual, strict=True):
+            yield np.array(self._encode([text])[0], dtype=np.int32) if odd else next(parts)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}

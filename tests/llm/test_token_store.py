@@ -20,7 +20,7 @@ def path():
 
 def odd_texts(n: int) -> list[str]:
     rng = random.Random(9)
-    parts = ["word", "Ünï", "don't", "'s", "we'll", " ", "  ", "\n", "\n \n", "\t", "\xa0", "...", "!?", "12", "3.5", "日本", "🙂", "a1b", "<|endoftext|>", "\x1c", "\r\n", " ", "²", "_", "-x", "́"]
+    parts = ["word", "Ünï", "don't", "'s", "we'll", " ", "  ", "\n", "\n \n", "\t", "\xa0", "...", "!?", "12", "3.5", "日本", "🙂", "a1b", "<|endoftext|>", "\x1c", "\r\n", " ", "²", "_", "é", "×", "÷", "ß.", "«", "-x", "́"]
     return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(n)]
 
 
