@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from assetflow.config import materialize
-from assetflow.llm.shingles import ALPHANUMERIC, window_hashes, word_hashes
+from assetflow.llm.shingles import ALPHANUMERIC, slice_hashes, window_hashes, word_hashes, word_spans
 
 #: Characters of item text that one broadcast may hold; about 30 bytes of index each.
 BLOCK_CHARS = 8_000_000
-FILTER_BITS = 22
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
 HITS = (
@@ -49,24 +49,41 @@ class WindowIndex:
                     self.windows[value].setdefault(tuple(own[at : at + n]), []).append(name)
                     hashes[n].add(value)
         self.hashes = {n: np.array(sorted(v), dtype=np.uint64) for n, v in hashes.items()}
+        # A table of leading hash bits, mostly empty, turns nearly all windows away.
+        self.shifts = {n: np.uint64(64 - max(16, 5 + len(v).bit_length())) for n, v in self.hashes.items()}
         self.filters = {}
         for n, values in self.hashes.items():
-            self.filters[n] = np.zeros(1 << FILTER_BITS, dtype=bool)
-            self.filters[n][values >> np.uint64(64 - FILTER_BITS)] = True
-
-    def find(self, text: str, words: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
-        """Word ranges of the text inside windows, merged, and the names of their items."""
-        spans, names, own = [], set(), None
-        for n, known in self.hashes.items():
-            values = window_hashes(words, n)
-            near = np.flatnonzero(self.filters[n][values >> np.uint64(64 - FILTER_BITS)])
-            for at in near[np.isin(values[near], known)].tolist():
-                own = own or WORDS.findall(text.translate(UPPER))
-                found = self.windows[int(values[at])].get(tuple(own[at : at + n]))
-                if found:
-                    spans.append((at, at + n))
-                    names.update(found)
-        return merged(spans), names
+            self.filters[n] = np.zeros(1 << (64 - int(self.shifts[n])), dtype=bool)
+            self.filters[n][values >> self.shifts[n]] = True
+
+    def find(self, texts: Sequence[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        """Per text its number of words, the word ranges inside windows, merged, and the names of their items."""
+        done = 0
+        for raw, starts, ends, bounds in word_spans(texts, ALPHANUMERIC):
+            words = slice_hashes(raw, starts, ends)
+            spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
+            names: dict[int, set[str]] = defaultdict(set)
+            for n, known in self.hashes.items():
+                values = window_hashes(words, n)
+                near = np.flatnonzero(self.filters[n][values >> self.shifts[n]])
+                place = np.minimum(np.searchsorted(known, values[near]), len(known) - 1)
+                near = near[known[place] == values[near]]
+                owner = np.searchsorted(bounds, near, "right") - 1
+                inside = near + n <= bounds[owner + 1]
+                hits: dict[int, list[int]] = defaultdict(list)
+                for at, text in zip(near[inside].tolist(), owner[inside].tolist(), strict=True):
+                    hits[text].append(at)
+                for text, places in hits.items():
+                    own = WORDS.findall(texts[done + text].translate(UPPER))
+                    for at in places:
+                        first = at - int(bounds[text])
+                        found = self.windows[int(values[at])].get(tuple(own[first : first + n]))
+                        if found:
+                            spans[text].append((first, first + n))
+                            names[text].update(found)
+            for text, n_words in enumerate(np.diff(bounds).tolist()):
+                yield n_words, merged(spans.get(text, [])), names.get(text, set())
+            done += len(bounds) - 1
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -82,10 +99,8 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _hits(index) -> Column:
     @F.pandas_udf(HITS)
     def hits(text: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, words in zip(text, word_hashes(text, ALPHANUMERIC), strict=True):
-            spans, names = index.value.find(value or "", words)
-            rows.append((len(words), [a for a, _ in spans], [b for _, b in spans], sorted(names)))
+        found = index.value.find(text.tolist())
+        rows = [(n, [a for a, _ in spans], [b for _, b in spans], sorted(names)) for n, spans, names in found]
         return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
     return hits

@@ -14,7 +14,7 @@ import numpy as np
 
 SEED = 20240701
 #: Bytes of text hashed at once; a single longer text forms a buffer of its own.
-BUFFER_BYTES = 2_000_000
+BUFFER_BYTES = 500_000
 
 _rng = np.random.default_rng(SEED)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

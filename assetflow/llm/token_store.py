@@ -27,8 +27,8 @@ from assetflow.config import checkpoint_dir
 from assetflow.llm.shingles import slice_hashes
 
 END_ID = 2
-#: Bytes of text encoded at once; a single longer text is encoded in one piece.
-BATCH_BYTES = 1_000_000
+#: Texts encoded at once.
+CALL_TEXTS = 150
 #: Pieces whose ids a task remembers (about 40 bytes each) before it starts afresh.
 MEMORY_PIECES = 1_500_000
 #: Pieces given to the tokenizer in one call, whose result objects are large.
@@ -145,19 +145,14 @@ def _tokenize(path: str, end_id: int):
         part, start = TaskContext.get().partitionId(), 0
         encoder = _encoder(path)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            at = 0
-            while at < len(texts):
-                upto, size = at, 0
-                while upto < len(texts) and (upto == at or size + len(texts[upto] or "") <= BATCH_BYTES):
-                    size += len(texts[upto] or "")
-                    upto += 1
-                found = [np.append(ids, np.int32(end_id)) for ids in encoder.encode([t or "" for t in texts[at:upto]])]
+            for at in range(0, batch.num_rows, CALL_TEXTS):
+                texts = batch.column("text").slice(at, CALL_TEXTS).to_pylist()
+                found = [np.append(ids, np.int32(end_id)) for ids in encoder.encode([t or "" for t in texts])]
                 sizes = np.array([len(f) for f in found], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(at, upto - at),
+                        batch.column("doc_id").slice(at, len(texts)),
                         pa.array(np.full(len(found), part, dtype=np.int32)),
                         pa.array(start + ends - sizes),
                         pa.array(sizes),
@@ -166,7 +161,6 @@ def _tokenize(path: str, end_id: int):
                     ["doc_id", "part", "start_in_part", "n_tokens", "tokens"],
                 )
                 start += int(ends[-1])
-                at = upto
 
     return rows
 
