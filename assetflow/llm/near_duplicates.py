@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from assetflow.config import materialize
 from assetflow.llm.components import connected_components
-from assetflow.llm.shingles import mix, shingle_set, word_hashes
+from assetflow.llm.shingles import mix, released, shingle_set, word_hashes
 
 #: Shingle hashes that one block of the last comparison may hold (8 bytes each).
 BLOCK_ELEMENTS = 1_000_000
@@ -88,7 +88,7 @@ def _describe(width: int, how: Signatures):
     salts = mix(np.arange(1, len(plan) + 1, dtype=np.uint64))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             n, high, low, keys = [], [], [], []
             for words in word_hashes(batch.column("text").to_pylist()):
                 members = shingle_set(words, width)
@@ -121,7 +121,7 @@ def _describe(width: int, how: Signatures):
 
 def _sets(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             members = [shingle_set(w, width).tobytes() for w in word_hashes(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(members, pa.binary())], ["node", "members"])
 
@@ -135,7 +135,7 @@ def alike(shared: int | np.ndarray, left: int | np.ndarray, right: int | np.ndar
 
 def _confirm(percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

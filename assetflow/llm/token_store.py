@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from assetflow.config import checkpoint_dir
-from assetflow.llm.shingles import slice_hashes
+from assetflow.llm.shingles import released, slice_hashes
 
 END_ID = 2
 #: Texts encoded at once.
@@ -144,7 +144,7 @@ def _tokenize(path: str, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         encoder = _encoder(path)
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, CALL_TEXTS):
                 texts = batch.column("text").slice(at, CALL_TEXTS).to_pylist()
                 found = [np.append(ids, np.int32(end_id)) for ids in encoder.encode([t or "" for t in texts])]
