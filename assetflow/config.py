@@ -33,7 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     else:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Unset means a local session (tests, a laptop); clusters set the shared folder.
+        # A local session (tests, a laptop) may use a folder of its own; executors elsewhere could not read it.
+        if sc is None or not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="assetflow-ckpt-")
     if sc is not None:
         sc.setCheckpointDir(configured)

@@ -56,6 +56,11 @@ def integer_value(v: Column, key: str) -> Column:
     return F.when(field_type(v, key).isin(*INTEGER_TYPES), F.try_variant_get(v, f"$.{key}", "bigint"))
 
 
+def int_value(v: Column, key: str) -> Column:
+    """The value when it is a JSON integer that fits a 32-bit column, else NULL."""
+    return integer_value(v, key).try_cast("int")
+
+
 def integer_or_digits(v: Column, key: str) -> Column:
     """A JSON integer, or a JSON string of digits read as an integer; else NULL."""
     text = string_value(v, key)
@@ -104,7 +109,7 @@ class BodyFields:
             cols.append(field_type(v, key).alias(f"_t_{key}"))
             cols.append(F.try_variant_get(v, f"$.{key}", "string").alias(f"_x_{key}"))
         for key in self.integer_keys:
-            cols.append(integer_value(v, key).alias(f"_i_{key}"))
+            cols.append(int_value(v, key).alias(f"_i_{key}"))
         return cols
 
     def extract(self, df, body: str = "_v"):
@@ -132,6 +137,7 @@ class BodyFields:
         return F.when(self.type(key) == F.lit("STRING"), self.text(key))
 
     def integer(self, key: str) -> Column:
+        """The value when it is a JSON integer that fits a 32-bit column, else NULL."""
         return F.col(f"_i_{key}")
 
     def timestamp(self, key: str) -> Column:

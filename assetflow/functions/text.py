@@ -14,6 +14,8 @@ Two rules are used throughout:
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,21 +56,31 @@ def loose_equals(c: str | Column, value: str) -> Column:
     return loose(c) == F.lit(value)
 
 
+def _plain_letters() -> tuple[str, str]:
+    """Latin letters with accents, and the same letters without."""
+    accented = [c for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1]
+    return "".join(accented), "".join(unicodedata.normalize("NFD", c)[0] for c in accented)
+
+
+ACCENTED, PLAIN = _plain_letters()
+
+
+def without_accents(c: str | Column) -> Column:
+    """The value with accents taken off Latin letters and ``ß`` written as ``ss``."""
+    return F.replace(F.translate(_col(c), ACCENTED, PLAIN), F.lit("ß"), F.lit("ss"))
+
+
 def has_wildcards(term: str) -> bool:
-    return any(ch in term for ch in "%_\\")
+    return "%" in term or "_" in term
 
 
 def loose_contains(c: str | Column, term: str) -> Column:
     """``term`` occurs inside ``c`` ignoring case and accents.
 
-    ``%`` and ``_`` in the term act as LIKE wildcards; those searches ignore case
-    but not accents, since LIKE accepts no accent-insensitive collation.
+    ``%`` and ``_`` in the term act as LIKE wildcards.  LIKE accepts no
+    accent-insensitive collation, so accents are taken off both sides first.
     """
     if has_wildcards(term):
-        return _col(c).ilike("%" + term + "%")
+        plain = term.translate(str.maketrans(ACCENTED, PLAIN)).replace("ß", "ss").replace("\\", "\\\\")
+        return without_accents(c).ilike("%" + plain + "%")
     return F.contains(F.collate(_col(c), SEARCH_COLLATION), F.lit(term))
-
-
-def is_blank(c: str | Column) -> Column:
-    """NULL or the empty string."""
-    return _col(c).isNull() | (_col(c) == F.lit(""))

@@ -211,7 +211,7 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
     all_pairs = job_devices.withColumn("_created_seq", F.lit(-1).cast("long")).unionByName(new_pairs)
 
     # Apply returns to pairs created before them.
-    rets = decisions.where(F.col("act") == RETURN).select(
+    rets = decisions.where((F.col("act") == RETURN) & (F.col("outcome") == "returned")).select(
         "job_id", "device_id", F.col("seq").alias("_rseq"), F.col("ts").alias("_rts"), F.col("actor").alias("_ractor")
     )
     per_pair = all_pairs.select("id", "job_id", "device_id", "_created_seq").join(rets, ["job_id", "device_id"]).where(

@@ -105,8 +105,7 @@ def delete_devices(
 ) -> Change:
     """Delete devices with their assignments and maintenance records; detach their scans.
 
-    As in ``delete_jobs``, the scan log is left in place and the deleted device
-    ids are published as ``detached_devices`` for ``detach_scans``.
+    As in ``delete_jobs``, ``scans`` in the change holds the days with such scans.
     """
     asked = change_requests.where((F.col("entity") == "device") & (F.col("op") == "delete"))
     ids = asked.select(F.col("target_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -131,7 +130,7 @@ def delete_devices(
         "devices": devices.join(doomed, "id", "left_anti"),
         "job_devices": job_devices.join(gone, "device_id", "left_anti"),
         "maintenance_log": maintenance_log.join(gone, "device_id", "left_anti"),
-        "detached_devices": gone,
+        "scans": detached_days(scans, detached_devices=gone),
     }
     return Change(outcome, tables)
 
@@ -318,7 +317,7 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         _text_or_default(v, "status", JOB_DEFAULTS["status"]).alias("status"),
         J.timestamp_value(v, "startDate").alias("startDate"),
         J.timestamp_value(v, "endDate").alias("endDate"),
-        F.when(J.is_present(v, "device_count"), J.integer_value(v, "device_count"))
+        F.when(J.is_present(v, "device_count"), J.int_value(v, "device_count"))
         .otherwise(F.lit(JOB_DEFAULTS["device_count"])).cast("int").alias("device_count"),
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
@@ -341,7 +340,7 @@ def _patch_value(f: J.BodyFields, key: str) -> Column:
     if key in ("startDate", "endDate"):
         return f.timestamp(key)
     if key == "device_count":
-        return f.integer(key).cast("int")
+        return f.integer(key)
     return f.text(key)
 
 
@@ -402,10 +401,9 @@ def update_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
 def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFrame, scans: DataFrame) -> Change:
     """Delete jobs with their assignments and detach their scans; devices keep their status.
 
-    The scan log is not rewritten: the change publishes the deleted job ids
-    (``detached_jobs``) and ``detach_scans`` clears those references when the
-    log is read.  The ids are as many as the deleted jobs, while the log is the
-    largest table.
+    Of the scan log, the largest table, only days that hold scans of deleted jobs
+    are rewritten: ``scans`` in the change holds those days whole, and
+    ``current_scans`` puts them in place of the stored ones.
     """
     asked = change_requests.where((F.col("entity") == "job") & (F.col("op") == "delete"))
     ids = asked.select(F.col("target_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -424,11 +422,36 @@ def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFr
     tables = {
         "jobs": jobs.join(doomed, "id", "left_anti"),
         "job_devices": job_devices.join(gone, "job_id", "left_anti"),
-        "detached_jobs": gone,
+        "scans": detached_days(scans, detached_jobs=gone),
     }
     return Change(outcome, tables)
 
 
+def _scan_day() -> Column:
+    """Calendar day of a scan; scans without a time share one day of their own."""
+    return F.coalesce(F.to_date("scan_timestamp"), F.lit("0001-01-01").cast("date"))
+
+
+def detached_days(
+    scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None
+) -> DataFrame:
+    """All scans of the days on which a deleted job or device was scanned, with those references cleared."""
+    days = None
+    for ids in (detached_jobs, detached_devices):
+        if ids is not None:
+            hit = scans.join(ids, ids.columns[0], "left_semi").select(_scan_day().alias("_day"))
+            days = hit if days is None else days.unionByName(hit)
+    affected = scans.withColumn("_day", _scan_day()).join(sized_broadcast(days.distinct()), "_day", "left_semi")
+    return detach_scans(affected.select(*scans.columns), detached_jobs, detached_devices)
+
+
+def current_scans(scans: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """The stored scan log with the days of ``rewritten`` in place of its own."""
+    days = rewritten.select(_scan_day().alias("_day")).distinct()
+    kept = scans.withColumn("_day", _scan_day()).join(sized_broadcast(days), "_day", "left_anti").select(*scans.columns)
+    return kept.unionByName(rewritten)
+
+
 def detach_scans(
     scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None
 ) -> DataFrame:

@@ -122,7 +122,7 @@ def job_fields_with_defaults(v: Column) -> list[Column]:
         _value_or_default(v, "description", text("description"), JOB_DEFAULTS["description"]).alias("description"),
         _value_or_default(v, "status", text("status"), JOB_DEFAULTS["status"]).alias("status"),
         _value_or_default(
-            v, "device_count", J.integer_value(v, "device_count").cast("int"), JOB_DEFAULTS["device_count"]
+            v, "device_count", J.int_value(v, "device_count"), JOB_DEFAULTS["device_count"]
         ).cast("int").alias("device_count"),
     ]
 

@@ -42,14 +42,15 @@ def active_jobs(jobs: DataFrame, job_devices: DataFrame, devices: DataFrame) ->
         F.count(F.lit(1)).alias("assigned_devices"),
         F.array_sort(F.collect_list(F.struct("name", "device_id"))).alias("_names"),
     )
-    names = F.array_join(F.transform("_names", lambda x: x["name"]), ", ")
+    found = F.filter("_names", lambda x: x["name"].isNotNull())
+    names = F.array_join(F.transform(found, lambda x: x["name"]), ", ")
     return (
         jobs.where(code_in("status", ("pending", "active")))
         .join(per_job.withColumnRenamed("job_id", "id"), "id", "left")
         .select(
             *jobs.columns,
             F.coalesce(F.col("assigned_devices"), F.lit(0)).cast("bigint").alias("assigned_devices"),
-            F.when(F.col("_names").isNotNull(), names).alias("device_names"),
+            F.when(F.size(found) > 0, names).alias("device_names"),
         )
     )
 

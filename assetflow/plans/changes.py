@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.config import new_run_dir
+from assetflow.config import output_root
 from assetflow.operators import changes as CH
 from assetflow.operators.scans import update_last_scan
 from assetflow.plans import params as P
@@ -71,12 +73,13 @@ def run_update_settings(spark: SparkSession, base: str) -> DataFrame:
 def run_audit_changes(spark: SparkSession, base: str) -> DataFrame:
     """Audit the devices whose row changes when last_scan is brought up to date.
 
-    The audit table is append-only: each run adds its rows as a new folder.
+    The audit table is append-only: each run adds its rows as a partition ``run=<id>``
+    of one table, ``<output folder>/audit_log``.
     """
     devices, scans = load(spark, base, "devices", "scans")
     after = update_last_scan(devices, scans)
     rows = CH.audit_changes(devices, after, "devices", P.AUDIT_BY, P.AUDIT_AT)
-    out = new_run_dir(spark, "audit_log")
+    out = f"{output_root(spark)}/audit_log/run={uuid.uuid4().hex}"
     rows.write.parquet(out)
     return spark.read.parquet(out)
 

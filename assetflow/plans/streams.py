@@ -41,7 +41,10 @@ def run_stream_last_scan(spark: SparkSession, base: str) -> DataFrame:
 def run_stream_scans(spark: SparkSession, base: str) -> DataFrame:
     devices, jobs, scans = load(spark, base, "devices", "jobs", "scans")
     stream = file_stream(spark, table_path(base, "scan_requests"), schema_of("scan_requests"))
-    return SI.run_scan_ingest_stream(spark, stream, devices, jobs, scans, new_run_dir(spark, "stream_scans"))
+    out = new_run_dir(spark, "stream_scans")
+    outcomes = SI.run_scan_ingest_stream(spark, stream, devices, jobs, scans, out)
+    SI.current_devices(spark, devices, out).write.parquet(f"{out}/tables/devices")
+    return outcomes
 
 
 def run_stream_assignments(spark: SparkSession, base: str) -> DataFrame:

@@ -47,16 +47,3 @@ def parsed_scan_requests(scan_requests: DataFrame) -> DataFrame:
 def read_requests(scan_requests: DataFrame) -> DataFrame:
     """Parsed scan payloads with the key-presence list, one row per distinct seq."""
     return parsed_scan_requests(scan_requests).drop("_v")
-
-
-def parsed_change_requests(change_requests: DataFrame) -> DataFrame:
-    """Change requests with ``parsed`` (the body is a JSON object) and ``present`` (its sorted keys).
-
-    Create bodies carry job or device fields, update bodies carry patches and
-    setting changes; which keys were sent matters because defaults fill absent
-    keys only and an explicit null clears a field.
-    """
-    df = with_body(change_requests)
-    return df.select(
-        "seq", "ts", "entity", "op", "target_id", "body", "parsed", J.present_keys(F.col("_v")).alias("present")
-    )

@@ -15,8 +15,8 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_all(writes: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
@@ -41,6 +41,11 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """The read failed because nothing has been written there yet; any other fault must not pass for that."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,7 +80,9 @@ class SnapshotStore:
     def versions(self) -> list[str]:
         try:
             commits = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return []
         return sorted(r[0] for r in commits.select("version").distinct().collect())
 
@@ -88,7 +95,9 @@ class SnapshotStore:
         parts = []
         try:
             commits = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits").collect()
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             commits = []
         for row in commits:
             if "_append_" + name in (row["tables"] or []):
@@ -102,8 +111,3 @@ class SnapshotStore:
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.path(version, name))
-
-
-def with_reason(df: DataFrame, reason_col: str = "reason") -> DataFrame:
-    """Keep rows that carry a rejection reason."""
-    return df.where(F.col(reason_col).isNotNull())

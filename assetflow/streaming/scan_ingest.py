@@ -9,12 +9,14 @@ a request delivered twice, or a batch replayed after a restart, is stored once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.operators import scans as S
 from assetflow.operators.constraints import highest_id
 from assetflow.schemas import schema_of
+from assetflow.sources.snapshots import is_missing_path
 from assetflow.streaming.runner import batch_path, run_available
 
 OUTCOME_SCHEMA = "seq bigint, outcome string, device_id bigint, job_id bigint"
@@ -24,7 +26,9 @@ def _earlier(spark: SparkSession, root: str, batch_id: int, ddl: str) -> DataFra
     """Rows (schema ``ddl``) written by batches before ``batch_id``; empty before the first batch."""
     try:
         found = spark.read.schema(f"{ddl}, batch int").parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], ddl)
     return found.where(F.col("batch") < batch_id).drop("batch")
 
@@ -81,7 +85,9 @@ def current_devices(spark: SparkSession, devices: DataFrame, out: str) -> DataFr
     """Devices with last_scan moved forward by every stored batch, never backwards."""
     try:
         updates = spark.read.parquet(f"{out}/last_scan").drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return devices
     latest = updates.groupBy("device_id").agg(F.max("_latest").alias("_latest")).withColumnRenamed("device_id", "id")
     return devices.join(latest, "id", "left").withColumn("last_scan", F.greatest("last_scan", "_latest")).select(*devices.columns)

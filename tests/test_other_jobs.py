@@ -132,13 +132,12 @@ def test_load_validation_counts_every_broken_rule(spark, data_dir):
     assert Q.LOAD_LENGTH_LIMITS["jobs"]["jobID"] == 50
 
 
-def test_deletes_detach_scans_on_read(spark, data_dir):
+def test_deletes_clear_scan_references(spark, data_dir):
     base = f"{data_dir}/odd"
     changes, jobs, job_devices, scans = load(spark, base, "change_requests", "jobs", "job_devices", "scans")
     change = CH.delete_jobs(changes, jobs, job_devices, scans)
-    gone = {r["job_id"] for r in change.tables["detached_jobs"].collect()}
-    assert gone == {r["id"] for r in change.outcome.collect()}
-    seen = CH.detach_scans(scans, detached_jobs=change.tables["detached_jobs"])
+    gone = {r["id"] for r in change.outcome.collect()}
+    seen = CH.current_scans(scans, change.tables["scans"])
     assert seen.count() == scans.count()
     assert seen.where(F.col("job_id").isin(list(gone))).count() == 0
     assert change.tables["job_devices"].where(F.col("job_id").isin(list(gone))).count() == 0
