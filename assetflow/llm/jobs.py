@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assetflow.functions.shipping import ship_package
 from assetflow.llm.benchmark_overlap import overlap_report
 from assetflow.llm.hash_shards import hash_shards
 from assetflow.llm.language_id import predict_languages
@@ -19,6 +20,8 @@ from assetflow.llm.vector_search import nearest_neighbours
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; executors get this package, whose functions the jobs run in their Python workers."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
