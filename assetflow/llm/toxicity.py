@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assetflow.config import materialize
 from assetflow.llm.language_id import remainder
 from assetflow.llm.shingles import ALPHANUMERIC, slice_hashes, word_spans
 
@@ -108,18 +109,18 @@ def fit_nnpu(
     return w, b, c
 
 
-def fit_toxicity(confirmed: DataFrame, others: DataFrame, prior: float, max_docs: int = 20_000, max_features: int = 50_000) -> ToxicityModel:
-    """Learn from texts confirmed as toxic and from other, unlabelled texts (both doc_id, text).
+def fit_toxicity(docs: DataFrame, examples: DataFrame, prior: float, max_docs: int = 20_000, max_features: int = 50_000) -> ToxicityModel:
+    """Learn from the texts (doc_id, text) of ``examples`` (doc_id, toxic: 1 confirmed, 0 unlabelled).
 
-    Learning takes about ``max_docs`` rows of each at most, chosen by a hash of doc_id
-    and used whole.  Features are those clearly more frequent in confirmed texts.
+    Learning takes about ``max_docs`` rows of each kind at most, chosen by a hash of
+    doc_id and used whole.  Their ids are few enough to broadcast, so no text is shuffled.
+    Features are those clearly more frequent in confirmed texts.
     """
-    rows = []
-    for toxic, docs in ((1, confirmed), (0, others)):
-        share = min(1.0, max_docs / max(docs.count(), 1))
-        chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-        rows.append(chosen.select("text", F.lit(toxic).alias("toxic")))
-    sample = rows[0].unionByName(rows[1])
+    total = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    share = [int(1_000_000 * min(1.0, max_docs / max(total.get(toxic, 0), 1))) for toxic in (0, 1)]
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    chosen = materialize(examples.where(spot < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])))
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_p, n_u = n.get(1, 0), n.get(0, 0)
     weights = np.zeros(1 << BITS, dtype=np.float32)
@@ -160,9 +161,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     total = docs.where(remainder("doc_id", folds) != held_out).count()
     prior = known / max(labelled, 1) * max(total - labelled, 0) / max(total - known, 1)
     prior = min(0.9, max(0.001, prior))
-    toxic = learn.where("toxic = 1").select("doc_id")
-    texts = docs.where((remainder("doc_id", folds) != held_out) & F.col("text").isNotNull()).select("doc_id", "text")
-    model = fit_toxicity(texts.join(toxic, "doc_id", "left_semi"), texts.join(toxic, "doc_id", "left_anti"), prior)
+    toxic = learn.where("toxic = 1").select("doc_id", "toxic")
+    ids = docs.where((remainder("doc_id", folds) != held_out) & F.col("text").isNotNull()).select("doc_id").distinct()
+    examples = ids.join(toxic, "doc_id", "left").select("doc_id", F.coalesce("toxic", F.lit(0)).cast("int").alias("toxic"))
+    model = fit_toxicity(docs, examples, prior)
     scored = docs.select(
         "doc_id", (remainder("doc_id", folds) == held_out).alias("held_out"), toxicity_of(docs.sparkSession, model)("text").alias("score")
     )
