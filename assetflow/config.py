@@ -70,17 +70,3 @@ def materialize(df):
     path = f"{checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def group_limit_threshold(spark: SparkSession) -> int:
-    """Largest rank limit for which Spark limits each window group inside every task before shuffling."""
-    return int(spark.conf.get(GROUP_LIMIT_CONF, "1000"))
-
-
-def allow_group_limit(spark: SparkSession, k: int) -> None:
-    """Raise the session's window group-limit threshold to at least ``k`` (never lowers it)."""
-    if group_limit_threshold(spark) < k:
-        spark.conf.set(GROUP_LIMIT_CONF, str(k))

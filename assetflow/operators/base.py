@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assetflow.functions.time import ts_lit
+
 OPEN = "assigned"
 
 
@@ -21,30 +23,31 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return scans.distinct()
 
 
-def top_distinct(df: DataFrame, order: Sequence, n: int, offset: int = 0) -> DataFrame:
-    """Rows ``offset`` to ``offset + n`` of ``df`` in ``order``, counting copies of a row once.
+def newest_scans(
+    scans: DataFrame, need: int, relevant: Callable[[DataFrame], DataFrame] = lambda part: part
+) -> DataFrame:
+    """Whole days of the scan log, from the newest on, that hold at least ``need`` distinct relevant scans.
 
-    ``order`` must end in a unique key of the distinct rows (a scan id), so
-    copies share a dense rank and distinct rows never do.  Spark applies the
-    rank limit inside each task before the single-partition exchange, so only
-    about ``offset + n`` rows per task move, instead of the whole table being
-    de-duplicated first.  Spark does so only while ``offset + n`` is within the
-    session's window group-limit threshold (``config.allow_group_limit``);
-    beyond it this falls back to de-duplicating first, which is exact but
-    shuffles every row.
+    ``relevant`` filters or joins a part of the log, and the result is what it
+    returns.  Row counts per day choose the first day to read; copies and
+    irrelevant scans may ask for more days, up to the whole log.  Only the rows
+    of those days are then joined, de-duplicated and sorted.
     """
-    from assetflow.config import group_limit_threshold
-
-    if offset + n > group_limit_threshold(df.sparkSession):
-        head = df.distinct().orderBy(*order)
-        if offset:
-            head = head.offset(offset)
-        return head.limit(n)
-    ranked = df.withColumn("__rank", F.dense_rank().over(Window.orderBy(*order)))
-    head = ranked.where(F.col("__rank") <= offset + n).drop("__rank").distinct().orderBy(*order)
-    if offset:
-        head = head.offset(offset)
-    return head.limit(n)
+    per_day = scans.where(F.col("scan_timestamp").isNotNull()).groupBy(F.to_date("scan_timestamp").alias("day"))
+    counts = per_day.count().orderBy(F.desc("day")).collect()  # one small row per calendar day
+    want = need
+    while True:
+        total = 0
+        for day, rows in counts:
+            total += rows
+            if total >= want:
+                break
+        else:
+            return relevant(scans)
+        part = relevant(scans.where(F.col("scan_timestamp") >= ts_lit(day)))
+        if part.select("id").distinct().limit(need).count() >= need:
+            return part
+        want = 4 * total
 
 
 def open_pairs(job_devices: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_is, loose, loose_contains, loose_equals
 from assetflow.functions.time import calendar_days, in_range, on_day, parse_day, ts_lit
-from assetflow.operators.base import distinct_scans, top_distinct
+from assetflow.operators.base import distinct_scans, left_join_nullable_key, newest_scans
 
 def newest_first() -> tuple[Column, Column]:
     return (F.desc("created_at"), F.desc("id"))
@@ -197,17 +197,16 @@ def scans_on_day(scans: DataFrame, devices: DataFrame, day) -> DataFrame:
     names = devices.select(
         F.col("id").alias("device_id"), F.col("name").alias("device_name"), F.col("type").alias("device_type")
     )
-    return todays.join(sized_broadcast(names), "device_id", "left").select(
-        *scans.columns, "device_name", "device_type"
-    ).orderBy(*scans_newest_first())
+    named = left_join_nullable_key(todays, sized_broadcast(names), "device_id", ["device_name", "device_type"])
+    return named.select(*scans.columns, "device_name", "device_type").orderBy(*scans_newest_first())
 
 
 def recent_scans(scans: DataFrame, devices: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest scans of known devices with the device's name and stored barcode."""
-    known = scans.select("id", "device_id", "scan_timestamp").join(
-        sized_broadcast(devices.select(F.col("id").alias("device_id"), "name", "barcode")), "device_id"
-    )
-    return top_distinct(known, scans_newest_first(), n).select(
+    names = sized_broadcast(devices.select(F.col("id").alias("device_id"), "name", "barcode"))
+    narrow = scans.select("id", "device_id", "scan_timestamp").where(F.col("device_id").isNotNull())
+    known = newest_scans(narrow, n, lambda part: part.join(names, "device_id"))
+    return distinct_scans(known).orderBy(*scans_newest_first()).limit(n).select(
         F.col("id").alias("scan_id"), "name", "barcode", "scan_timestamp"
     )
 
@@ -218,4 +217,5 @@ def paginate_scans(scans: DataFrame, limit: int | None = 50, offset: int = 1000)
         raise ValueError("limit and offset must not be negative")
     if not limit:
         return distinct_scans(scans).orderBy(*scans_newest_first())
-    return top_distinct(scans, scans_newest_first(), limit, offset or 0)
+    newest = newest_scans(scans, (offset or 0) + limit)
+    return paginate(distinct_scans(newest), scans_newest_first(), limit, offset)

@@ -7,7 +7,7 @@ ingest all call it, so a stream and a batch over the same requests agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetflow.config import materialize
@@ -131,29 +131,39 @@ def update_last_scan(devices: DataFrame, new_scans: DataFrame) -> DataFrame:
     return moved.select(*devices.columns)
 
 
+def _day_or_first() -> Column:
+    """A scan's calendar day; scans without a time come last in every newest-first order."""
+    return F.coalesce(F.to_date("scan_timestamp"), F.lit("0001-01-01").cast("date"))
+
+
 def retain_scan_history(scans: DataFrame, keep: int = 1000) -> DataFrame:
     """Each device's ``keep`` newest scans (by time, then id); scans without a device are all kept.
 
-    The ``keep``-th newest distinct scan of each device comes from a dense rank
-    limited to ``keep`` (copies share a rank).  Spark applies that limit inside
-    each task before the shuffle, so a hot device ships at most ``keep`` rows
-    per task; this holds while ``keep`` is within the session's window
-    group-limit threshold (``config.allow_group_limit`` raises it).  The
-    cutoff, one row per device, is joined back, so the scan log is never sorted
-    per device, and copies are dropped only from the rows that survive.
+    Counts per device and day find the day that holds a device's ``keep``-th
+    newest scan, and only the scans of that day are ranked.  The cutoff, one
+    row per device, is joined back, so the scan log is never sorted per device,
+    and copies are dropped only from the rows that survive.
     """
-    from pyspark.sql import Window
-
+    with_device = scans.where(F.col("device_id").isNotNull()).select(
+        "device_id", "scan_timestamp", "id", _day_or_first().alias("_day")
+    )
+    per_day = with_device.groupBy("device_id", "_day").agg(F.count_distinct("id").alias("_n"))
+    newest_day = Window.partitionBy("device_id").orderBy(F.desc("_day"))
+    covered = F.sum("_n").over(newest_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    boundary = (
+        per_day.withColumn("_covered", covered)
+        .where((F.col("_covered") >= keep) & (F.col("_covered") - F.col("_n") < keep))
+        .select("device_id", "_day", (keep - F.col("_covered") + F.col("_n")).alias("_rank"))
+    )
     newest = Window.partitionBy("device_id").orderBy(F.desc("scan_timestamp"), F.desc("id"))
     cutoff = (
-        scans.where(F.col("device_id").isNotNull())
-        .select("device_id", "scan_timestamp", "id")
-        .withColumn("_rank", F.dense_rank().over(newest))
-        .where(F.col("_rank") == keep)
-        .select("device_id", F.col("scan_timestamp").alias("_cut_ts"), F.col("id").alias("_cut_id"))
+        with_device.join(sized_broadcast(boundary), ["device_id", "_day"])
         .distinct()
+        .withColumn("_position", F.row_number().over(newest))
+        .where(F.col("_position") == F.col("_rank"))
+        .select("device_id", F.col("scan_timestamp").alias("_cut_ts"), F.col("id").alias("_cut_id"))
     )
-    joined = scans.join(sized_broadcast(cutoff), "device_id", "left")
+    joined = left_join_nullable_key(scans, sized_broadcast(cutoff), "device_id", ["_cut_ts", "_cut_id"])
     ts, cut_ts = F.col("scan_timestamp"), F.col("_cut_ts")
     newer_or_equal = (
         F.when(cut_ts.isNull(), ts.isNotNull() | (F.col("id") >= F.col("_cut_id")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.config import allow_group_limit
 from assetflow.operators import listings as L
 from assetflow.operators.base import ids_of
 from assetflow.plans import params as P
@@ -183,6 +182,5 @@ SELECT * FROM (SELECT DISTINCT * FROM scans) ORDER BY scan_timestamp DESC, id DE
 
 
 def run_paginate(spark: SparkSession, base: str) -> DataFrame:
-    allow_group_limit(spark, P.SCAN_PAGE["offset"] + P.SCAN_PAGE["limit"])
     (scans,) = load(spark, base, "scans")
     return L.paginate_scans(scans, **P.SCAN_PAGE)

@@ -25,3 +25,5 @@ AUDIT_AT = "2024-07-01 00:00:00"
 STREAM_LATENESS = "11 days"
 REVENUE_FILTER = {"status": "active"}
 BACKLOG_DAYS = 14
+INVOICE_MONTH = ("2024-06-01", "2024-06-30")
+FORECAST_DAYS = ("2024-07-01", "2024-07-30")

@@ -15,18 +15,18 @@ from pyspark.sql.types import StructType
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
-    """Write ``df`` as Parquet with one folder per date of ``ts_col``.
+def clustered_by_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
+    """``df`` with the date of ``ts_col``, arranged so that each task writes few day folders.
 
-    Rows are clustered by day before writing so each task writes few folders.
+    The ``rebalance`` hint gathers a day's rows, and adaptive execution splits a
+    large day over several tasks.
     """
-    (
-        df.withColumn(day_col, F.to_date(ts_col))
-        .repartition(day_col)
-        .write.mode("errorifexists")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    return df.withColumn(day_col, F.to_date(ts_col)).hint("rebalance", F.col(day_col))
+
+
+def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
+    """Write ``df`` as Parquet with one folder per date of ``ts_col``."""
+    clustered_by_day(df, ts_col, day_col).write.mode("errorifexists").partitionBy(day_col).parquet(path)
 
 
 def json_lines(df: DataFrame, key: str = "id") -> DataFrame:
@@ -81,8 +81,7 @@ def write_table(df: DataFrame, name: str, target: str, mode: str = "errorifexist
     if day_of is None:
         df.write.mode(mode).parquet(path)
         return path
-    dated = df.withColumn("day", F.to_date(day_of)).repartition("day")
-    dated.write.mode(mode).partitionBy("day").parquet(path)
+    clustered_by_day(df, day_of).write.mode(mode).partitionBy("day").parquet(path)
     return path
 
 
