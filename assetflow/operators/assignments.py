@@ -21,13 +21,13 @@ that a pair that won once is blocked later.  ``replay`` therefore
    earlier returns (bucketed prefix sums, no per-device window over the log),
 2. picks the first eligible assign per (device, segment) with a grouped
    minimum, and
-3. repeats step 2, blocking pairs that won in an earlier segment, until the
-   winners stop changing.  After round k the first k segments of every device
-   are final, and the fixed point is the sequential result; in practice one
-   or two rounds settle it.
+3. repeats step 2, blocking pairs that won in an earlier segment.  A device
+   whose winners no longer change has the sequential result.  After
+   ``MAX_ROUNDS`` rounds, the few devices that still change are read through in
+   ``seq`` order, streaming their eligible assigns past a set of used jobs.
 
-Nothing gathers a device's whole log into one task, so a device that takes a
-large share of all commands costs no more than any other.
+The rounds settle busy devices without gathering their logs into one task, and
+the number of Spark jobs does not depend on the log.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ from assetflow.operators.constraints import next_ids
 
 ASSIGN, RETURN = "assign", "return"
 FREE_STATUSES = ("available",)
+MAX_ROUNDS = 3
 
 
 def command_log(commands: DataFrame, actions=(ASSIGN, RETURN)) -> DataFrame:
@@ -82,24 +83,53 @@ def settle_winners(candidates: DataFrame) -> DataFrame:
     """Winning assigns per (device, segment), with pairs blocked once they won in an earlier segment.
 
     Each round is materialised together with a ``moved`` flag (the segment's
-    winner differs from the previous round), so testing for the fixed point
-    reads a small stored frame instead of comparing two plans.
+    winner differs from the previous round), so finding the devices that still
+    change reads a small stored frame instead of comparing two plans.
     """
     candidates = materialize(candidates.select("device_id", "job_id", "seg", "seq"))
     winners = materialize(_winners(candidates))
-    while True:
-        earlier = winners.select("device_id", "job_id", F.col("seg").alias("won_seg"))
-        blocked = candidates.join(earlier, ["device_id", "job_id"]).where(F.col("won_seg") < F.col("seg")).select("seq")
-        again = _winners(candidates.join(blocked, "seq", "left_anti"))
+    for _ in range(MAX_ROUNDS):
+        # One row per pair: its earliest win blocks it in all later segments.
+        earlier = winners.groupBy("device_id", "job_id").agg(F.min("seg").alias("won_seg"))
+        free = candidates.join(earlier, ["device_id", "job_id"], "left").where(
+            F.col("won_seg").isNull() | (F.col("won_seg") >= F.col("seg"))
+        )
         before = winners.select("device_id", "seg", F.col("seq").alias("_before"))
         compared = materialize(
-            again.join(before, ["device_id", "seg"], "full_outer").withColumn(
+            _winners(free).join(before, ["device_id", "seg"], "full_outer").withColumn(
                 "moved", ~F.col("seq").eqNullSafe(F.col("_before"))
             )
         )
         winners = compared.where(F.col("seq").isNotNull()).select("device_id", "seg", "seq", "job_id")
-        if compared.where("moved").limit(1).count() == 0:
+        moving = compared.where("moved").select("device_id").distinct()
+        if moving.isEmpty():
             return winners
+    settled = winners.join(moving, "device_id", "left_anti")
+    return materialize(settled.unionByName(_winners_in_order(candidates.join(moving, "device_id", "left_semi"))))
+
+
+def _winners_in_order(candidates: DataFrame) -> DataFrame:
+    """Winning assigns found by reading each device's candidates once in ``seq`` order."""
+
+    def read_through(batches):
+        device, won_seg, used = None, None, set()
+        for batch in batches:
+            won = []
+            for row in batch.itertuples(index=False):
+                if row.device_id != device:
+                    device, won_seg, used = row.device_id, None, set()
+                if row.seg != won_seg and row.job_id not in used:
+                    won_seg = row.seg
+                    used.add(row.job_id)
+                    won.append(True)
+                else:
+                    won.append(False)
+            yield batch[won]
+
+    ordered = candidates.select("device_id", "seg", "seq", "job_id").repartition("device_id").sortWithinPartitions(
+        "device_id", "seq"
+    )
+    return ordered.mapInPandas(read_through, ordered.schema)
 
 
 @dataclass
@@ -219,6 +249,7 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
     ).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_rseq").alias("seq"), F.col("_ractor").alias("actor")))).alias("_rets"),
         F.max_by("_rts", "_rseq").alias("_last_ts"),
+        F.min("_rseq").alias("_first_rseq"),
     )
     updated = all_pairs.join(per_pair, "id", "left")
     returned = F.col("_rets").isNotNull()
@@ -228,8 +259,11 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
         F.when(returned, F.lit("returned")).otherwise(F.col("status")).alias("status"),
         F.when(returned, _note_after_returns(F.col("notes"), F.col("_rets"))).otherwise(F.col("notes")).alias("notes"),
         "custom_price",
+        # The return that closed an open pair; later returns of the pair change no count.
+        F.when(returned & (F.col("status") == "assigned"), F.col("_first_rseq")).alias("_closed_seq"),
     )
-    new_job_devices = materialize(new_job_devices)
+    with_closing = materialize(new_job_devices)
+    new_job_devices = with_closing.drop("_closed_seq")
 
     # Device status after the last applied command.
     events = decisions.where(F.col("device_exists") & F.col("outcome").isin("assigned", "returned"))
@@ -251,15 +285,20 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
     # Touched jobs are recounted from the new pairs.
     open_now = new_job_devices.where(F.col("status") == "assigned")
     per_job = open_now.groupBy(F.col("job_id").alias("id")).agg(F.count(F.lit(1)).alias("_open"))
-    touched = decisions.where(F.col("job_exists") & F.col("outcome").isin("assigned", "returned")).select(
-        F.col("job_id").alias("id")
-    ).distinct().withColumn("_touched", F.lit(True))
+    touched = count_changes(decisions, job_devices, with_closing)
     jb = jobs.join(touched, "id", "left").join(per_job, "id", "left")
+    first_differs = ~F.col("_first_count").eqNullSafe(F.col("device_count"))
+    moved_at = (
+        F.when(F.col("_last_change.seq") > F.col("_first_seq"), F.col("_last_change.ts"))
+        .when(F.col("_first_seq").isNotNull() & first_differs, F.col("_first_ts"))
+        .otherwise(F.col("updated_at"))
+    )
+    recounted = F.when(F.col("_first_seq").isNotNull(), F.coalesce(F.col("_open"), F.lit(0)).cast("int")).otherwise(
+        F.col("device_count")
+    )
     new_jobs = jb.select(
         *[
-            F.when(F.col("_touched").isNotNull(), F.coalesce(F.col("_open"), F.lit(0)).cast("int")).otherwise(F.col(c)).alias(c)
-            if c == "device_count"
-            else F.col(c)
+            recounted.alias(c) if c == "device_count" else moved_at.alias(c) if c == "updated_at" else F.col(c)
             for c in jobs.columns
         ]
     )
@@ -274,6 +313,34 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
     return new_job_devices, new_devices, new_jobs, device_state
 
 
+def count_changes(decisions: DataFrame, job_devices: DataFrame, with_closing: DataFrame) -> DataFrame:
+    """Per job named by an applied command, what decides when its device count last changed.
+
+    ``_first_seq``, ``_first_ts`` and ``_first_count`` describe the count after the
+    job's first command, which may correct a stale stored count; ``_last_change``
+    (seq, ts) is the last command that added or closed a pair.  Plain
+    aggregates give these, so no job's log is read in order.
+    """
+    closed = with_closing.where(F.col("_closed_seq").isNotNull()).groupBy(F.col("_closed_seq").alias("seq")).agg(
+        F.count(F.lit(1)).alias("_closed")
+    )
+    applied = decisions.where(F.col("job_exists") & F.col("outcome").isin("assigned", "returned")).join(closed, "seq", "left")
+    delta = F.when(F.col("outcome") == "assigned", F.lit(1)).otherwise(-F.coalesce(F.col("_closed"), F.lit(0)))
+    per_job = applied.withColumn("_delta", delta).groupBy(F.col("job_id").alias("id")).agg(
+        F.min(F.struct("seq", "ts", "_delta")).alias("_first"),
+        F.max(F.when(F.col("_delta") != 0, F.struct("seq", "ts"))).alias("_last_change"),
+    )
+    before = job_devices.where(F.col("status") == "assigned").groupBy(F.col("job_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("_open_before")
+    )
+    return per_job.join(before, "id", "left").select(
+        "id", "_last_change",
+        F.col("_first.seq").alias("_first_seq"),
+        F.col("_first.ts").alias("_first_ts"),
+        (F.coalesce(F.col("_open_before"), F.lit(0)) + F.col("_first._delta")).alias("_first_count"),
+    )
+
+
 def assign_devices(commands, jobs, devices, job_devices) -> Replay:
     """Assign commands only; other commands are ignored."""
     return replay(commands.where(action_key("action") == ASSIGN), jobs, devices, job_devices, actions=(ASSIGN,))

@@ -52,6 +52,14 @@ def run_assignment_ingest(spark: SparkSession, base: str) -> DataFrame:
     return publish_change(spark, "assignment_ingest", Change(outcome, _tables(result), _rejected(result)))
 
 
+def run_jobs_after_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """Publish jobs as the command log leaves them; return the jobs that an applied command names."""
+    result = A.replay(*load(spark, base, *TABLES))
+    named = result.decisions.where(F.col("outcome").isin("assigned", "returned")).select(F.col("job_id").alias("id"))
+    outcome = result.jobs.join(named.distinct(), "id", "left_semi").select("id", "device_count", "updated_at")
+    return publish_change(spark, "jobs_after_assignments", Change(outcome, {"jobs": result.jobs}))
+
+
 def run_remove_job_devices(spark: SparkSession, base: str) -> DataFrame:
     outcome, tables = A.remove_job_devices(*load(spark, base, *TABLES))
     return publish_change(spark, "remove_job_devices", Change(outcome, tables))

@@ -19,7 +19,7 @@ def replay_model(base: str, actions=("assign", "return")):
 
 
 def replay_rows(job_rows, device_rows, pair_rows, command_rows, actions=("assign", "return")):
-    jobs = {r["id"]: r for r in job_rows}
+    jobs = {r["id"]: dict(r) for r in job_rows}
     devices = {r["id"]: dict(r) for r in device_rows}
     pairs = {}
     for r in pair_rows:
@@ -31,6 +31,12 @@ def replay_rows(job_rows, device_rows, pair_rows, command_rows, actions=("assign
             continue
         seen.add(c["seq"])
         commands.append(c)
+    def recount(job, ts):
+        """Store a job's open pairs; its updated_at moves only when the number changes."""
+        count = sum(1 for (j, _), p in pairs.items() if j == job and p["status"] == "assigned")
+        if jobs[job]["device_count"] != count:
+            jobs[job].update(device_count=count, updated_at=ts)
+
     outcomes = {}
     touched_devices = set()
     touched_jobs = set()
@@ -55,6 +61,7 @@ def replay_rows(job_rows, device_rows, pair_rows, command_rows, actions=("assign
                 pairs[(job, dev)] = {"status": "assigned", "notes": None if c["actor"] is None else "Assigned by " + c["actor"]}
                 devices[dev]["status"] = "in_use"
                 touched_jobs.add(job)
+                recount(job, c["ts"])
                 outcomes[c["seq"]] = ("assigned", None)
             else:
                 outcomes[c["seq"]] = ("rejected", None)
@@ -68,13 +75,12 @@ def replay_rows(job_rows, device_rows, pair_rows, command_rows, actions=("assign
                 devices[dev]["status"] = "available"
             if job in jobs:
                 touched_jobs.add(job)
+                recount(job, c["ts"])
             outcomes[c["seq"]] = ("returned", matched)
     open_per_device = {}
-    open_per_job = {}
-    for (job, dev), p in pairs.items():
+    for (_, dev), p in pairs.items():
         if p["status"] == "assigned":
             open_per_device[dev] = open_per_device.get(dev, 0) + 1
-            open_per_job[job] = open_per_job.get(job, 0) + 1
     state = {d: (devices[d]["status"], open_per_device.get(d, 0)) for d in touched_devices}
-    counts = {j: open_per_job.get(j, 0) for j in touched_jobs}
+    counts = {j: (jobs[j]["device_count"], jobs[j]["updated_at"]) for j in touched_jobs}
     return outcomes, state, counts, pairs

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from assetflow.operators import assignments as A
 from assetflow.plans.common import load
-from tests.sequential_model import replay_model
+from assetflow.schemas import columns_of, schema_of
+from tests.sequential_model import replay_model, replay_rows
 
 TABLES = ("assign_commands", "jobs", "devices", "job_devices")
 
@@ -21,7 +24,8 @@ def test_replay_matches_sequential_model(spark, data_dir, scale):
     assert got == outcomes
     got_state = {r["device_id"]: (r["status"], r["open_pairs"]) for r in result.device_state.collect()}
     assert got_state == state
-    jobs = {r["id"]: r["device_count"] for r in result.jobs.where(F.col("id").isin(list(counts))).collect()}
+    touched = result.jobs.where(F.col("id").isin(list(counts))).collect()
+    jobs = {r["id"]: (r["device_count"], r["updated_at"]) for r in touched}
     assert jobs == counts
     notes = {(r["job_id"], r["device_id"]): (r["status"], r["notes"]) for r in result.job_devices.collect()}
     for key, p in pairs.items():
@@ -29,6 +33,27 @@ def test_replay_matches_sequential_model(spark, data_dir, scale):
             assert notes[key][0] == p["status"]
 
 
+def test_long_chain_of_returns_matches_sequential_model(spark):
+    """Made-up log: each round asks for the previous round's job first, so every winner depends on the one before."""
+    start = dt.datetime(2024, 7, 1)
+    rounds = 1000
+    jobs = [(j, f"J{j}", "", "t", None, "active", None, None, 0, start, start) for j in range(rounds + 1)]
+    devices = [(1, "Mixer", "audio", "AUD1", "available", "", None, start, start)]
+    log = []
+    for j in range(1, rounds + 1):
+        log += [("assign", j - 1), ("assign", j), ("return", j)]
+    commands = [
+        (i + 1, start + dt.timedelta(minutes=i), action, job, 1, "alice", None) for i, (action, job) in enumerate(log)
+    ]
+    names = ("assign_commands", "jobs", "devices", "job_devices")
+    data = dict(zip(names, (commands, jobs, devices, [])))
+    dicts = {n: [dict(zip(columns_of(n), r)) for r in rows] for n, rows in data.items()}
+    outcomes, state, _, _ = replay_rows(dicts["jobs"], dicts["devices"], [], dicts["assign_commands"])
+    result = A.replay(*[spark.createDataFrame(data[n], schema_of(n)) for n in names])
+    assert {r["seq"]: (r["outcome"], r["matched"]) for r in result.decisions.collect()} == outcomes
+    assert {r["device_id"]: (r["status"], r["open_pairs"]) for r in result.device_state.collect()} == state
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_assign_only_matches_model(spark, data_dir, scale):
     base = f"{data_dir}/{scale}"

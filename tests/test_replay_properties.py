@@ -53,5 +53,5 @@ def test_random_logs_match_one_by_one(spark, monkeypatch, commands, statuses, st
     )
     assert {r["seq"]: (r["outcome"], r["matched"]) for r in result.decisions.collect()} == outcomes
     assert {r["device_id"]: (r["status"], r["open_pairs"]) for r in result.device_state.collect()} == state
-    got_counts = {r["id"]: r["device_count"] for r in result.jobs.collect() if r["id"] in counts}
+    got_counts = {r["id"]: (r["device_count"], r["updated_at"]) for r in result.jobs.collect() if r["id"] in counts}
     assert got_counts == counts
