@@ -8,25 +8,22 @@ requests it has applied so that a rerun over the same input changes nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.config import materialize, new_run_dir, output_root
+from assetflow.config import materialize, new_run_dir
 from assetflow.operators import changes as CH
 from assetflow.operators import quality as Q
 from assetflow.operators import scans as S
 from assetflow.operators.constraints import highest_id
-from assetflow.plans.common import load
+from assetflow.plans.common import job_dir, load
 from assetflow.sources.snapshots import SnapshotStore, write_all
 
 INGEST_LOG_SCHEMA = "seq bigint, outcome string, device_id bigint, job_id bigint"
 
 
 def store_for(spark: SparkSession, job: str, base: str) -> SnapshotStore:
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return SnapshotStore(spark, f"{output_root(spark)}/{job}/{digest}")
+    return SnapshotStore(spark, job_dir(spark, job, base))
 
 
 def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, jobs, base_scans) -> DataFrame:

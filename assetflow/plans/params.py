@@ -27,3 +27,4 @@ REVENUE_FILTER = {"status": "active"}
 BACKLOG_DAYS = 14
 INVOICE_MONTH = ("2024-06-01", "2024-06-30")
 FORECAST_DAYS = ("2024-07-01", "2024-07-30")
+STREAM_FILES_PER_BATCH = 100

@@ -1,22 +1,32 @@
-"""Streaming jobs over the stored tables read as file streams, run to the end of the input."""
+"""Streaming jobs over the stored tables read as file streams, run to the end of the input.
+
+Each job keeps its checkpoint and output in one folder per input, so a job
+started again goes on where it stopped and reads only files it has not seen.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.config import new_run_dir
 from assetflow.operators.assignments import apply_decisions
 from assetflow.plans import params as P
-from assetflow.plans.common import load
+from assetflow.plans.common import job_dir, load
 from assetflow.schemas import schema_of
-from assetflow.sources.snapshots import write_all
+from assetflow.sources.snapshots import SnapshotStore
 from assetflow.sources.tables import table_path
 from assetflow.streaming import assignments as SA
+from assetflow.streaming import handover as SH
 from assetflow.streaming import scan_counts as SC
 from assetflow.streaming import scan_ingest as SI
 from assetflow.streaming.runner import file_stream
 
+
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The files of a stored table as a stream, a bounded number per micro-batch."""
+    return file_stream(spark, table_path(base, name), schema_of(name), files_per_batch=P.STREAM_FILES_PER_BATCH)
+
+
 STREAM_SCANS_PER_DAY_SQL = """
 SELECT CAST(CAST(scan_timestamp AS DATE) AS TIMESTAMP) AS window_start, count(DISTINCT id) AS scan_count
 FROM scans WHERE scan_timestamp IS NOT NULL GROUP BY 1
@@ -24,8 +34,8 @@ FROM scans WHERE scan_timestamp IS NOT NULL GROUP BY 1
 
 
 def run_stream_scans_per_day(spark: SparkSession, base: str) -> DataFrame:
-    stream = file_stream(spark, table_path(base, "scans"), schema_of("scans"))
-    return SC.run_scans_per_day(spark, stream, new_run_dir(spark, "stream_scans_per_day"), P.STREAM_LATENESS)
+    stream = table_stream(spark, base, "scans")
+    return SC.run_scans_per_day(spark, stream, job_dir(spark, "stream_scans_per_day", base), P.STREAM_LATENESS)
 
 
 STREAM_LAST_SCAN_SQL = """
@@ -34,26 +44,39 @@ SELECT device_id, max(scan_timestamp) AS last_scan_time FROM scans WHERE device_
 
 
 def run_stream_last_scan(spark: SparkSession, base: str) -> DataFrame:
-    stream = file_stream(spark, table_path(base, "scans"), schema_of("scans"))
-    return SC.run_last_scan(spark, stream, new_run_dir(spark, "stream_last_scan"))
+    stream = table_stream(spark, base, "scans")
+    return SC.run_last_scan(spark, stream, job_dir(spark, "stream_last_scan", base))
 
 
 def run_stream_scans(spark: SparkSession, base: str) -> DataFrame:
     devices, jobs, scans = load(spark, base, "devices", "jobs", "scans")
-    stream = file_stream(spark, table_path(base, "scan_requests"), schema_of("scan_requests"))
-    out = new_run_dir(spark, "stream_scans")
+    stream = table_stream(spark, base, "scan_requests")
+    out = job_dir(spark, "stream_scans", base)
     outcomes = SI.run_scan_ingest_stream(spark, stream, devices, jobs, scans, out)
-    SI.current_devices(spark, devices, out).write.parquet(f"{out}/tables/devices")
+    SnapshotStore(spark, f"{out}/tables").publish({"devices": SI.current_devices(spark, devices, out)})
     return outcomes
 
 
 def run_stream_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Decide every command, then publish job_devices, devices and jobs derived from the decisions."""
     jobs, devices, job_devices = load(spark, base, "jobs", "devices", "job_devices")
-    stream = file_stream(spark, table_path(base, "assign_commands"), schema_of("assign_commands"))
-    out = new_run_dir(spark, "stream_assignments")
+    stream = table_stream(spark, base, "assign_commands")
+    out = job_dir(spark, "stream_assignments", base)
     decisions = SA.run_assignment_stream(spark, stream, jobs, devices, job_devices, out)
     new_pairs, new_devices, new_jobs, _ = apply_decisions(decisions, jobs, devices, job_devices)
-    tables = (("job_devices", new_pairs), ("devices", new_devices), ("jobs", new_jobs))
-    write_all([(df, f"{out}/tables/{name}") for name, df in tables])
+    SnapshotStore(spark, f"{out}/tables").publish({"job_devices": new_pairs, "devices": new_devices, "jobs": new_jobs})
     return decisions.select("seq", "outcome", "matched")
+
+
+STREAM_HANDOVER_CHECK_SQL = """
+SELECT jd.id AS pair_id, jd.job_id, jd.device_id,
+       (SELECT min(s.scan_timestamp) FROM scans s
+        WHERE s.device_id = jd.device_id AND s.scan_timestamp >= jd.assigned_at) AS first_scan
+FROM job_devices jd WHERE jd.status = 'assigned'
+"""
+
+
+def run_stream_handover_check(spark: SparkSession, base: str) -> DataFrame:
+    (job_devices,) = load(spark, base, "job_devices")
+    out = job_dir(spark, "stream_handover_check", base)
+    return SH.run_handover_check(spark, table_stream(spark, base, "scans"), job_devices, out)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from assetflow.operators import assignments as A
 from assetflow.operators import metrics as M
 from assetflow.operators import scans as S
-from assetflow.plans.common import load
+from assetflow.plans import streams
+from assetflow.plans.common import job_dir, load
 from assetflow.schemas import schema_of
 from assetflow.streaming import assignments as SA
 from assetflow.streaming import scan_counts as SC
@@ -109,3 +110,36 @@ def test_scan_ingest_stream_stores_the_batch_rows(spark, data_dir):
     want = S.record_scans(*load(spark, base, "scan_requests"), devices, jobs, scans)
     assert stored.select("id").distinct().count() == stored.count()
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_registered_streams_continue_when_started_again(spark, data_dir):
+    """New files are picked up by the next run of each job; a run without new files returns the same rows."""
+    base = f"{data_dir}/odd"
+    inbox = tempfile.mkdtemp(prefix="stream-restart-")
+    for name in ("jobs", "devices", "job_devices", "scans", "scan_requests", "assign_commands"):
+        table = spark.read.parquet(f"{base}/{name}.parquet")
+        if name in ("scans", "scan_requests", "assign_commands"):
+            key = "id" if name == "scans" else "seq"
+            middle = table.select(F.percentile_approx(key, 0.5)).first()[0]
+            table = table.where(F.col(key) <= middle)
+        table.write.parquet(f"{inbox}/{name}.parquet")
+    jobs = (
+        (streams.run_stream_scans_per_day, "scans", "id"),
+        (streams.run_stream_last_scan, "scans", "id"),
+        (streams.run_stream_handover_check, "scans", "id"),
+        (streams.run_stream_scans, "scan_requests", "seq"),
+        (streams.run_stream_assignments, "assign_commands", "seq"),
+    )
+    halves = [run(spark, inbox).collect() for run, _, _ in jobs]
+    for name, key in {(name, key) for _, name, key in jobs}:
+        table = spark.read.parquet(f"{base}/{name}.parquet")
+        middle = table.select(F.percentile_approx(key, 0.5)).first()[0]
+        table.where(F.col(key) > middle).write.mode("append").parquet(f"{inbox}/{name}.parquet")
+    for (run, _, _), half in zip(jobs, halves):
+        again = sorted(map(str, run(spark, inbox).collect()))
+        assert again != sorted(map(str, half))
+        assert again == sorted(map(str, run(spark, inbox).collect()))
+        # A first run over all files at once gives the same rows.
+        assert again == sorted(map(str, run(spark, base).collect()))
+    batches = spark.read.parquet(job_dir(spark, "stream_last_scan", inbox) + "/updates").select("batch").distinct().count()
+    assert batches == 2
