@@ -37,6 +37,10 @@ from assetflow.schemas import DEVICE_DEFAULTS, JOB_DEFAULTS, JOB_STATUSES, LENGT
 from assetflow.sources.requests import with_body
 
 
+# Above every seq: the row is never deleted.
+NEVER = 2**63 - 1
+
+
 @dataclass
 class Change:
     outcome: DataFrame
@@ -52,8 +56,22 @@ def _text_or_default(v: Column, key: str, default) -> Column:
 # ---------------------------------------------------------------- devices
 
 
-def create_devices(change_requests: DataFrame, devices: DataFrame) -> Change:
-    """Validate, default and append device create requests, rejecting duplicate barcodes."""
+def timely_deletes(deletes: DataFrame, created: DataFrame) -> DataFrame:
+    """Delete requests without those sent before the row they name was created.
+
+    ``created`` has seq and id of the rows created in the same log.
+    """
+    born = created.select(F.col("id").alias("target_id"), F.col("seq").alias("_born"))
+    named = left_join_nullable_key(deletes, sized_broadcast(born), "target_id", ["_born"])
+    return named.where(F.col("_born").isNull() | (F.col("_born") < F.col("seq"))).select(*deletes.columns)
+
+
+def create_devices(change_requests: DataFrame, devices: DataFrame, deletes: DataFrame | None = None) -> Change:
+    """Validate, default and append device create requests, rejecting duplicate barcodes.
+
+    With ``deletes`` (requests of the same log), the barcode of a stored device
+    is free again for requests sent after its delete.
+    """
     reqs = DEVICE_FIELDS.extract(device_create_requests(change_requests))
     v = F.col("_v")
     shaped = reqs.select(
@@ -61,7 +79,17 @@ def create_devices(change_requests: DataFrame, devices: DataFrame) -> Change:
         device_create_reason(F.col("parsed")).alias("_invalid"),
         DEVICE_FIELDS.string("barcode").alias("barcode"),
     ).withColumn("_key", code_key("barcode"))
-    stored = stored_key_flag(shaped, "_key", devices.select(code_key("barcode").alias("_key")))
+    holders = devices.select(F.col("id").alias("target_id"), code_key("barcode").alias("_key"))
+    if deletes is None:
+        stored = stored_key_flag(shaped, "_key", holders.select("_key"))
+    else:
+        freed = deletes.groupBy("target_id").agg(F.min("seq").alias("_freed"))
+        held = holders.join(sized_broadcast(freed), "target_id", "left").groupBy("_key").agg(
+            F.max(F.coalesce("_freed", F.lit(NEVER))).alias("_freed")
+        )
+        stored = left_join_nullable_key(shaped, sized_broadcast(held), "_key", ["_freed"]).withColumn(
+            "stored", F.coalesce(F.col("seq") < F.col("_freed"), F.lit(False))
+        )
     candidates = stored.where(F.col("_invalid").isNull() & ~F.col("stored"))
     firsts = first_per_key(candidates.select("seq", "_key"), "_key").select("seq", "first")
     decided = stored.join(firsts, "seq", "left").withColumn(
@@ -495,8 +523,15 @@ def update_settings(change_requests: DataFrame, settings: DataFrame) -> Change:
     changes = with_body(change_requests.where((F.col("entity") == "setting") & (F.col("op") == "update")))
     v = F.col("_v")
     value_ok = J.field_type(v, "setting_value").isin("STRING", "VOID")
-    usable = changes.where(F.col("parsed") & J.string_value(v, "setting_key").isNotNull() & F.coalesce(value_ok, F.lit(False)))
-    latest = usable.groupBy(code_key(J.string_value(v, "setting_key")).alias("_key")).agg(
+    well_formed = F.col("parsed") & J.string_value(v, "setting_key").isNotNull() & F.coalesce(value_ok, F.lit(False))
+    keyed = changes.withColumn("_key", F.when(well_formed, code_key(J.string_value(v, "setting_key"))))
+    known = settings.select(code_key("setting_key").alias("_key")).distinct().withColumn("_known", F.lit(True))
+    decided = left_join_nullable_key(keyed, sized_broadcast(known), "_key", ["_known"])
+    reason = F.when(F.col("_key").isNull(), "no setting key and text value in a JSON object body").when(
+        F.col("_known").isNull(), "unknown setting key"
+    )
+    rejected = decided.select("seq", "ts", reason.alias("reason")).where(F.col("reason").isNotNull())
+    latest = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(
         F.max_by(F.struct(J.string_value(v, "setting_value").alias("value"), F.col("ts").alias("ts")), F.col("seq")).alias("_c")
     )
     joined = settings.withColumn("_key", code_key("setting_key")).join(sized_broadcast(latest), "_key", "left")
@@ -508,7 +543,7 @@ def update_settings(change_requests: DataFrame, settings: DataFrame) -> Change:
             for c in settings.columns
         ]
     )
-    return Change(new_settings.select("id", "setting_key", "setting_value", "updated_at"), {"settings": new_settings})
+    return Change(new_settings.select("id", "setting_key", "setting_value", "updated_at"), {"settings": new_settings}, rejected)
 
 
 # ---------------------------------------------------------------- audit

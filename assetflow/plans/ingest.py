@@ -64,15 +64,15 @@ def _outcome_log(change: CH.Change, entity: str, op: str, ok_col: str | None = "
     return out.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted")
 
 
-def _delete_log(deletes: DataFrame, removed: DataFrame, entity: str) -> DataFrame:
-    """seq, ts, accepted, reason for delete requests: only the first request for a removed id deletes it."""
-    first = deletes.groupBy("target_id").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
+def _delete_log(deletes: DataFrame, timely: DataFrame, removed: DataFrame, entity: str) -> DataFrame:
+    """seq, ts, accepted, reason for delete requests: only the first timely request for a removed id deletes it."""
+    first = timely.groupBy("target_id").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
     hit = removed.select(F.col("id").alias("target_id"), F.lit(True).alias("_removed"))
     flagged = deletes.join(first, ["target_id", "seq"], "left").join(hit, "target_id", "left")
     accepted = F.col("_first").isNotNull() & F.col("_removed").isNotNull()
     reason = (
         F.when(accepted, F.lit(None).cast("string"))
-        .when(F.col("_removed").isNotNull(), F.lit(f"{entity} already deleted"))
+        .when(F.col("_removed").isNotNull(), F.lit(f"{entity} does not exist at this point"))
         .otherwise(F.lit(f"no stored {entity} with this id"))
     )
     return flagged.select("seq", "ts", accepted.alias("accepted"), reason.alias("reason"))
@@ -81,7 +81,7 @@ def _delete_log(deletes: DataFrame, removed: DataFrame, entity: str) -> DataFram
 def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Apply job creates, updates and deletes in seq order; publish jobs, job_devices and scans.
 
-    Creates are numbered first; an update applies only to a job that exists at
+    Creates are numbered first; an update or delete applies only to a job that exists at
     its seq (stored, or created earlier and not yet deleted); deletes remove
     the job with its assignments and detach its scans.  Returns one row per
     request: seq, entity, op, accepted, reason.
@@ -91,18 +91,20 @@ def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     created = CH.create_jobs(job_changes, jobs)
     all_jobs = materialize(created.tables["jobs"])
     born = created.outcome.where("accepted").select(F.col("id").alias("target_id"), F.col("seq").alias("_born"))
-    deletes = job_changes.where(F.col("op") == "delete").groupBy("target_id").agg(F.min("seq").alias("_died"))
+    deletes = job_changes.where(F.col("op") == "delete")
+    timely = materialize(CH.timely_deletes(deletes, created.outcome.where("accepted")))
+    died = timely.groupBy("target_id").agg(F.min("seq").alias("_died"))
     updates = job_changes.where(F.col("op") == "update")
-    timed = updates.join(born, "target_id", "left").join(deletes, "target_id", "left")
+    timed = updates.join(born, "target_id", "left").join(died, "target_id", "left")
     alive = (F.col("_born").isNull() | (F.col("_born") < F.col("seq"))) & (
         F.col("_died").isNull() | (F.col("seq") < F.col("_died"))
     )
     in_time = timed.where(alive).select(*changes.columns)
     out_of_time = timed.where(~alive).select("seq", "ts", F.lit("job does not exist at this point").alias("reason"))
     updated = CH.update_jobs(in_time, all_jobs)
-    deleted = CH.delete_jobs(job_changes, updated.tables["jobs"], job_devices, scans)
+    deleted = CH.delete_jobs(timely, updated.tables["jobs"], job_devices, scans)
     accepted_updates = in_time.select("seq").join(updated.rejected.select("seq"), "seq", "left_anti")
-    delete_log = _delete_log(job_changes.where(F.col("op") == "delete"), deleted.outcome, "job")
+    delete_log = _delete_log(deletes, timely, deleted.outcome, "job")
     log = (
         created.outcome.select("seq", F.lit("create").alias("op"), "accepted")
         .unionByName(accepted_updates.select("seq", F.lit("update").alias("op"), F.lit(True).alias("accepted")))
@@ -125,27 +127,42 @@ def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_device_change_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Apply device creates and deletes and setting updates; publish devices, settings and cascaded tables."""
+    """Apply device creates and deletes and setting updates; publish devices, settings and cascaded tables.
+
+    A delete removes only a device that exists at its seq, and frees a stored
+    device's barcode for later requests.
+    """
     changes, devices, job_devices, log_table, scans, settings = load(
         spark, base, "change_requests", "devices", "job_devices", "maintenance_log", "scans", "settings"
     )
-    created = CH.create_devices(changes, devices)
+    deletes = changes.where((F.col("entity") == "device") & (F.col("op") == "delete"))
+    created = CH.create_devices(changes, devices, deletes)
     all_devices = materialize(created.tables["devices"])
-    deleted = CH.delete_devices(changes, all_devices, job_devices, log_table, scans)
+    timely = materialize(CH.timely_deletes(deletes, created.outcome.where("accepted")))
+    deleted = CH.delete_devices(timely, all_devices, job_devices, log_table, scans)
     settings_change = CH.update_settings(changes, settings)
-    deletes = changes.where((F.col("entity") == "device") & (F.col("op") == "delete"))
-    delete_log = _delete_log(deletes, deleted.outcome, "device")
-    setting_updates = changes.where((F.col("entity") == "setting") & (F.col("op") == "update")).select("seq")
+    delete_log = _delete_log(deletes, timely, deleted.outcome, "device")
+    refused = settings_change.rejected.select("seq", F.lit(False).alias("accepted"))
+    setting_updates = (
+        changes.where((F.col("entity") == "setting") & (F.col("op") == "update"))
+        .select("seq").distinct().join(refused, "seq", "left")
+    )
     log = (
         created.outcome.select("seq", F.lit("device").alias("entity"), F.lit("create").alias("op"), "accepted")
         .unionByName(delete_log.select("seq", F.lit("device").alias("entity"), F.lit("delete").alias("op"), "accepted"))
         .unionByName(
             setting_updates.select(
-                "seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"), F.lit(True).alias("accepted")
+                "seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"),
+                F.coalesce("accepted", F.lit(True)).alias("accepted"),
             )
         )
     )
-    reasons = created.rejected.select("seq", "reason").unionByName(delete_log.where(~F.col("accepted")).select("seq", "reason"))
+    rejected = (
+        created.rejected.unionByName(settings_change.rejected)
+        .unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason"))
+        .distinct()
+    )
+    reasons = rejected.select("seq", "reason")
     log = log.join(reasons, "seq", "left")
     store = store_for(spark, "device_change_ingest", base)
     version = store.publish(
@@ -153,7 +170,7 @@ def run_device_change_ingest(spark: SparkSession, base: str) -> DataFrame:
             **deleted.tables,
             "settings": settings_change.tables["settings"],
             "outcome": log,
-            "rejected": created.rejected.unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason")),
+            "rejected": rejected,
         }
     )
     return store.read("outcome", version)
