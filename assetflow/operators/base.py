@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetflow.functions.time import ts_lit
@@ -23,6 +23,11 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return scans.distinct()
 
 
+def scan_day() -> Column:
+    """Calendar day of a scan; scans without a time share one day of their own, before all others."""
+    return F.coalesce(F.to_date("scan_timestamp"), F.lit("0001-01-01").cast("date"))
+
+
 def newest_scans(
     scans: DataFrame, need: int, relevant: Callable[[DataFrame], DataFrame] = lambda part: part
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from assetflow.functions.shipping import ship_by_value
 from assetflow.functions.ranking import rank_by
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
-from assetflow.operators.base import left_join_nullable_key
+from assetflow.operators.base import left_join_nullable_key, scan_day
 from assetflow.operators.constraints import (
     DEVICE_FIELDS,
     JOB_FIELDS,
@@ -455,11 +455,6 @@ def delete_jobs(change_requests: DataFrame, jobs: DataFrame, job_devices: DataFr
     return Change(outcome, tables)
 
 
-def _scan_day() -> Column:
-    """Calendar day of a scan; scans without a time share one day of their own."""
-    return F.coalesce(F.to_date("scan_timestamp"), F.lit("0001-01-01").cast("date"))
-
-
 def detached_days(
     scans: DataFrame, detached_jobs: DataFrame | None = None, detached_devices: DataFrame | None = None
 ) -> DataFrame:
@@ -467,16 +462,16 @@ def detached_days(
     days = None
     for ids in (detached_jobs, detached_devices):
         if ids is not None:
-            hit = scans.join(ids, ids.columns[0], "left_semi").select(_scan_day().alias("_day"))
+            hit = scans.join(ids, ids.columns[0], "left_semi").select(scan_day().alias("_day"))
             days = hit if days is None else days.unionByName(hit)
-    affected = scans.withColumn("_day", _scan_day()).join(sized_broadcast(days.distinct()), "_day", "left_semi")
+    affected = scans.withColumn("_day", scan_day()).join(sized_broadcast(days.distinct()), "_day", "left_semi")
     return detach_scans(affected.select(*scans.columns), detached_jobs, detached_devices)
 
 
 def current_scans(scans: DataFrame, rewritten: DataFrame) -> DataFrame:
     """The stored scan log with the days of ``rewritten`` in place of its own."""
-    days = rewritten.select(_scan_day().alias("_day")).distinct()
-    kept = scans.withColumn("_day", _scan_day()).join(sized_broadcast(days), "_day", "left_anti").select(*scans.columns)
+    days = rewritten.select(scan_day().alias("_day")).distinct()
+    kept = scans.withColumn("_day", scan_day()).join(sized_broadcast(days), "_day", "left_anti").select(*scans.columns)
     return kept.unionByName(rewritten)
 
 

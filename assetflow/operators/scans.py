@@ -14,7 +14,7 @@ from assetflow.config import materialize
 from assetflow.functions import json_fields as J
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
-from assetflow.operators.base import distinct_scans, left_join_nullable_key
+from assetflow.operators.base import distinct_scans, left_join_nullable_key, scan_day
 from assetflow.operators.constraints import next_ids
 from assetflow.sources.requests import parsed_scan_requests
 
@@ -131,11 +131,6 @@ def update_last_scan(devices: DataFrame, new_scans: DataFrame) -> DataFrame:
     return moved.select(*devices.columns)
 
 
-def _day_or_first() -> Column:
-    """A scan's calendar day; scans without a time come last in every newest-first order."""
-    return F.coalesce(F.to_date("scan_timestamp"), F.lit("0001-01-01").cast("date"))
-
-
 def retain_scan_history(scans: DataFrame, keep: int = 1000) -> DataFrame:
     """Each device's ``keep`` newest scans (by time, then id); scans without a device are all kept.
 
@@ -145,7 +140,7 @@ def retain_scan_history(scans: DataFrame, keep: int = 1000) -> DataFrame:
     and copies are dropped only from the rows that survive.
     """
     with_device = scans.where(F.col("device_id").isNotNull()).select(
-        "device_id", "scan_timestamp", "id", _day_or_first().alias("_day")
+        "device_id", "scan_timestamp", "id", scan_day().alias("_day")
     )
     per_day = with_device.groupBy("device_id", "_day").agg(F.count_distinct("id").alias("_n"))
     newest_day = Window.partitionBy("device_id").orderBy(F.desc("_day"))

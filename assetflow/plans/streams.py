@@ -7,7 +7,6 @@ started again goes on where it stopped and reads only files it has not seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assetflow.operators.assignments import apply_decisions
 from assetflow.plans import params as P
