@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-#: Wording of common notices by SPDX identifier.
+#: Wording of common notices by SPDX identifier; reserved rights have none and take a name of the form that SPDX leaves to users.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -48,8 +48,14 @@ NOTICES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
         " following conditions are met",
     ),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (
+        "LicenseRef-All-Rights-Reserved",
+        "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, without the prior"
+        " written permission of the publisher",
+    ),
 ]
-HINT = re.compile(r"licen[cs]e|permission is hereby|redistribut", re.IGNORECASE)
+HINT = re.compile(r"licen[cs]e|permission is hereby|redistribut|reserved|reproduced", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+")
 FOUND = ArrayType(
     StructType().add("license", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("changes", ArrayType(StringType()))
@@ -100,15 +106,19 @@ class NoticeFinder:
             if spot < taken:
                 continue
             low, high = max(taken, spot - self.reach), min(len(words), spot + self.reach)
-            near = " ".join(words[max(low, spot - 12) : min(high, spot + 40)]).encode()
-            alone = len(self.plain.compress(near))
-            saved = sorted(((len(c.compress(near)) - alone, k) for k, (_, _, c) in enumerate(self.notices)))[: self.candidates]
+            fitting: set[int] = set()
+            # Short notices stand out in a narrow window, and notices that share their middle in a wide one.
+            for before, after in ((6, 6), (12, 40)):
+                near = " ".join(words[max(low, spot - before) : min(high, spot + after)]).encode()
+                alone = len(self.plain.compress(near))
+                saved = sorted((len(c.compress(near)) - alone, k) for k, (_, _, c) in enumerate(self.notices))
+                fitting |= {k for gain, k in saved[: self.candidates] if gain < 0}
             fits = []
-            for gain, k in saved:
+            for k in sorted(fitting):
                 name, notice, _ = self.notices[k]
                 a, b, changes = wording(words[low:high], notice, spot - low)
                 numbers = any(c[0] == "-" and c[1:].isdigit() for c in changes)  # another version is another license
-                if gain < 0 and not numbers and len(changes) <= self.tolerance * len(notice):
+                if not numbers and len(changes) <= self.tolerance * len(notice):
                     fits.append((-len(notice), len(changes), name, low + a, low + b, changes))
             if fits:
                 _, _, name, a, b, changes = min(fits)

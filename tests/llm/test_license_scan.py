@@ -30,3 +30,27 @@ def test_notices(spark):
     assert TEXTS[1][0][first.start : first.end] == "Released under the MIT License" and first.changes == []
     assert got[9].notices[0].changes == ["-obtaining", "+getting"]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+LINES = {
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "Released under the MIT License.": "MIT",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+}
+
+
+def test_every_kind_of_line_in_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    expected = {d: {name for line, name in LINES.items() if line in text} for d, text in texts.items()}
+    assert set().union(*expected.values()) == set(LINES.values())
+    assert {d: names - set(got[d]) for d, names in expected.items() if names - set(got[d])} == {}
+
+
+def test_reserved_rights(spark):
+    texts = ["Copyright (c) 2024 Example Ltd. All rights reserved.", "The table is reserved for all.", "Some rights reserved."]
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [["LicenseRef-All-Rights-Reserved"], [], []]
