@@ -22,8 +22,14 @@ from assetflow.llm.token_store import new_store_path, read_token_store, write_to
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, for which no language can be told."""
-    predict = language_of(spark, fit_language_model(docs))
+    """Drop documents without text or letters, for which no language can be told.
+
+    Where no document names its language, nothing can be learned, and all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predict = language_of(spark, model)
     return docs.withColumn("_found", predict("text")).where(F.col("_found.lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
