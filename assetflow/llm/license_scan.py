@@ -16,38 +16,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-#: Wording of common notices by SPDX identifier; reserved rights have none and take a name of the form that SPDX leaves to users.
+#: Licenses that notices call by name, by SPDX identifier.
+NAMES = [
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+]
+GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met"
+)
+BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution."
+)
+#: Wording of common notices by SPDX identifier; what has none takes a name of the form that SPDX leaves to users.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    *(
+        (spdx, f"{opening} the {name}.")
+        for spdx, name in [*NAMES, *((spdx, f"{name}, version {version}") for spdx, name, version in GNU)]
+        for opening in ("Released under", "Licensed under", "This work is licensed under", "Licensed under the terms of")
+    ),
+    *(
+        (
+            spdx,
+            f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation,"
+            f" either version {version} of the License, or (at your option) any later version.",
+        )
+        for spdx, name, version in GNU
+    ),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
         " files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy,"
         " modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
-        " Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "BSD-2-Clause",
+        f"{BSD}: {BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED"
+        " WARRANTIES",
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met",
+        f"{BSD}: {BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+        " promote products derived from this software without specific prior written permission.",
     ),
+    ("LicenseRef-BSD", BSD),  # the sentence alone does not tell which of the BSD licenses follows
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     (
         "LicenseRef-All-Rights-Reserved",
@@ -55,8 +89,15 @@ NOTICES = [
         " written permission of the publisher",
     ),
 ]
-HINT = re.compile(r"licen[cs]e|permission is hereby|redistribut|reserved|reproduced", re.IGNORECASE)
-WORD = re.compile(r"[^\W_]+")
+#: Words that tell one license from another, besides numbers.
+TELLING = frozenset(
+    "mit apache bsd clause gnu general lesser library affero mozilla eclipse cc creative commons attribution noncommercial"
+    " sharealike noderivatives nc sa nd no".split()
+)
+#: Words that come and go in short notices without changing what they say.
+SMALL = frozenset("a an the this these is are work licensed released distributed terms of version v".split())
+HINT = re.compile(r"licen[cs]e|permission is hereby|redistribut|reserved|reproduced|\bcc\b|\bgnu\b", re.IGNORECASE)
+WORD = re.compile(r"[^\W\d_]+|\d+")
 FOUND = ArrayType(
     StructType().add("license", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("changes", ArrayType(StringType()))
 )
@@ -117,8 +158,7 @@ class NoticeFinder:
             for k in sorted(fitting):
                 name, notice, _ = self.notices[k]
                 a, b, changes = wording(words[low:high], notice, spot - low)
-                numbers = any(c[0] == "-" and c[1:].isdigit() for c in changes)  # another version is another license
-                if not numbers and len(changes) <= self.tolerance * len(notice):
+                if a <= spot - low < b and same_license(notice, changes, self.tolerance):
                     fits.append((-len(notice), len(changes), name, low + a, low + b, changes))
             if fits:
                 _, _, name, a, b, changes = min(fits)
@@ -127,6 +167,20 @@ class NoticeFinder:
         return out
 
 
+def same_license(notice: list[str], changes: list[str], tolerance: float) -> bool:
+    """Whether a notice with these changed words still names the same license.
+
+    Up to ``tolerance`` of its words may differ, and in notices that call a license by
+    name or are short also a third (at least two) that are small.  Its numbers stay, and no word of
+    a license's name comes or goes where the notice gives a name.
+    """
+    named = not TELLING.isdisjoint(notice)
+    if any(c[1:].isdigit() and (named or c[0] == "-") or named and c[1:] in TELLING for c in changes):
+        return False
+    small = sum(c[1:] in SMALL for c in changes) if named or tolerance * len(notice) < 1 else 0
+    return small <= max(2, len(notice) // 3) and len(changes) - small <= tolerance * len(notice)
+
+
 def wording(words: list[str], notice: list[str], spot: int) -> tuple[int, int, list[str]]:
     """Where the notice stands around word ``spot``, and each word that differs: "-" left out, "+" put in."""
     # The notice may begin at any place that lets one of its words fall on the spot.
@@ -151,8 +205,8 @@ def wording(words: list[str], notice: list[str], spot: int) -> tuple[int, int, l
 def license_notices(notices: list[tuple[str, str]] | None = None, candidates: int = 4, tolerance: float = 0.1):
     """A function of a text column that gives the notices found: license, start, end (characters) and changed words.
 
-    A notice is confirmed if at most ``tolerance`` of its words differ, and none of its
-    version numbers.  Null and empty texts have none.
+    A notice is confirmed if at most ``tolerance`` of its words differ, and none that tells
+    its license from another; see ``same_license``.  Null and empty texts have none.
     """
     finders: list[NoticeFinder] = []
 

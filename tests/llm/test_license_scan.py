@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from assetflow.llm.license_scan import scan_licenses
+from assetflow.llm.license_scan import BSD, BSD_CONDITIONS, scan_licenses
 
 TEXTS = {
     1: ("Words first.\nReleased under the MIT License.\nMore words.", ["MIT"]),
@@ -54,3 +54,40 @@ def test_reserved_rights(spark):
     texts = ["Copyright (c) 2024 Example Ltd. All rights reserved.", "The table is reserved for all.", "Some rights reserved."]
     got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [["LicenseRef-All-Rights-Reserved"], [], []]
+
+
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {}"
+GNU += " of the License, or (at your option) any later version."
+DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from"
+    " this software without specific prior written permission."
+)
+WORDINGS = [
+    ("Released under MIT License", ["MIT"]),
+    ("Distributed under the terms of the MIT License.", ["MIT"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("Licensed under the Apache License, v2.0", ["Apache-2.0"]),
+    ("Released under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under a CC BY-NC-SA 4.0 license", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY 3.0", []),
+    ("Licensed under the MIT-0 License.", []),
+    ("An article on the MIT License and the Apache License.", []),
+    ("Licensed under the Mozilla Public License, Version 2.0.", []),
+    ("This work is licensed under the GNU Free Documentation License, version 3.", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+    (GNU.format("General Public License", "2"), ["GPL-2.0"]),
+    (GNU.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+    (GNU.format("Affero General Public License", "3"), ["AGPL-3.0"]),
+    (f"{BSD}: {BSD_CONDITIONS} {DISCLAIMER}", ["BSD-2-Clause"]),
+    (f"{BSD}: {BSD_CONDITIONS} {ENDORSEMENT} {DISCLAIMER}", ["BSD-3-Clause"]),
+    (f"All rights reserved. {BSD}: {BSD_CONDITIONS} {DISCLAIMER}", ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"]),
+    (f"{BSD}.", ["LicenseRef-BSD"]),
+]
+
+
+def test_small_words_differ_but_names_do_not(spark):
+    docs = spark.createDataFrame([(i, f"{t} More words follow.") for i, (t, _) in enumerate(WORDINGS)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(WORDINGS)] == WORDINGS
