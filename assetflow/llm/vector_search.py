@@ -10,6 +10,7 @@ their original values.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,10 @@ from assetflow.config import materialize
 COLUMNS = 16
 #: Vectors, and queries, that one task group holds.
 BLOCK = 4096
+#: Sampled vectors that a list needs at least, so that its centroid fits other vectors as well.
+PER_LIST = 40
+#: Vectors kept from the sample, to measure on them how many lists a query has to visit.
+HELD_OUT = 256
 SEED = 5
 
 
@@ -57,17 +62,34 @@ def fit_lists(sample: np.ndarray, n_lists: int, rounds: int = 8) -> Lists:
     return Lists(centroids, np.linalg.qr(rng.normal(size=(sample.shape[1],) * 2))[0])
 
 
-def probes_for(sample: np.ndarray, lists: Lists, k: int, recall: float, queries: int = 256) -> int:
-    """How many lists a query has to visit to meet ``recall`` of its neighbours, measured within the sample."""
-    asked = sample[:queries]
-    cosine = asked @ sample.T
-    cosine[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
-    best = np.argsort(-cosine, axis=1)[:, : min(k, len(sample) - 1)]
-    order = lists.nearest(asked, len(lists.centroids))
-    place = np.argsort(order, axis=1)  # of each list in the order of visits
-    own = lists.nearest(sample, 1)[:, 0]
-    visits = np.sort(np.take_along_axis(place, own[best], axis=1), axis=None) + 1
-    return int(visits[min(len(visits) - 1, int(recall * len(visits)))]) if len(visits) else len(lists.centroids)
+def true_neighbours(filed: DataFrame, ids: np.ndarray, asked: np.ndarray, k: int) -> pd.DataFrame:
+    """The lists (query, list) that hold the ``k`` nearest filed vectors of each unit vector in ``asked``, itself left out."""
+    shared = filed.sparkSession.sparkContext.broadcast((ids, asked))
+
+    def nearest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, asked = shared.value
+        best = pd.DataFrame({"query": [], "list": [], "score": []})
+        for frame in frames:
+            cosine = asked @ unit_rows(frame["embedding"]).T
+            cosine[ids[:, None] == frame["vec_id"].to_numpy()] = -np.inf
+            top = np.argpartition(-cosine, min(k, cosine.shape[1]) - 1, axis=1)[:, :k]
+            found = {"query": np.repeat(np.arange(len(ids)), top.shape[1]), "list": frame["list"].to_numpy()[top].ravel()}
+            best = pd.concat([best, pd.DataFrame(found | {"score": np.take_along_axis(cosine, top, axis=1).ravel()})])
+            best = best[np.isfinite(best["score"])].sort_values("score", ascending=False).groupby("query").head(k)
+        yield best
+
+    found = filed.select("vec_id", "embedding", "list").mapInPandas(nearest, "query int, list int, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "list"))
+    return found.withColumn("n", place).where(F.col("n") <= k).select("query", "list").toPandas()
+
+
+def probes_for(asked: np.ndarray, neighbours: pd.DataFrame, lists: Lists, recall: float) -> int:
+    """How many lists a query has to visit to meet ``recall`` of the neighbours of the vectors ``asked``."""
+    if not len(neighbours):
+        return len(lists.centroids)
+    place = np.argsort(lists.nearest(asked, len(lists.centroids)), axis=1)  # of each list in the order of visits
+    visits = np.sort(place[neighbours["query"], neighbours["list"]]) + 1
+    return int(visits[min(len(visits) - 1, int(recall * len(visits)))])
 
 
 def adaptive_scan(columns: np.ndarray, query: np.ndarray, limit: float, slack: float) -> np.ndarray:
@@ -136,8 +158,8 @@ def nearest_neighbours(
     vec_id and vector count once.
 
     Lists are fitted to about ``max_sample`` vectors at most; all are filed.  A query
-    visits as many lists as ``recall`` takes within that sample, and more until they hold
-    enough vectors.
+    visits as many lists as ``recall`` takes for vectors that the lists were not fitted
+    to, with their neighbours among all vectors, and more until they hold enough vectors.
     """
     spark = vectors.sparkSession
     good = materialize(usable_vectors(vectors).distinct())
@@ -153,8 +175,13 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     share = min(1.0, max_sample / n)
     sample = some.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).orderBy("vec_id").toPandas()
-    known = unit_rows(sample["embedding"] if len(sample) else some.orderBy("vec_id").limit(1).toPandas()["embedding"])
-    lists = fit_lists(known, min(max_lists, max(1, int(np.sqrt(n)))))
+    if not len(sample):
+        sample = some.orderBy("vec_id").limit(1).toPandas()
+    known = unit_rows(sample["embedding"])
+    held = np.zeros(len(known), dtype=bool)
+    held[np.random.default_rng(SEED).permutation(len(known))[: min(HELD_OUT, len(known) // 5)]] = True
+    fitted = known[~held]
+    lists = fit_lists(fitted, min(max_lists, max(1, int(np.sqrt(n))), max(1, len(fitted) // PER_LIST)))
     shared = spark.sparkContext.broadcast(lists)
 
     @F.pandas_udf(IntegerType())
@@ -165,7 +192,8 @@ def nearest_neighbours(
     sizes = np.zeros(len(lists.centroids), dtype=np.int64)
     for number, count in filed.groupBy("list").count().collect():  # one row per list
         sizes[number] = count
-    n_probes = probes_for(known, lists, k, recall)
+    neighbours = true_neighbours(filed, sample["vec_id"].to_numpy()[held], known[held], k)
+    n_probes = probes_for(known[held], neighbours, lists, recall)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def probed_lists(embedding: pd.Series) -> pd.Series:

@@ -36,3 +36,15 @@ def test_few_vectors(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert [r.vec_id for r in nearest_neighbours(docs).orderBy("rank").collect()] == [1, 2]
     assert nearest_neighbours(docs.limit(0)).count() == 0
+
+
+def test_recall_with_a_small_sample(spark):
+    vectors = np.random.default_rng(3).normal(size=(8000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    # A wide slack leaves the visited lists as the only cause of a miss.
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, every=20, max_sample=500, slack=50.0).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit[::20] @ unit.T
+    cosine[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-cosine, axis=1)[:, :5]) for v in row}
+    assert len(got) == len(true) and len(got & true) / len(true) >= 0.95
