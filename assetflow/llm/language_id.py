@@ -15,6 +15,8 @@ BUCKETS = 1 << 15
 LENGTHS = (1, 2, 3)
 #: Characters scored at once; a single longer text is scored in one piece.
 BATCH_CHARS = 500_000
+#: Documents of a language to learn from, if it has so many, however many languages there are.
+LEAST_DOCS = 100
 _FACTORS = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 
 
@@ -66,15 +68,19 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_language_model(labelled: DataFrame, max_docs: int = 20_000) -> LanguageModel:
     """Learn from rows (doc_id, text, lang); rows without text or lang teach nothing.
 
-    Learning takes about ``max_docs`` rows at most, chosen by a hash of doc_id and
-    used whole.  Counting runs in tasks, and the driver receives one number per
-    language and bucket.
+    Learning takes about ``max_docs`` rows, chosen by a hash of doc_id and used whole, and
+    more of the languages that have less than an equal part of them, so that rare
+    languages are learned in tables of any size.  Counting runs in tasks, and the
+    driver receives one number per language and bucket.
     """
+    known = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n"), F.count("text").alias("texts")).collect()
+    priors = {r.lang: r.n for r in known}
+    part = max(LEAST_DOCS, max_docs / max(len(known), 1))
+    share = max_docs / max(sum(priors.values()), 1)
+    limits = [(r.lang, int(1_000_000 * min(1.0, max(share, part / max(r.texts, 1)))) + 1) for r in known]
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    n = labelled.where("lang IS NOT NULL").count()
-    share = min(1.0, max_docs / max(n, 1))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    priors = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
+    limited = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, most int")), "lang")
+    chosen = limited.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("most"))
     counted = chosen.select("lang", "text").mapInPandas(_count, "lang string, bucket int, n long")
     cells = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(cells["lang"].unique())

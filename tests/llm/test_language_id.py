@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 
-from assetflow.llm.language_id import predict_languages
+from assetflow.llm.language_id import fit_language_model, predict_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "ti", "mu"], "bb": ["sch", "ung", "eit", "ver"], "cc": ["ção", "não", "lh", "ê"]}
 
@@ -32,3 +32,9 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.score) for r in predict_languages(docs).collect()] == [("und", 0.0)]
     assert predict_languages(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "common words", "aa") for i in range(20_000)] + [(100_000 + i, "rare", f"r{i % 5}") for i in range(15)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_docs=500)
+    assert model.languages == ["aa", "r0", "r1", "r2", "r3", "r4"]
