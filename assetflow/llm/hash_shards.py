@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assetflow.config import materialize
 
@@ -74,3 +75,16 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = 16 << 20) -> None:
     shards = hash_shards(docs, max_bytes).select("spot", F.concat(F.lit("b"), "shard").alias("shard")).distinct()
     named = docs.drop("shard").withColumn("spot", F.xxhash64("doc_id", "text")).join(shards, "spot").drop("spot")
     named.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What the files of ``write_shards`` hold: one row per document with the columns of ``hash_shards``.
+
+    ``schema`` is that of the documents written.
+    """
+    columns = StructType([schema["doc_id"], schema["text"]]).add("shard", "string")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    stored = spark.read.schema(columns).parquet(path).withColumn("shard", F.expr("substring(shard, 2)"))
+    stored = stored.select("doc_id", size.alias("bytes"), F.xxhash64("doc_id", "text").alias("spot"), "shard", F.length("shard").alias("depth"))
+    sizes = stored.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_docs"))
+    return stored.join(F.broadcast(sizes), "shard").select("doc_id", "bytes", "spot", "shard", "depth", "shard_bytes", "shard_docs")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assetflow.functions.shipping import ship_package
 from assetflow.llm.benchmark_overlap import overlap_report
-from assetflow.llm.hash_shards import hash_shards
+from assetflow.llm.hash_shards import read_shards, write_shards
 from assetflow.llm.language_id import predict_languages
 from assetflow.llm.license_scan import scan_licenses
 from assetflow.llm.near_duplicates import near_duplicates
 from assetflow.llm.personal_data import personal_data_report
 from assetflow.llm.source_mixing import mix_sources
-from assetflow.llm.token_store import token_digests
+from assetflow.llm.token_store import new_store_path, token_digests
 from assetflow.llm.toxicity import score_toxicity
 from assetflow.llm.vector_search import nearest_neighbours
 
@@ -36,8 +36,10 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hash_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A shard of at most 16 MiB of text for every document."""
-    return hash_shards(table(spark, folder, "documents"))
+    """Write all documents into shards of at most 16 MiB of text and tell where each one lies."""
+    docs, path = table(spark, folder, "documents"), new_store_path(spark)
+    write_shards(docs, path)
+    return read_shards(spark, path, docs.schema)
 
 
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from assetflow.llm.hash_shards import hash_shards, write_shards
+from assetflow.llm.hash_shards import hash_shards, read_shards, write_shards
+from assetflow.llm.jobs import run_hash_shards
 from assetflow.llm.token_store import new_store_path
 
 SCHEMA = "doc_id long, text string, shard string"
@@ -46,3 +47,21 @@ def test_files_hold_all_rows(spark):
     assert sorted(map(str, back.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
     files = [f.rsplit("/", 2)[1] for f in back.inputFiles()]
     assert len(files) == len(set(files)) > 10
+
+
+def test_rows_come_from_the_files(spark):
+    docs = spark.createDataFrame(sample_rows(), SCHEMA)
+    path = new_store_path(spark)
+    write_shards(docs, path, 4000)
+    stored, planned = read_shards(spark, path, docs.schema), hash_shards(docs, 4000)
+    assert stored.columns == planned.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, planned.collect()))
+
+
+def test_job_writes_shards(spark):
+    for n in (2000, 0):
+        folder = new_store_path(spark)
+        spark.createDataFrame(sample_rows()[:n], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+        got = run_hash_shards(spark, folder)
+        assert got.count() == len(sample_rows()[:n])
+        assert all("/shard=b" in f for f in got.inputFiles()) and bool(got.inputFiles()) == bool(n)
