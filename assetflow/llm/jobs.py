@@ -13,10 +13,13 @@ from assetflow.llm.language_id import predict_languages
 from assetflow.llm.license_scan import scan_licenses
 from assetflow.llm.near_duplicates import near_duplicates
 from assetflow.llm.personal_data import personal_data_report
+from assetflow.llm.sequence_packing import packed_pieces
 from assetflow.llm.source_mixing import mix_sources
 from assetflow.llm.token_store import new_store_path, token_digests
 from assetflow.llm.toxicity import score_toxicity
+from assetflow.llm.vector_codes import codes_by_label
 from assetflow.llm.vector_search import nearest_neighbours
+from assetflow.llm.whitening import whitened_components
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +83,18 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into a token store and digest what it holds."""
     return token_digests(table(spark, folder, "documents"), tokenizer_file())
+
+
+def run_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whitened_components(table(spark, folder, "embeddings"))
+
+
+def run_sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, similar ones together."""
+    return packed_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every vector to a code of 16 bytes, with the error made."""
+    return codes_by_label(table(spark, folder, "embeddings"))
