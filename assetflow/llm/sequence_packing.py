@@ -29,6 +29,8 @@ WINDOW = 4096
 ROW_TOKENS = 16 * WINDOW
 #: Tokens that a shard holds on average.
 SHARD_TOKENS = 1 << 20
+#: Tokens whose terms are counted at once.
+SORTED_TOKENS = 1 << 19
 #: The usual BM25 settings: how soon repeats of a term stop to count, and how much length matters.
 K1, B = 1.2, 0.75
 
@@ -77,12 +79,17 @@ def document_frequencies(encoded: DataFrame) -> tuple[int, float, np.ndarray]:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in released(batches):
-            tokens = batch.column("tokens")
-            document = np.repeat(np.arange(len(tokens)), np.diff(tokens.offsets.to_numpy()))
-            found = np.bincount(term_counts(document, tokens.flatten().to_numpy())[1])
-            if len(found) > len(total):
-                found, total = total, found
-            total[: len(found)] += found
+            tokens, at = batch.column("tokens"), 0
+            offsets = tokens.offsets.to_numpy()
+            while at < len(tokens):  # some rows at a time, for sorting takes many times their memory
+                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SORTED_TOKENS)) - 1)
+                some = tokens.slice(at, to - at)
+                document = np.repeat(np.arange(to - at), np.diff(offsets[at : to + 1]))
+                found = np.bincount(term_counts(document, some.flatten().to_numpy())[1])
+                if len(found) > len(total):
+                    found, total = total, found
+                total[: len(found)] += found
+                at = to
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["term", "n"])
 

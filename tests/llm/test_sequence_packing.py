@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from assetflow.llm.sequence_packing import Index, fill_windows, pack_documents, packed_pieces
+from assetflow.llm.sequence_packing import Index, document_frequencies, fill_windows, pack_documents, packed_pieces
 from assetflow.llm.word_tokens import WordEncoder
 
 
@@ -98,6 +98,15 @@ def test_table(spark, path):
     assert small.where("n > 64").count() == 0 and small.select("shard").distinct().count() > 5
 
 
+def test_document_frequencies(spark, monkeypatch):
+    from assetflow.llm import sequence_packing
+
+    monkeypatch.setattr(sequence_packing, "SORTED_TOKENS", 7)
+    rows = [([1, 2, 2, 3],), ([2] * 20,), ([5],), ([3, 1],), ([1] * 7,)]
+    n, mean, frequency = document_frequencies(spark.createDataFrame(rows, "tokens array<int>").repartition(2))
+    assert (n, mean, frequency.tolist()) == (5, 34 / 5, [0, 3, 2, 2, 0, 1])
+
+
 def test_odd_tables(spark, path):
     schema = "doc_id long, text string"
     assert packed_pieces(spark.createDataFrame([], schema), path).collect() == []
