@@ -11,6 +11,7 @@ seed.  So windows are full, and a document and its neighbours stand in one conte
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from assetflow.config import materialize
 from assetflow.llm.shingles import released
-from assetflow.llm.token_store import CALL_TEXTS, END_ID, ids_crc32
+from assetflow.llm.token_store import CALL_TEXTS, END_ID
 from assetflow.llm.word_tokens import WordEncoder
 
 WINDOW = 4096
@@ -200,7 +201,8 @@ def pack_documents(
 
     ``tokenizer`` is a file of the tokenizers library with a BPE model that marks the ends of words, readable on
     every executor; ``end_id`` follows each document.  Returns one row per piece of a document: doc_id, start (its place
-    in the document), doc_tokens (the document's length), sequence_id, offset (its place in the sequence) and tokens.
+    in the document), doc_tokens (the document's length), sequence_id, offset (its place in the sequence), tokens and
+    ids_crc32 (the unsigned CRC-32 of the tokens as little-endian 32-bit integers, to check written sequences by).
     Every token lies in one piece.  Sequences need no padding: the last ones of each shard are shorter, with lengths that
     are powers of two.  A null text is an empty document, of which only the end is packed; each repeated row is packed.
     """
@@ -236,17 +238,16 @@ def pack_documents(
                 "sequence_id": pa.array(first + np.array(sequence, dtype=np.int64)),
                 "offset": pa.array(offset, pa.int64()),
                 "tokens": _lists(np.concatenate(ids), np.array([len(i) for i in ids])),
+                "ids_crc32": pa.array([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], pa.int64()),
             }
         )
 
     dealt = encoded.withColumn("shard", F.pmod(F.xxhash64("spot"), F.lit(shards)))
-    result = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, tokens array<int>"
+    result = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, tokens array<int>, ids_crc32 long"
     return dealt.groupBy("shard").applyInArrow(pack, result)
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``pack_documents`` with the length and the CRC-32 of each piece's ids in place of the ids."""
-    pieces = pack_documents(docs, tokenizer)
-    return pieces.select(
-        "doc_id", "start", F.size("tokens").cast("long").alias("length"), ids_crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    """The plan of ``pack_documents``: its rows with the length of each piece in place of the tokens."""
+    length = F.size("tokens").cast("long").alias("length")
+    return pack_documents(docs, tokenizer).select("doc_id", "start", length, "ids_crc32", "doc_tokens", "sequence_id", "offset")
