@@ -10,42 +10,34 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.config import materialize
 from assetflow.functions import json_fields as J
-from assetflow.functions.shipping import ship_by_value
-from assetflow.functions.ranking import rank_by
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
 from assetflow.operators.base import left_join_nullable_key, scan_day
 from assetflow.operators.constraints import (
     DEVICE_FIELDS,
     JOB_FIELDS,
-    booking_number,
     device_create_reason,
     device_create_requests,
-    first_per_key,
+    highest_id,
     job_create_reason,
     next_ids,
-    stored_jobs_per_day,
-    stored_key_flag,
 )
+from assetflow.operators.lifetimes import NEVER, free_keys, number_jobs, settle, stored_rows
 from assetflow.schemas import DEVICE_DEFAULTS, JOB_DEFAULTS, JOB_STATUSES, LENGTH_LIMITS, columns_of
 from assetflow.sources.requests import with_body
 
 
-# Above every seq: the row is never deleted.
-NEVER = 2**63 - 1
-
-
 @dataclass
 class Change:
     outcome: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
+    lifetimes: DataFrame | None = None
 
 
 def _text_or_default(v: Column, key: str, default) -> Column:
@@ -56,53 +48,35 @@ def _text_or_default(v: Column, key: str, default) -> Column:
 # ---------------------------------------------------------------- devices
 
 
-def timely_deletes(deletes: DataFrame, created: DataFrame) -> DataFrame:
-    """Delete requests without those sent before the row they name was created.
-
-    ``created`` has seq and id of the rows created in the same log.
-    """
-    born = created.select(F.col("id").alias("target_id"), F.col("seq").alias("_born"))
-    named = left_join_nullable_key(deletes, sized_broadcast(born), "target_id", ["_born"])
-    return named.where(F.col("_born").isNull() | (F.col("_born") < F.col("seq"))).select(*deletes.columns)
+def no_deletes(change_requests: DataFrame) -> DataFrame:
+    return change_requests.select("seq", "target_id").limit(0)
 
 
 def create_devices(change_requests: DataFrame, devices: DataFrame, deletes: DataFrame | None = None) -> Change:
-    """Validate, default and append device create requests, rejecting duplicate barcodes.
+    """Validate, default and append device create requests, rejecting barcodes that a present device has.
 
-    With ``deletes`` (requests of the same log), the barcode of a stored device
-    is free again for requests sent after its delete.
+    With ``deletes`` (requests of the same log), a deleted device's barcode is free again for requests sent after
+    its delete.  ``lifetimes`` of the change then tells when each new device was created and deleted.
     """
-    reqs = DEVICE_FIELDS.extract(device_create_requests(change_requests))
     v = F.col("_v")
-    shaped = reqs.select(
-        "seq", "ts", "_v",
-        device_create_reason(F.col("parsed")).alias("_invalid"),
-        DEVICE_FIELDS.string("barcode").alias("barcode"),
-    ).withColumn("_key", code_key("barcode"))
-    holders = devices.select(F.col("id").alias("target_id"), code_key("barcode").alias("_key"))
-    if deletes is None:
-        stored = stored_key_flag(shaped, "_key", holders.select("_key"))
-    else:
-        freed = deletes.groupBy("target_id").agg(F.min("seq").alias("_freed"))
-        held = holders.join(sized_broadcast(freed), "target_id", "left").groupBy("_key").agg(
-            F.max(F.coalesce("_freed", F.lit(NEVER))).alias("_freed")
+    reqs = DEVICE_FIELDS.extract(device_create_requests(change_requests))
+    shaped = materialize(
+        reqs.select(
+            "seq", "ts", "_v",
+            device_create_reason(F.col("parsed")).alias("_invalid"),
+            DEVICE_FIELDS.string("barcode").alias("barcode"),
         )
-        stored = left_join_nullable_key(shaped, sized_broadcast(held), "_key", ["_freed"]).withColumn(
-            "stored", F.coalesce(F.col("seq") < F.col("_freed"), F.lit(False))
+    )
+    deletes = no_deletes(change_requests) if deletes is None else deletes
+    holders = stored_rows(devices.select("id", code_key("barcode").alias("key")), deletes)
+    valid = shaped.where(F.col("_invalid").isNull()).select("seq", code_key("barcode").alias("key"))
+    accepted = settle(valid, lambda creates: free_keys(creates, holders), deletes, highest_id(devices))
+    decided = materialize(
+        shaped.join(sized_broadcast(accepted), "seq", "left").withColumn(
+            "reason", F.coalesce("_invalid", F.when(F.col("id").isNull(), F.lit("a present device has this barcode")))
         )
-    candidates = stored.where(F.col("_invalid").isNull() & ~F.col("stored"))
-    firsts = first_per_key(candidates.select("seq", "_key"), "_key").select("seq", "first")
-    decided = stored.join(firsts, "seq", "left").withColumn(
-        "reason",
-        F.coalesce(
-            F.col("_invalid"),
-            F.when(F.col("stored"), F.lit("barcode already stored")),
-            F.when(~F.coalesce(F.col("first"), F.lit(False)), F.lit("barcode repeated earlier in the batch")),
-        ),
     )
-    decided = materialize(decided)
-    accepted = materialize(next_ids(decided.where(F.col("reason").isNull()), devices))
-    new_rows = accepted.select(
+    new_rows = decided.where(F.col("id").isNotNull()).select(
         "id",
         J.string_value(v, "name").alias("name"),
         _text_or_default(v, "type", DEVICE_DEFAULTS["type"]).alias("type"),
@@ -113,15 +87,12 @@ def create_devices(change_requests: DataFrame, devices: DataFrame, deletes: Data
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    ids = accepted.select("seq", "id")
-    outcome = decided.join(ids, "seq", "left").select(
-        "seq",
-        F.col("reason").isNull().alias("accepted"),
-        "id",
-        F.when(F.col("reason").isNull(), F.col("barcode")).alias("barcode"),
+    outcome = decided.select(
+        "seq", F.col("id").isNotNull().alias("accepted"), "id", F.when(F.col("id").isNotNull(), F.col("barcode")).alias("barcode")
     )
-    rejected = decided.where(F.col("reason").isNotNull()).select("seq", "ts", "reason")
-    return Change(outcome, {"devices": devices.unionByName(new_rows)}, rejected)
+    rejected = decided.where(F.col("id").isNull()).select("seq", "ts", "reason")
+    lifetimes = decided.where(F.col("id").isNotNull()).select("id", "barcode", "seq", "until")
+    return Change(outcome, {"devices": devices.unionByName(new_rows)}, rejected, lifetimes)
 
 
 def delete_devices(
@@ -166,178 +137,38 @@ def delete_devices(
 # ---------------------------------------------------------------- jobs
 
 
-FOLD_SCHEMA = "seq long, accepted boolean, jobID string"
-
-
-def _number_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply the job creates of a group of linked days in seq order.
-
-    Rows: kind 'S' (a stored booking number), 'N' (a request with its own
-    number, already checked against stored numbers and earlier requests) and
-    'G' (a request needing a number of its own day).  Each day keeps its own
-    count, starting from ``base``; taken numbers are shared across the group,
-    because a request may name a number of another day in the group.
-    """
-    pdf = pdf.sort_values(["seq"], kind="stable")
-    counts = {}
-    for day, base in zip(pdf["day"], pdf["base"]):
-        counts.setdefault(day, int(base))
-    taken = set(pdf.loc[pdf["kind"] == "S", "key"])
-    seqs, accepted, numbers = [], [], []
-    for kind, seq, day, key, given in zip(pdf["kind"], pdf["seq"], pdf["day"], pdf["key"], pdf["given"]):
-        if kind == "S":
-            continue
-        if kind == "N":
-            number, lowered = given, key
-        else:
-            number = f"JOB{pd.Timestamp(day).strftime('%Y%m%d')}{counts[day] + 1:03d}"
-            lowered = number.lower()
-        ok = lowered not in taken
-        if ok:
-            taken.add(lowered)
-            counts[day] += 1
-        seqs.append(seq)
-        accepted.append(ok)
-        numbers.append(number)
-    return pd.DataFrame({"seq": seqs, "accepted": accepted, "jobID": numbers})
-
-
-def _day_groups(spark, links: list[tuple], days: list) -> DataFrame:
-    """day, group: connected components of days linked by requests that name another day's number.
-
-    The input is day-level metadata (at most one row per pair of calendar
-    days), so it is resolved on the driver with a union-find.
-    """
-    parent = {d: d for d in days}
-
-    def find(d):
-        while parent[d] != d:
-            parent[d] = parent[parent[d]]
-            d = parent[d]
-        return d
-
-    for a, b in links:
-        parent.setdefault(a, a)
-        parent.setdefault(b, b)
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    rows = [(d, find(d)) for d in parent]
-    return spark.createDataFrame(rows, "day date, grp date")
-
-
-def _namespace_day(key: Column) -> Column:
-    """The day a booking-number key belongs to (``job`` + yyyyMMdd + three or more digits)."""
-    digits = F.regexp_extract(key, r"^job([0-9]{8})[0-9]{3,}$", 1)
-    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
-
-
-def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
+def create_jobs(change_requests: DataFrame, jobs: DataFrame, deletes: DataFrame | None = None) -> Change:
     """Validate, number and append job create requests.
 
-    A request with its own jobID is rejected when that number is stored or was
-    accepted earlier; one without gets ``JOB<yyyyMMdd><n>`` where n counts the
-    day's stored jobs plus the day's requests accepted before it, and a number
-    that already exists rejects the request.  A day whose numbers cannot meet
-    an existing one is numbered by rank in parallel; only days where a
-    collision is possible (and days whose requests name their numbers) are
-    folded in seq order, one task per group of linked days.
+    A request with its own jobID is rejected while a present job has that number; one without gets
+    ``JOB<yyyyMMdd><n>`` where n is one more than the present jobs created that day, and a number that a
+    present job has rejects the request.  With ``deletes`` (requests of the same log), deleted jobs no longer count from
+    their delete on; ``lifetimes`` of the change then tells when each new job was created and deleted.
     """
-    reqs = JOB_FIELDS.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create"))))
     v = F.col("_v")
+    reqs = JOB_FIELDS.extract(with_body(change_requests.where((F.col("entity") == "job") & (F.col("op") == "create"))))
     given = JOB_FIELDS.string("jobID")
-    not_text_id = JOB_FIELDS.given("jobID") & given.isNull()
-    shaped = reqs.select(
-        "seq", "ts", "_v",
-        F.to_date("ts").alias("day"),
-        F.coalesce(
-            job_create_reason(F.col("parsed")),
-            F.when(F.col("parsed") & not_text_id, F.lit("jobID is not a string")),
-        ).alias("_invalid"),
-        F.when(given != "", given).alias("_given"),
-    ).withColumn("_key", code_key("_given"))
-    shaped = materialize(shaped)
-    stored_keys = jobs.select(code_key("jobID").alias("_key"))
-    named = stored_key_flag(shaped.where(F.col("_given").isNotNull()), "_key", stored_keys)
-    named_ok = named.where(F.col("_invalid").isNull() & ~F.col("stored"))
-    named_first = first_per_key(named_ok.select("seq", "_key"), "_key").select("seq", F.col("first").alias("_first"))
-    named = named.join(named_first, "seq", "left")
-    named_reason = F.coalesce(
-        F.col("_invalid"),
-        F.when(F.col("stored"), F.lit("jobID already stored")),
-        F.when(~F.coalesce(F.col("_first"), F.lit(False)), F.lit("jobID repeated earlier in the batch")),
-    )
-    named = materialize(named.withColumn("_pre_reason", named_reason).drop("_v"))
-    candidates = named.where(F.col("_pre_reason").isNull())
-
-    generated = shaped.where(F.col("_given").isNull() & F.col("_invalid").isNull())
-    no_text = F.lit(None).cast("string")
-    own_rows = candidates.select(
-        "day", "seq", F.lit("N").alias("kind"), F.col("_key").alias("key"), F.col("_given").alias("given")
-    )
-    gen_rows = generated.select("day", "seq", F.lit("G").alias("kind"), no_text.alias("key"), no_text.alias("given"))
-    events = materialize(own_rows.unionByName(gen_rows))
-    day_stats = events.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
-    base = day_stats.join(sized_broadcast(stored_jobs_per_day(jobs)), "day", "left").select(
-        "day", "events", F.coalesce(F.col("stored_on_day"), F.lit(0)).cast("long").alias("base")
-    )
-    stored_rows = stored_keys.select(
-        _namespace_day(F.col("_key")).alias("day"), F.lit(-1).cast("long").alias("seq"), F.lit("S").alias("kind"),
-        F.col("_key").alias("key"), no_text.alias("given"),
-    ).where(F.col("day").isNotNull())
-    foreign_rows = candidates.select(
-        _namespace_day(F.col("_key")).alias("ns"), "day", "seq", F.col("_key").alias("key")
-    ).where(F.col("ns").isNotNull() & (F.col("ns") != F.col("day"))).select(
-        F.col("ns").alias("day"), "seq", F.lit("F").alias("kind"), "key", no_text.alias("given")
-    )
-    # A day can hit a taken number only if a booking number of that day lies within the numbers it
-    # hands out (base + 1 .. base + events).  Other days are numbered by rank alone, in parallel.
-    # Collision-prone days are folded in seq order, together with the days whose requests name their
-    # numbers, since such a request's outcome changes its own day's count.
-    own_numbered = own_rows.select(_namespace_day(F.col("key")).alias("day"), "key").where(F.col("day").isNotNull())
-    taken = stored_rows.select("day", "key").unionByName(foreign_rows.select("day", "key")).unionByName(own_numbered)
-    number = F.regexp_extract(F.col("key"), r"^job[0-9]{8}([0-9]{3,})$", 1).try_cast("long")
-    risky = (
-        taken.join(base, "day")
-        .where((number > F.col("base")) & (number <= F.col("base") + F.col("events")))
-        .select("day")
-        .distinct()
-    )
-    links = foreign_rows.select(F.col("day").alias("ns"), "seq").join(
-        candidates.select("seq", F.col("day").alias("own")), "seq"
-    ).join(risky.withColumnRenamed("day", "ns"), "ns", "left_semi").select("own", "ns").distinct()
-    link_rows = [(r["own"], r["ns"]) for r in links.collect()]
-    risky_days = [r["day"] for r in risky.collect()]
-    groups = _day_groups(change_requests.sparkSession, link_rows, risky_days)
-    fold_days = groups.select("day")
-    calm = rank_by(events.join(fold_days, "day", "left_anti"), "seq", ["day"], out="_rank").join(base, "day")
-    calm_numbers = calm.select(
-        "seq",
-        F.lit(True).alias("accepted"),
-        F.when(F.col("kind") == "N", F.col("given"))
-        .otherwise(booking_number(F.col("day"), F.col("base") + F.col("_rank")))
-        .alias("jobID"),
+    shaped = materialize(
+        reqs.select(
+            "seq", "ts", "_v",
+            F.coalesce(
+                job_create_reason(F.col("parsed")),
+                F.when(F.col("parsed") & JOB_FIELDS.given("jobID") & given.isNull(), F.lit("jobID is not a string")),
+            ).alias("_invalid"),
+            F.when(given != "", given).alias("_given"),
+        )
     )
-    fold_input = (
-        stored_rows.unionByName(own_rows).unionByName(gen_rows)
-        .join(F.broadcast(groups), "day")
-        .join(base.drop("events"), "day", "left")
-        .select("grp", "day", "seq", "kind", "key", "given", F.coalesce(F.col("base"), F.lit(0)).alias("base"))
+    deletes = no_deletes(change_requests) if deletes is None else deletes
+    stored = stored_rows(jobs.select("id", F.to_date("created_at").alias("day"), code_key("jobID").alias("key")), deletes)
+    valid = shaped.where(F.col("_invalid").isNull()).select(
+        "seq", F.to_date("ts").alias("day"), F.col("_given").alias("given"), code_key("_given").alias("key")
     )
-    ship_by_value(__name__)
-    folded = fold_input.groupBy("grp").applyInPandas(_number_group, FOLD_SCHEMA).unionByName(calm_numbers)
-
-    decisions = shaped.select("seq", "ts", "_v", "_invalid").join(
-        named.select("seq", "_pre_reason"), "seq", "left"
-    ).join(folded, "seq", "left")
-    reason = F.coalesce(
-        F.col("_invalid"),
-        F.col("_pre_reason"),
-        F.when(~F.coalesce(F.col("accepted"), F.lit(False)), F.lit("booking number already exists")),
+    accepted = settle(valid, lambda creates: number_jobs(creates, stored), deletes, highest_id(jobs))
+    taken = F.when(F.col("_given").isNotNull(), F.lit("a present job has this jobID")).otherwise(F.lit("booking number already exists"))
+    decided = materialize(
+        shaped.join(sized_broadcast(accepted), "seq", "left").withColumn("reason", F.coalesce("_invalid", F.when(F.col("id").isNull(), taken)))
     )
-    decisions = materialize(decisions.withColumn("reason", reason))
-    accepted = materialize(next_ids(decisions.where(F.col("reason").isNull()), jobs))
-    new_rows = accepted.select(
+    new_rows = decided.where(F.col("id").isNotNull()).select(
         "id", "jobID",
         _text_or_default(v, "kunde", JOB_DEFAULTS["kunde"]).alias("kunde"),
         J.string_value(v, "title").alias("title"),
@@ -350,14 +181,21 @@ def create_jobs(change_requests: DataFrame, jobs: DataFrame) -> Change:
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    outcome = decisions.join(accepted.select("seq", "id"), "seq", "left").select(
-        "seq",
-        F.col("reason").isNull().alias("accepted"),
-        "id",
-        F.when(F.col("reason").isNull(), F.col("jobID")).alias("jobID"),
+    outcome = decided.select("seq", F.col("id").isNotNull().alias("accepted"), "id", "jobID")
+    rejected = decided.where(F.col("id").isNull()).select("seq", "ts", "reason")
+    lifetimes = decided.where(F.col("id").isNotNull()).select("id", "jobID", "seq", "until")
+    return Change(outcome, {"jobs": jobs.unionByName(new_rows.select(*columns_of("jobs")))}, rejected, lifetimes)
+
+
+def key_history(stored: DataFrame, deletes: DataFrame, created: Change, key: str) -> DataFrame:
+    """Which row had each value of ``key`` over time: id, key, created_seq (null if stored), deleted_seq (null if none).
+
+    ``created`` is the change that ``create_jobs`` or ``create_devices`` made of the same log.
+    """
+    old = stored_rows(stored.select("id", key), deletes).withColumn("seq", F.lit(None).cast("long"))
+    return old.unionByName(created.lifetimes).select(
+        "id", key, F.col("seq").alias("created_seq"), F.when(F.col("until") < NEVER, F.col("until")).alias("deleted_seq")
     )
-    rejected = decisions.where(F.col("reason").isNotNull()).select("seq", "ts", "reason")
-    return Change(outcome, {"jobs": jobs.unionByName(new_rows.select(*columns_of("jobs")))}, rejected)
 
 
 PATCH_FIELDS = ("kunde", "title", "description", "status", "startDate", "endDate", "device_count")

@@ -10,7 +10,7 @@ from assetflow.config import output_root
 from assetflow.operators import changes as CH
 from assetflow.operators.scans import update_last_scan
 from assetflow.plans import params as P
-from assetflow.plans.common import load
+from assetflow.plans.common import load, requests_of
 from assetflow.plans.publishing import publish_change
 from assetflow.schemas import DEFAULT_SETTINGS
 
@@ -83,3 +83,17 @@ def run_audit_changes(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+
+
+def run_booking_number_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which job each booking number stood for, from which request until which."""
+    changes, jobs = load(spark, base, "change_requests", "jobs")
+    deletes = requests_of(changes, "job", "delete")
+    return CH.key_history(jobs, deletes, CH.create_jobs(changes, jobs, deletes), "jobID")
+
+
+def run_barcode_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which device each barcode stood for, from which request until which."""
+    changes, devices = load(spark, base, "change_requests", "devices")
+    deletes = requests_of(changes, "device", "delete")
+    return CH.key_history(devices, deletes, CH.create_devices(changes, devices, deletes), "barcode")
