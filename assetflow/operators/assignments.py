@@ -41,6 +41,7 @@ from assetflow.config import materialize
 from assetflow.functions.ranking import prefix_sum
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import action_key
+from assetflow.operators.base import left_join_present, presence
 from assetflow.operators.constraints import next_ids
 
 ASSIGN, RETURN = "assign", "return"
@@ -57,17 +58,18 @@ def command_log(commands: DataFrame, actions=(ASSIGN, RETURN)) -> DataFrame:
 
 
 def _with_context(log: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame) -> DataFrame:
-    """Add job_exists, device_exists, status0 (stored device status) and pair_stored."""
-    job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("job_exists"))
+    """Add job_exists, device_exists, status0 (stored device status) and pair_stored.
+
+    Jobs and devices with ``since`` and ``until`` exist only for commands in between.
+    """
+    job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("job_exists"), *presence(jobs))
     device_rows = devices.select(
-        F.col("id").alias("device_id"), F.lit(True).alias("device_exists"), F.col("status").alias("status0")
+        F.col("id").alias("device_id"), F.lit(True).alias("device_exists"), F.col("status").alias("status0"), *presence(devices)
     )
     stored_pairs = job_devices.select("job_id", "device_id").distinct().withColumn("pair_stored", F.lit(True))
-    out = (
-        log.join(sized_broadcast(job_ids), "job_id", "left")
-        .join(sized_broadcast(device_rows), "device_id", "left")
-        .join(stored_pairs, ["job_id", "device_id"], "left")
-    )
+    out = left_join_present(log, sized_broadcast(job_ids), "job_id", ["job_exists"])
+    out = left_join_present(out, sized_broadcast(device_rows), "device_id", ["device_exists", "status0"])
+    out = out.join(stored_pairs, ["job_id", "device_id"], "left")
     for c in ("job_exists", "device_exists", "pair_stored"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
     return out

@@ -81,3 +81,22 @@ def left_join_nullable_key(
     for c in select_right:
         without_key = without_key.withColumn(c, F.lit(None).cast(right_types[c]))
     return with_key.unionByName(without_key)
+
+
+def presence(rows: DataFrame) -> list[str]:
+    """The columns that tell when rows were present, where a table has them."""
+    return [c for c in ("since", "until") if c in rows.columns]
+
+
+def left_join_present(left: DataFrame, right: DataFrame, key: str, select_right: Sequence[str]) -> DataFrame:
+    """Left join on a nullable key to rows of ``right`` that were present at the time ``ts`` of the left row.
+
+    ``right`` may tell with ``since`` and ``until`` (NULL where open) when its rows were present; without them all are.
+    """
+    if "since" not in right.columns:
+        return left_join_nullable_key(left, right, key, select_right)
+    rows = right.select(F.col(key).alias("_right_key"), "since", "until", *select_right)
+    ts, since, until = F.col("ts"), F.col("since"), F.col("until")
+    there = (since.isNull() | (since <= ts)) & (until.isNull() | (ts < until))
+    joined = left.where(F.col(key).isNotNull()).join(rows, (F.col(key) == F.col("_right_key")) & there, "left")
+    return joined.select(*left.columns, *select_right).unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

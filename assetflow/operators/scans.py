@@ -14,7 +14,7 @@ from assetflow.config import materialize
 from assetflow.functions import json_fields as J
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import code_key
-from assetflow.operators.base import distinct_scans, left_join_nullable_key, scan_day
+from assetflow.operators.base import distinct_scans, left_join_nullable_key, left_join_present, presence, scan_day
 from assetflow.operators.constraints import next_ids
 from assetflow.sources.requests import parsed_scan_requests
 
@@ -23,7 +23,7 @@ UNKNOWN_NOTE_PREFIX = "Unknown device - "
 
 def device_keys(devices: DataFrame) -> DataFrame:
     """_key (barcode without case or trailing spaces) and the device id; keys are unique."""
-    return devices.select(code_key("barcode").alias("_key"), F.col("id").alias("device_id"))
+    return devices.select(code_key("barcode").alias("_key"), F.col("id").alias("device_id"), *presence(devices))
 
 
 def resolve_barcodes(scan_requests: DataFrame, devices: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def classify_scan_requests(scan_requests: DataFrame, devices: DataFrame, jobs: D
     """One row per distinct seq with the intake decision.
 
     Columns: seq, ts, outcome ('known', 'unknown' or 'rejected'), reason,
-    device_id, job_id, barcode, location, notes (the values a stored scan takes).
+    device_id, job_id, barcode, location, notes (the values a stored scan takes).  Devices and jobs with ``since`` and
+    ``until`` are found only by scans in between.
     """
     reqs = parsed_scan_requests(scan_requests)
     v = F.col("_v")
@@ -64,9 +65,9 @@ def classify_scan_requests(scan_requests: DataFrame, devices: DataFrame, jobs: D
         _text_or(v, "notes", "", "None").alias("_unknown_notes"),
         code_key("barcode").alias("_key"),
     )
-    matched = shaped.join(sized_broadcast(device_keys(devices)), "_key", "left")
-    job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("_job_exists"))
-    matched = left_join_nullable_key(matched, job_ids, "job_id", ["_job_exists"])
+    matched = left_join_present(shaped, sized_broadcast(device_keys(devices)), "_key", ["device_id"])
+    job_ids = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("_job_exists"), *presence(jobs))
+    matched = left_join_present(matched, job_ids, "job_id", ["_job_exists"])
     known = F.col("device_id").isNotNull()
     bad_job = F.col("_job_given") & F.col("_job_exists").isNull()
     outcome = (
