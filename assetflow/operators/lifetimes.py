@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetflow.config import materialize
-from assetflow.functions.ranking import prefix_sum, rank_by
+from assetflow.functions.ranking import prefix_sum
 from assetflow.functions.shipping import ship_by_value
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.operators.constraints import booking_number, next_ids
@@ -109,14 +109,16 @@ EVENT_FIELDS = {
     "day": (NO_DAY, "int"), "number_day": (NO_DAY, "int"), "number": (0, "long"),
     "run": (0, "long"), "place": (0, "long"), "size": (0, "long"),
 }
-VERDICTS = "seq long, day int, run long, start long, size long"
+VERDICTS = "seq long, day int, run long, before long, last long"
+#: More than the creates of a day.
+RANKS = 1 << 31
 
 
 def number_days(events: pd.DataFrame) -> pd.DataFrame:
     """Read the events of a group of linked days in order.
 
-    Returns one row per run (day, run, the count before it, and how many of its creates are accepted) and
-    one per accepted create with a number of its own (seq).
+    The creates of a run are known by their places among the day's.  Returns one row per run (day, run, what to add to a
+    place for its number, and the last place that is accepted) and one per accepted create with a number of its own (seq).
     """
     count: dict[int, int] = defaultdict(int)
     held: dict[int, HeldNumbers] = defaultdict(HeldNumbers)
@@ -135,8 +137,8 @@ def number_days(events: pd.DataFrame) -> pd.DataFrame:
             if size:
                 held[e.day].add(start + 1, start + size)
             count[e.day] += size
-            runs[e.day, e.run] = start, size
-            out.append((None, e.day, e.run, start, size))
+            runs[e.day, e.run] = start - e.place + 1, e.place + size - 1
+            out.append((None, e.day, e.run, *runs[e.day, e.run]))
         elif e.kind == "named":
             if e.number_day != NO_DAY:
                 if e.number in held[e.number_day]:
@@ -152,12 +154,12 @@ def number_days(events: pd.DataFrame) -> pd.DataFrame:
                 if number_day != NO_DAY:
                     held[number_day].remove(number)
         else:  # a job of a run is gone
-            start, size = runs.get((e.day, e.run), (0, 0))
-            if e.place <= size:
+            before, last = runs[e.day, e.run]
+            if e.place <= last:
                 count[e.day] -= 1
-                held[e.day].remove(start + e.place)
+                held[e.day].remove(before + e.place)
     columns = list(zip(*out, strict=True)) or [[]] * 5
-    names = ("seq", "day", "run", "start", "size")
+    names = ("seq", "day", "run", "before", "last")
     return pd.DataFrame({n: pd.array(c, dtype="Int32" if n == "day" else "Int64") for n, c in zip(names, columns, strict=True)})
 
 
@@ -204,7 +206,7 @@ def number_jobs(creates: DataFrame, stored: DataFrame) -> DataFrame:
     # Of the stored jobs matter those that a create counts, and the numbers that it can meet: those it names, and those
     # between the fewest and the most jobs that its day can come to.
     made = rows.groupBy("day").agg(F.count(F.lit(1)).alias("made"))
-    counted = old.join(sized_broadcast(made), "day", "left_semi")
+    counted = materialize(old.join(sized_broadcast(made), "day", "left_semi").select("day", "until"))
     sizes = counted.groupBy("day").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("until") < NEVER).alias("lost"))
     reach = made.join(sizes, "day", "left").select(
         F.col("day").alias("number_day"),
@@ -227,13 +229,16 @@ def number_jobs(creates: DataFrame, stored: DataFrame) -> DataFrame:
         .unionByName(gone.where(~other_form).select(F.col("number_day").alias("day"), F.col("until").alias("seq")))
         .distinct()
     )
-    split = prefix_sum(
-        unnamed.select("day", "seq", "until", F.lit(0).cast("long").alias("step")).unionByName(
-            breaks.select("day", "seq", F.lit(NEVER).alias("until"), F.lit(1).cast("long").alias("step"))
+    # One running sum tells both the number of events before a create (its run) and its rank among the day's creates.
+    placed = prefix_sum(
+        unnamed.select("day", "seq", "until", F.lit(1).alias("step")).unionByName(
+            breaks.select("day", "seq", F.lit(NEVER).alias("until"), F.lit(RANKS).alias("step"))
         ),
-        "step", "seq", ["day"], out="run",
-    ).where(F.col("step") == 0)
-    placed = materialize(rank_by(split.select("day", "seq", "until", "run"), "seq", ["day", "run"], out="place"))
+        "step", "seq", ["day"], out="upto",
+    ).where(F.col("step") == 1)
+    placed = materialize(
+        placed.select("day", "seq", "until", F.expr(f"upto div {RANKS}").alias("run"), (F.col("upto") % RANKS).alias("place"))
+    )
 
     def events(frame: DataFrame, kind: str, seq: Column, **given: Column) -> DataFrame:
         fields = [given.get(name, F.lit(value)).cast(kind_).alias(name) for name, (value, kind_) in EVENT_FIELDS.items()]
@@ -251,7 +256,10 @@ def number_jobs(creates: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .unionByName(events(own.where(until < NEVER), "named gone", until, day=day, place=F.col("seq")))
         .unionByName(
-            events(placed.groupBy("day", "run").agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("size")), "run", F.col("seq"), day=day, run=F.col("run"), size=F.col("size"))
+            events(
+                placed.groupBy("day", "run").agg(F.min("seq").alias("seq"), F.min("place").alias("place"), F.count(F.lit(1)).alias("size")),
+                "run", F.col("seq"), day=day, run=F.col("run"), place=F.col("place"), size=F.col("size"),
+            )
         )
         .unionByName(events(placed.where(until < NEVER), "unnamed gone", until, day=day, run=F.col("run"), place=F.col("place")))
     )
@@ -260,9 +268,9 @@ def number_jobs(creates: DataFrame, stored: DataFrame) -> DataFrame:
     ship_by_value(__name__)
     verdicts = materialize(timeline.groupBy("grp").applyInPandas(number_days, VERDICTS))
     with_number = own.join(verdicts.where(F.col("seq").isNotNull()).select("seq"), "seq").select("seq", F.col("given").alias("jobID"))
-    fitting = placed.join(sized_broadcast(verdicts.where(F.col("seq").isNull()).drop("seq")), ["day", "run"]).where(F.col("place") <= F.col("size"))
+    fitting = placed.join(sized_broadcast(verdicts.where(F.col("seq").isNull()).drop("seq")), ["day", "run"]).where(F.col("place") <= F.col("last"))
     return with_number.unionByName(
-        fitting.select("seq", booking_number(F.date_from_unix_date("day"), F.col("start") + F.col("place")).alias("jobID"))
+        fitting.select("seq", booking_number(F.date_from_unix_date("day"), F.col("before") + F.col("place")).alias("jobID"))
     )
 
 
@@ -273,7 +281,8 @@ def settle(creates: DataFrame, decide: Callable[[DataFrame], DataFrame], deletes
     ``highest`` (one row) in order of acceptance.
     """
     last = highest.first()[0]
-    late = materialize(deletes.where(F.col("target_id") > last).select("target_id", F.col("seq").alias("gone")))
+    new_id = (F.col("target_id") > last) & (F.col("target_id") <= last + creates.count())
+    late = materialize(deletes.where(new_id).select("target_id", F.col("seq").alias("gone")))
     nothing_late = late.isEmpty()
     ends = creates.sparkSession.createDataFrame([], "seq long, until long")
     while True:

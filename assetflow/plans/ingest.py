@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.config import materialize, new_run_dir
+from assetflow.functions.sizing import sized_broadcast
 from assetflow.operators import changes as CH
 from assetflow.operators import quality as Q
 from assetflow.operators import scans as S
 from assetflow.operators.constraints import highest_id
+from assetflow.operators.timeline import device_changes, job_changes, setting_changes
 from assetflow.plans.common import job_dir, load
 from assetflow.sources.snapshots import SnapshotStore, write_all
 
@@ -26,6 +28,19 @@ def store_for(spark: SparkSession, job: str, base: str) -> SnapshotStore:
     return SnapshotStore(spark, job_dir(spark, job, base))
 
 
+def not_applied(requests: DataFrame, applied: DataFrame) -> DataFrame:
+    """The requests whose seq the record ``applied`` does not hold.
+
+    Only the part of the record within the requests' range of seq is read, so a delivery of new requests costs the same
+    however many came before.
+    """
+    low, high = requests.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return requests
+    known = applied.where(F.col("seq").between(low, high)).select("seq")
+    return requests.join(sized_broadcast(known), "seq", "left_anti").select(*requests.columns)
+
+
 def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, jobs, base_scans) -> DataFrame:
     """Apply scan requests not applied before; publish new scans, devices and the ingest log together."""
     previous = store.latest()
@@ -36,7 +51,7 @@ def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, j
     else:
         # Only the first run reads the whole log's ids; later runs keep the high-water mark.
         highest = highest_id(base_scans)
-    fresh = requests.join(log.select("seq"), "seq", "left_anti")
+    fresh = not_applied(requests, log)
     decisions = materialize(S.classify_scan_requests(fresh, devices, jobs))
     new_scans = materialize(S.scans_from_decisions(decisions, None, highest=highest))
     bodies = fresh.distinct().select("seq", "body")
@@ -47,7 +62,7 @@ def ingest_scans(spark: SparkSession, store: SnapshotStore, requests, devices, j
             "quarantine": quarantine,
             "highest_scan_id": highest_id(new_scans.select("id").unionByName(highest.select(F.col("highest").alias("id")))),
         },
-        appended={"scans": new_scans, "ingest_log": decisions.select("seq", "outcome", "device_id", "job_id")},
+        appended={"scans": new_scans, "ingest_log": decisions.select("seq", "outcome", "device_id", "job_id").sort("seq")},
     )
     return store.read_appended("ingest_log", INGEST_LOG_SCHEMA)
 
@@ -57,123 +72,63 @@ def run_scan_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest_scans(spark, store_for(spark, "scan_ingest", base), requests, devices, jobs, scans)
 
 
-def _outcome_log(change: CH.Change, entity: str, op: str, ok_col: str | None = "accepted") -> DataFrame:
-    out = change.outcome.select("seq") if ok_col is None else change.outcome.select("seq", F.col(ok_col).alias("accepted"))
-    if ok_col is None:
-        out = out.withColumn("accepted", F.lit(True))
-    return out.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted")
+def published_scans(spark: SparkSession, job: str, base: str) -> DataFrame:
+    """The whole scan log after the last run of a change ingest.
 
+    Such a run rewrites only the days on which a deleted job or device was scanned; they stand in place of the stored ones.
+    """
+    (scans,) = load(spark, base, "scans")
+    return CH.current_scans(scans, store_for(spark, job, base).read("rewritten_scan_days"))
 
-def _delete_log(deletes: DataFrame, timely: DataFrame, removed: DataFrame, entity: str) -> DataFrame:
-    """seq, ts, accepted, reason for delete requests: only the first timely request for a removed id deletes it."""
-    first = timely.groupBy("target_id").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
-    hit = removed.select(F.col("id").alias("target_id"), F.lit(True).alias("_removed"))
-    flagged = deletes.join(first, ["target_id", "seq"], "left").join(hit, "target_id", "left")
-    accepted = F.col("_first").isNotNull() & F.col("_removed").isNotNull()
-    reason = (
-        F.when(accepted, F.lit(None).cast("string"))
-        .when(F.col("_removed").isNotNull(), F.lit(f"{entity} does not exist at this point"))
-        .otherwise(F.lit(f"no stored {entity} with this id"))
-    )
-    return flagged.select("seq", "ts", accepted.alias("accepted"), reason.alias("reason"))
+
+def _publish_changes(spark: SparkSession, job: str, base: str, tables: dict[str, DataFrame], outcome: DataFrame) -> DataFrame:
+    outcome = materialize(outcome)
+    store = store_for(spark, job, base)
+    rejected = outcome.where(~F.col("accepted")).select("seq", "ts", "reason")
+    version = store.publish({**tables, "outcome": outcome.drop("ts"), "rejected": rejected})
+    return store.read("outcome", version)
 
 
 def run_job_change_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Apply job creates, updates and deletes in seq order; publish jobs, job_devices and scans.
+    """Apply job creates, updates and deletes in seq order; publish jobs, job_devices and the scans they change.
 
-    Creates are numbered first; an update or delete applies only to a job that exists at
-    its seq (stored, or created earlier and not yet deleted); deletes remove
-    the job with its assignments and detach its scans.  Returns one row per
+    An update or delete applies only to a job that is present at its seq, and a deleted job's number is free again.  Deletes
+    remove the job with its assignments and detach its scans (``published_scans`` reads the whole log).  Returns one row per
     request: seq, entity, op, accepted, reason.
     """
     changes, jobs, job_devices, scans = load(spark, base, "change_requests", "jobs", "job_devices", "scans")
-    job_changes = changes.where(F.col("entity") == "job")
-    created = CH.create_jobs(job_changes, jobs)
-    all_jobs = materialize(created.tables["jobs"])
-    born = created.outcome.where("accepted").select(F.col("id").alias("target_id"), F.col("seq").alias("_born"))
-    deletes = job_changes.where(F.col("op") == "delete")
-    timely = materialize(CH.timely_deletes(deletes, created.outcome.where("accepted")))
-    died = timely.groupBy("target_id").agg(F.min("seq").alias("_died"))
-    updates = job_changes.where(F.col("op") == "update")
-    timed = updates.join(born, "target_id", "left").join(died, "target_id", "left")
-    alive = (F.col("_born").isNull() | (F.col("_born") < F.col("seq"))) & (
-        F.col("_died").isNull() | (F.col("seq") < F.col("_died"))
-    )
-    in_time = timed.where(alive).select(*changes.columns)
-    out_of_time = timed.where(~alive).select("seq", "ts", F.lit("job does not exist at this point").alias("reason"))
-    updated = CH.update_jobs(in_time, all_jobs)
-    deleted = CH.delete_jobs(timely, updated.tables["jobs"], job_devices, scans)
-    accepted_updates = in_time.select("seq").join(updated.rejected.select("seq"), "seq", "left_anti")
-    delete_log = _delete_log(deletes, timely, deleted.outcome, "job")
-    log = (
-        created.outcome.select("seq", F.lit("create").alias("op"), "accepted")
-        .unionByName(accepted_updates.select("seq", F.lit("update").alias("op"), F.lit(True).alias("accepted")))
-        .unionByName(updated.rejected.select("seq", F.lit("update").alias("op"), F.lit(False).alias("accepted")))
-        .unionByName(out_of_time.select("seq", F.lit("update").alias("op"), F.lit(False).alias("accepted")))
-        .unionByName(delete_log.select("seq", F.lit("delete").alias("op"), "accepted"))
-    )
-    rejected = (
-        created.rejected.unionByName(updated.rejected)
-        .unionByName(out_of_time)
-        .unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason"))
-    )
-    reasons = rejected.select("seq", "reason")
-    log = log.join(reasons, "seq", "left").select("seq", F.lit("job").alias("entity"), "op", "accepted", "reason")
-    store = store_for(spark, "job_change_ingest", base)
-    version = store.publish(
-        {**deleted.tables, "outcome": log, "rejected": rejected}
-    )
-    return store.read("outcome", version)
+    applied = job_changes(changes, jobs)
+    gone = materialize(applied.gone("job_id"))
+    tables = {
+        "jobs": applied.present,
+        "job_devices": job_devices.join(sized_broadcast(gone), "job_id", "left_anti").select(*job_devices.columns),
+        "rewritten_scan_days": CH.detached_days(scans, detached_jobs=gone),
+    }
+    return _publish_changes(spark, "job_change_ingest", base, tables, applied.outcome)
 
 
 def run_device_change_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Apply device creates and deletes and setting updates; publish devices, settings and cascaded tables.
 
-    A delete removes only a device that exists at its seq, and frees a stored
-    device's barcode for later requests.
+    A delete removes only a device that is present at its seq, and frees its barcode for later requests.  Scans are
+    published as by ``run_job_change_ingest``.
     """
     changes, devices, job_devices, log_table, scans, settings = load(
         spark, base, "change_requests", "devices", "job_devices", "maintenance_log", "scans", "settings"
     )
-    deletes = changes.where((F.col("entity") == "device") & (F.col("op") == "delete"))
-    created = CH.create_devices(changes, devices, deletes)
-    all_devices = materialize(created.tables["devices"])
-    timely = materialize(CH.timely_deletes(deletes, created.outcome.where("accepted")))
-    deleted = CH.delete_devices(timely, all_devices, job_devices, log_table, scans)
-    settings_change = CH.update_settings(changes, settings)
-    delete_log = _delete_log(deletes, timely, deleted.outcome, "device")
-    refused = settings_change.rejected.select("seq", F.lit(False).alias("accepted"))
-    setting_updates = (
-        changes.where((F.col("entity") == "setting") & (F.col("op") == "update"))
-        .select("seq").distinct().join(refused, "seq", "left")
-    )
-    log = (
-        created.outcome.select("seq", F.lit("device").alias("entity"), F.lit("create").alias("op"), "accepted")
-        .unionByName(delete_log.select("seq", F.lit("device").alias("entity"), F.lit("delete").alias("op"), "accepted"))
-        .unionByName(
-            setting_updates.select(
-                "seq", F.lit("setting").alias("entity"), F.lit("update").alias("op"),
-                F.coalesce("accepted", F.lit(True)).alias("accepted"),
-            )
-        )
-    )
-    rejected = (
-        created.rejected.unionByName(settings_change.rejected)
-        .unionByName(delete_log.where(~F.col("accepted")).select("seq", "ts", "reason"))
-        .distinct()
-    )
-    reasons = rejected.select("seq", "reason")
-    log = log.join(reasons, "seq", "left")
-    store = store_for(spark, "device_change_ingest", base)
-    version = store.publish(
-        {
-            **deleted.tables,
-            "settings": settings_change.tables["settings"],
-            "outcome": log,
-            "rejected": rejected,
-        }
-    )
-    return store.read("outcome", version)
+    applied = device_changes(changes, devices)
+    new_settings, setting_outcome = setting_changes(changes, settings)
+    gone = materialize(applied.gone("device_id"))
+    tables = {
+        "devices": applied.present,
+        "settings": new_settings,
+        **{
+            name: table.join(sized_broadcast(gone), "device_id", "left_anti").select(*table.columns)
+            for name, table in (("job_devices", job_devices), ("maintenance_log", log_table))
+        },
+        "rewritten_scan_days": CH.detached_days(scans, detached_devices=gone),
+    }
+    return _publish_changes(spark, "device_change_ingest", base, tables, applied.outcome.unionByName(setting_outcome))
 
 
 VALIDATED_TABLES = ("jobs", "devices", "scans", "job_devices", "maintenance_log", "settings")

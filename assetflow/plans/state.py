@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.config import materialize
-from assetflow.functions.sizing import sized_broadcast
 from assetflow.operators.changes import audit_changes
 from assetflow.operators.constraints import highest_id
 from assetflow.operators.timeline import apply_requests, whole_scan_log
 from assetflow.plans.common import job_dir, load
+from assetflow.plans.ingest import not_applied
 from assetflow.schemas import schema_of
 from assetflow.sources.snapshots import SnapshotStore
 
@@ -53,25 +53,12 @@ def load_current(spark: SparkSession, base: str, *names: str) -> list[DataFrame]
     return tables
 
 
-def not_applied(requests: DataFrame, applied: DataFrame, log: str) -> DataFrame:
-    """The requests that no earlier version holds.
-
-    Only the part of the record within their range of ``seq`` is read, so a delivery of new requests costs the same however
-    many came before.
-    """
-    low, high = requests.agg(F.min("seq"), F.max("seq")).first()
-    if low is None:
-        return requests
-    known = applied.where((F.col("log") == log) & F.col("seq").between(low, high)).select("seq")
-    return requests.join(sized_broadcast(known), "seq", "left_anti").select(*requests.columns)
-
-
 def update_state(spark: SparkSession, base: str, requests: dict[str, DataFrame]) -> DataFrame:
     """Apply the requests not applied before and commit a new version; returns the record of all applied requests."""
     store = state_store(spark, base)
     version = store.latest()
     applied = store.read_appended("outcome", OUTCOME_SCHEMA)
-    fresh = {log: materialize(not_applied(requests[log], applied, log)) for log in LOGS}
+    fresh = {log: materialize(not_applied(requests[log], applied.where(F.col("log") == log))) for log in LOGS}
     if all(frame.isEmpty() for frame in fresh.values()):
         return applied
     before = dict(zip(TABLES, load_current(spark, base, *TABLES), strict=True))

@@ -151,25 +151,27 @@ def create_devices_model(base: str) -> dict[int, tuple]:
 PATCH_FIELDS = ("kunde", "title", "description", "status", "startDate", "endDate", "device_count")
 
 
+def patch_valid(b) -> bool:
+    if b is None or not any(k in b for k in PATCH_FIELDS):
+        return False
+    if ("kunde" in b and b["kunde"] is None) or ("title" in b and b["title"] is None):
+        return False
+    if given(b, "status") and b["status"] not in JOB_STATUSES:
+        return False
+    if any(given(b, k) and not is_ts(b[k]) for k in ("startDate", "endDate")):
+        return False
+    if given(b, "device_count") and not is_int(b["device_count"]):
+        return False
+    return not any(isinstance(b.get(k), str) and len(b[k]) > 255 for k in ("kunde", "title"))
+
+
 def update_jobs_model(base: str) -> dict[int, dict]:
     jobs = {j["id"]: dict(j) for j in rows(base, "jobs")}
     changed = {}
     reqs = sorted((r for r in rows(base, "change_requests") if r["entity"] == "job" and r["op"] == "update"), key=lambda r: r["seq"])
     for r in reqs:
         b = parse(r["body"])
-        if b is None or r["target_id"] not in jobs:
-            continue
-        if not any(k in b for k in PATCH_FIELDS):
-            continue
-        if ("kunde" in b and b["kunde"] is None) or ("title" in b and b["title"] is None):
-            continue
-        if given(b, "status") and b["status"] not in JOB_STATUSES:
-            continue
-        if any(given(b, k) and not is_ts(b[k]) for k in ("startDate", "endDate")):
-            continue
-        if given(b, "device_count") and not is_int(b["device_count"]):
-            continue
-        if any(isinstance(b.get(k), str) and len(b[k]) > 255 for k in ("kunde", "title")):
+        if r["target_id"] not in jobs or not patch_valid(b):
             continue
         job = jobs[r["target_id"]]
         for k in PATCH_FIELDS:

@@ -51,7 +51,7 @@ def made_up_tables(spark, requests) -> str:
         "jobs": [(1, "J-1", "Nord KG", "Gala", None, "active", None, None, 0, T0, T0)],
         "devices": [(1, "Mixer", "audio", "AUD1", "available", "", None, T0, T0)],
         "settings": [(1, "locale", "de-DE", None, None, None)],
-        "scans": [(1, 1, 1, "AUD1", None, T0, None, None)],
+        "scans": [(1, 1, 1, "AUD1", None, T0, None, None), (2, 1, None, "AUD1", None, T0 - dt.timedelta(days=9), None, None)],
         "change_requests": [
             (i + 1, T0 + dt.timedelta(minutes=i), entity, op, target, None if body is None else json.dumps(body))
             for i, (entity, op, target, body) in enumerate(requests)
@@ -76,7 +76,24 @@ def test_delete_sent_before_a_create_leaves_the_new_row(spark):
     assert log == {1: False, 2: True, 3: True, 4: True, 5: False}
     store = ingest.store_for(spark, "job_change_ingest", base)
     assert [(r["id"], r["title"]) for r in store.read("jobs").collect()] == [(2, "Trade fair")]
-    assert [(r["id"], r["job_id"]) for r in store.read("scans").collect()] == [(1, None)]
+    # Scan 2 lies on a day of its own, which is not rewritten.
+    scans = ingest.published_scans(spark, "job_change_ingest", base).collect()
+    assert sorted((r["id"], r["job_id"]) for r in scans) == [(1, None), (2, None)]
+
+
+def test_freed_keys_are_used_again(spark):
+    requests = [
+        ("job", "delete", 1, None),
+        ("job", "create", None, {"title": "Fair", "jobID": "j-1"}),
+        ("device", "create", None, {"name": "Lamp", "barcode": "LED1"}),
+        ("device", "delete", 2, None),
+        ("device", "create", None, {"name": "Lamp", "barcode": "led1"}),
+    ]
+    base = made_up_tables(spark, requests)
+    assert all(r["accepted"] for r in ingest.run_job_change_ingest(spark, base).collect())
+    assert all(r["accepted"] for r in ingest.run_device_change_ingest(spark, base).collect())
+    devices = ingest.store_for(spark, "device_change_ingest", base).read("devices")
+    assert sorted((r["id"], r["barcode"]) for r in devices.collect()) == [(1, "AUD1"), (3, "led1")]
 
 
 def test_deleted_barcode_is_free_and_settings_log_their_outcome(spark):
