@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from assetflow.llm.hash_shards import hash_shards, read_shards, write_shards
+from assetflow.llm.hash_shards import hash_shards, read_documents, read_shards, write_shards
 from assetflow.llm.jobs import run_hash_shards
 from assetflow.llm.token_store import new_store_path
 
@@ -64,4 +64,16 @@ def test_job_writes_shards(spark):
         spark.createDataFrame(sample_rows()[:n], SCHEMA).write.parquet(f"{folder}/documents.parquet")
         got = run_hash_shards(spark, folder)
         assert got.count() == len(sample_rows()[:n])
-        assert all("/shard=b" in f for f in got.inputFiles()) and bool(got.inputFiles()) == bool(n)
+        assert all("/shard_=b" in f for f in got.inputFiles()) and bool(got.inputFiles()) == bool(n)
+
+
+def test_own_columns_come_back(spark):
+    """Documents keep columns that are named like those of the sharding."""
+    rows = [(i, f"text {i} " * 20, f"own {i}", -i, i % 3, "x", None) for i in range(200)]
+    schema = "doc_id long, text string, shard string, spot long, leaf int, cell string, shard_ string"
+    docs = spark.createDataFrame(rows, schema)
+    path = new_store_path(spark)
+    write_shards(docs, path, max_bytes=4000)
+    back = read_documents(spark, path, docs.schema)
+    assert sorted(r[:7] for r in map(tuple, back.collect())) == sorted(rows)
+    assert back.columns[-1] == "shard__" and back.select("shard__").distinct().count() > 5
