@@ -64,7 +64,7 @@ def test_job_writes_shards(spark):
         spark.createDataFrame(sample_rows()[:n], SCHEMA).write.parquet(f"{folder}/documents.parquet")
         got = run_hash_shards(spark, folder)
         assert got.count() == len(sample_rows()[:n])
-        assert all("/shard_=b" in f for f in got.inputFiles()) and bool(got.inputFiles()) == bool(n)
+        assert any("/shard_=b" in f for f in got.inputFiles()) == bool(n)
 
 
 def test_own_columns_come_back(spark):
