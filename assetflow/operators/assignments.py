@@ -223,9 +223,14 @@ def replay(
     return Replay(decisions, job_devices_new, devices_new, jobs_new, device_state)
 
 
-def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame):
+def apply_decisions(
+    decisions: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame, highest: DataFrame | None = None
+):
     """New job_devices, devices and jobs snapshots and the per-device state from decided commands.
 
+    It is enough to pass the jobs and devices that the decisions name and all pairs of these jobs, with ``highest``, the
+    largest id of all pairs (one row).
+
     ``decisions`` holds seq, ts, act, job_id, device_id, actor, custom_price,
     outcome ('assigned', 'returned' or 'rejected'), device_exists and job_exists.
     """
@@ -233,6 +238,7 @@ def apply_decisions(decisions: DataFrame, jobs: DataFrame, devices: DataFrame, j
     new_pairs = next_ids(
         decisions.where(F.col("outcome") == "assigned").select("seq", "ts", "job_id", "device_id", "actor", "custom_price"),
         job_devices,
+        highest=highest,
     ).select(
         "id", "job_id", "device_id", F.col("ts").alias("assigned_at"),
         F.lit(None).cast("timestamp_ntz").alias("returned_at"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assetflow.operators.assignments import apply_decisions
 from assetflow.plans import params as P
 from assetflow.plans.common import job_dir, load
 from assetflow.schemas import schema_of
@@ -18,6 +17,7 @@ from assetflow.streaming import assignments as SA
 from assetflow.streaming import handover as SH
 from assetflow.streaming import scan_counts as SC
 from assetflow.streaming import scan_ingest as SI
+from assetflow.streaming import scan_rollup as SR
 from assetflow.streaming.runner import file_stream
 
 
@@ -57,16 +57,34 @@ def run_stream_scans(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stream_assignments(spark: SparkSession, base: str) -> DataFrame:
-    """Decide every command, then publish job_devices, devices and jobs derived from the decisions."""
+    """Decide every command and write the rows it changes with its batch; ``tracked_tables`` reads the tables."""
     jobs, devices, job_devices = load(spark, base, "jobs", "devices", "job_devices")
     stream = table_stream(spark, base, "assign_commands")
-    out = job_dir(spark, "stream_assignments", base)
-    decisions = SA.run_assignment_stream(spark, stream, jobs, devices, job_devices, out)
-    new_pairs, new_devices, new_jobs, _ = apply_decisions(decisions, jobs, devices, job_devices)
-    SnapshotStore(spark, f"{out}/tables").publish({"job_devices": new_pairs, "devices": new_devices, "jobs": new_jobs})
+    decisions = SA.run_assignment_stream(spark, stream, jobs, devices, job_devices, job_dir(spark, "stream_assignments", base))
     return decisions.select("seq", "outcome", "matched")
 
 
+def tracked_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """jobs, devices and job_devices as the assignment stream left them with its last finished batch."""
+    out = job_dir(spark, "stream_assignments", base)
+    names = ("jobs", "devices", "job_devices")
+    return {name: SA.tracked_rows(spark, out, name, table) for name, table in zip(names, load(spark, base, *names), strict=True)}
+
+
+SCAN_ROLLUP_SQL = """
+SELECT device_id, CAST(scan_timestamp AS DATE) AS day, count(DISTINCT id) AS scan_count,
+       min(scan_timestamp) AS first_scan, max(scan_timestamp) AS last_scan
+FROM scans WHERE device_id IS NOT NULL AND scan_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def run_scan_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Take new scans into the stored table of scans per device and day, and return that table."""
+    store = SnapshotStore(spark, job_dir(spark, "scan_rollup", base))
+    SR.run_rollup_stream(table_stream(spark, base, "scans"), store)
+    return SR.read_rollup(store)
+
+
 STREAM_HANDOVER_CHECK_SQL = """
 SELECT jd.id AS pair_id, jd.job_id, jd.device_id,
        (SELECT min(s.scan_timestamp) FROM scans s

@@ -20,13 +20,18 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from assetflow.functions.shipping import ship_by_value
 from assetflow.functions.sizing import sized_broadcast
 from assetflow.functions.text import action_key
+from assetflow.operators.assignments import apply_decisions
+from assetflow.operators.constraints import highest_id
+from assetflow.sources.snapshots import is_missing_path
 from assetflow.streaming.runner import batch_path, run_available
 
 DECISION_SCHEMA = (
@@ -109,16 +114,64 @@ def decisions_stream(enriched: DataFrame) -> DataFrame:
     return stateful.unionByName(stateless)
 
 
+class AssignmentSink:
+    """foreachBatch handler: writes a batch's decisions and the rows of jobs, devices and job_devices that they change.
+
+    A batch starts from the rows that earlier batches left and writes only rows that its commands name.  Its mark comes last,
+    and readers pass over batches without one, so a stopped batch is not seen and its replay writes the same rows again.
+    """
+
+    def __init__(self, out: str, tables: dict[str, DataFrame]) -> None:
+        self.out, self.tables = out, tables
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = batch_path(f"{self.out}/decisions", batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        decided = spark.read.schema(DECISION_SCHEMA).parquet(folder).dropDuplicates(["seq"])
+        now = {name: tracked_rows(spark, self.out, name, table, batch_id) for name, table in self.tables.items()}
+        jobs, devices = (sized_broadcast(decided.select(c).where(F.col(c).isNotNull()).distinct()) for c in ("job_id", "device_id"))
+        changed = apply_decisions(
+            decided,
+            now["jobs"].join(jobs.withColumnRenamed("job_id", "id"), "id", "left_semi"),
+            now["devices"].join(devices.withColumnRenamed("device_id", "id"), "id", "left_semi"),
+            now["job_devices"].join(jobs, "job_id", "left_semi"),
+            highest=highest_id(now["job_devices"]),
+        )
+        for name, rows in zip(("job_devices", "devices", "jobs"), changed[:3], strict=True):
+            rows.select(*self.tables[name].columns).write.mode("overwrite").parquet(batch_path(f"{self.out}/changed_{name}", batch_id))
+        spark.range(1).write.mode("overwrite").parquet(batch_path(f"{self.out}/finished", batch_id))
+
+
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """What batches wrote under ``path``, with their number in ``batch``; None before the first one."""
+    try:
+        return spark.read.schema(StructType([*schema.fields, StructField("batch", IntegerType())])).parquet(path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def tracked_rows(spark: SparkSession, out: str, name: str, table: DataFrame, before: int | None = None) -> DataFrame:
+    """``table`` (jobs, devices or job_devices) as the finished batches left it, or those before batch ``before``."""
+    rows = _written(spark, f"{out}/changed_{name}", table.schema)
+    done = _written(spark, f"{out}/finished", StructType())
+    if rows is None or done is None:
+        return table
+    finished = [b for (b,) in done.select("batch").distinct().collect() if before is None or b < before]  # one number per batch
+    rows = rows.where(F.col("batch").isin(finished))
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*table.columns), "batch").alias("row")).select("row.*")
+    return table.join(sized_broadcast(rows.select("id").distinct()), "id", "left_anti").select(*table.columns).unionByName(latest)
+
+
 def run_assignment_stream(
     spark: SparkSession, commands_stream: DataFrame, jobs: DataFrame, devices: DataFrame, job_devices: DataFrame, out: str
 ) -> DataFrame:
     """Track assignments to the end of the available input; return one decision per seq (first delivery wins)."""
     decided = decisions_stream(enrich(commands_stream, jobs, devices, job_devices))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(f"{out}/decisions", batch_id))
-
-    run_available(decided, f"{out}/checkpoint", write)
+    tables = {"jobs": jobs, "devices": devices, "job_devices": job_devices}
+    run_available(decided, f"{out}/checkpoint", AssignmentSink(out, tables))
     return first_decisions(spark, out)
 
 
