@@ -1,14 +1,15 @@
 """License notices in texts, ranked by conditional compression.
 
 A passage around each word that hints at a license is compressed on its own and
-again with every known notice as a raw zstandard dictionary.  The notices that
-save the most bytes are the candidates, and the one whose wording differs least
-is confirmed if the differences are within a small share of its words.
+again with every known notice as a raw zstandard dictionary.  All notices that
+save bytes are candidates, and the one whose wording differs least is confirmed
+if the differences are within a small share of its words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -106,7 +107,7 @@ FOUND = ArrayType(
 class NoticeFinder:
     """Finds notices in one text after another."""
 
-    def __init__(self, notices: list[tuple[str, str]], candidates: int, tolerance: float) -> None:
+    def __init__(self, notices: list[tuple[str, str]], tolerance: float) -> None:
         import zstandard
 
         self.plain = zstandard.ZstdCompressor(level=3)
@@ -116,7 +117,8 @@ class NoticeFinder:
             raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.notices.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=raw)))
         self.reach = max(len(words) for _, words, _ in self.notices)
-        self.candidates, self.tolerance = candidates, tolerance
+        self.counts = [Counter(words) for _, words, _ in self.notices]
+        self.tolerance = tolerance
 
     def find(self, text: str) -> list[tuple[str, int, int, list[str]]]:
         out: list[tuple[str, int, int, list[str]]] = []
@@ -152,11 +154,14 @@ class NoticeFinder:
             for before, after in ((6, 6), (12, 40)):
                 near = " ".join(words[max(low, spot - before) : min(high, spot + after)]).encode()
                 alone = len(self.plain.compress(near))
-                saved = sorted((len(c.compress(near)) - alone, k) for k, (_, _, c) in enumerate(self.notices))
-                fitting |= {k for gain, k in saved[: self.candidates] if gain < 0}
+                fitting |= {k for k, (_, _, c) in enumerate(self.notices) if len(c.compress(near)) < alone}
             fits = []
+            present = Counter(words[low:high])
             for k in sorted(fitting):
                 name, notice, _ = self.notices[k]
+                # No wording can leave out fewer words than those that are not there at all.
+                if (self.counts[k] - present).total() > most_changes(notice, self.tolerance):
+                    continue
                 a, b, changes = wording(words[low:high], notice, spot - low)
                 if a <= spot - low < b and same_license(notice, changes, self.tolerance):
                     fits.append((-len(notice), len(changes), name, low + a, low + b, changes))
@@ -178,7 +183,16 @@ def same_license(notice: list[str], changes: list[str], tolerance: float) -> boo
     if any(c[1:].isdigit() and (named or c[0] == "-") or named and c[1:] in TELLING for c in changes):
         return False
     small = sum(c[1:] in SMALL for c in changes) if named or tolerance * len(notice) < 1 else 0
-    return small <= max(2, len(notice) // 3) and len(changes) - small <= tolerance * len(notice)
+    return small <= small_changes(notice) and len(changes) - small <= tolerance * len(notice)
+
+
+def small_changes(notice: list[str]) -> int:
+    return max(2, len(notice) // 3)
+
+
+def most_changes(notice: list[str], tolerance: float) -> float:
+    """No notice is confirmed with more changed words than this."""
+    return small_changes(notice) + tolerance * len(notice)
 
 
 def wording(words: list[str], notice: list[str], spot: int) -> tuple[int, int, list[str]]:
@@ -202,7 +216,7 @@ def wording(words: list[str], notice: list[str], spot: int) -> tuple[int, int, l
     return best[1:] if best else (spot, spot + 1, [f"-{w}" for w in notice])
 
 
-def license_notices(notices: list[tuple[str, str]] | None = None, candidates: int = 4, tolerance: float = 0.1):
+def license_notices(notices: list[tuple[str, str]] | None = None, tolerance: float = 0.1):
     """A function of a text column that gives the notices found: license, start, end (characters) and changed words.
 
     A notice is confirmed if at most ``tolerance`` of its words differ, and none that tells
@@ -213,7 +227,7 @@ def license_notices(notices: list[tuple[str, str]] | None = None, candidates: in
     @F.pandas_udf(FOUND)
     def find(text: pd.Series) -> pd.Series:
         if not finders:
-            finders.append(NoticeFinder(notices or NOTICES, candidates, tolerance))
+            finders.append(NoticeFinder(notices or NOTICES, tolerance))
         return text.map(lambda t: [dict(zip(FOUND.elementType.names, f, strict=True)) for f in finders[0].find(t)] if t else [])
 
     return find

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from assetflow.llm.license_scan import BSD, BSD_CONDITIONS, scan_licenses
+from assetflow.llm.license_scan import BSD, BSD_CONDITIONS, NOTICES, NoticeFinder, scan_licenses
 
 TEXTS = {
     1: ("Words first.\nReleased under the MIT License.\nMore words.", ["MIT"]),
@@ -91,3 +91,12 @@ def test_small_words_differ_but_names_do_not(spark):
     docs = spark.createDataFrame([(i, f"{t} More words follow.") for i, (t, _) in enumerate(WORDINGS)], "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
     assert [(t, got[i]) for i, (t, _) in enumerate(WORDINGS)] == WORDINGS
+
+
+def test_every_template_that_fits_is_confirmed():
+    """A notice is found beside another one, although many templates compress the words around it."""
+    text = "All rights reserved. Released under the MIT License. See the license file for the full license text."
+    found = {name for name, *_ in NoticeFinder(NOTICES, 0.1).find(text)}
+    assert found == {"LicenseRef-All-Rights-Reserved", "MIT"}
+    lost = [name for name, notice in NOTICES if name not in {n for n, *_ in NoticeFinder(NOTICES, 0.1).find(f"All rights reserved.\n{notice}")}]
+    assert lost == []
