@@ -17,7 +17,11 @@ DIGITS = r"^[0-9]+$"
 
 
 def parse_body(body: str | Column = "body") -> Column:
-    """The body as a VARIANT; NULL for malformed or empty text."""
+    """The body as a VARIANT; NULL for malformed or empty text.
+
+    A body that repeats a key counts as malformed.  Sessions that set ``spark.sql.variant.allowDuplicateKeys`` to true
+    accept it and take the last value.
+    """
     col = F.col(body) if isinstance(body, str) else body
     return F.try_parse_json(col)
 

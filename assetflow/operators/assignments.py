@@ -374,22 +374,33 @@ def remove_job_devices(commands: DataFrame, jobs: DataFrame, devices: DataFrame,
 
     Returns (outcome, tables) where outcome has job_id, device_id, removed.
     """
-    pairs = command_log(commands).where(F.col("act") == RETURN).select("job_id", "device_id").distinct()
-    stored = job_devices.select("job_id", "device_id").distinct().withColumn("removed", F.lit(True))
-    outcome = pairs.join(stored, ["job_id", "device_id"], "left").select(
-        "job_id", "device_id", F.coalesce(F.col("removed"), F.lit(False)).alias("removed")
+    log = command_log(commands).where(F.col("act") == RETURN)
+    pairs = log.groupBy("job_id", "device_id").agg(F.min("seq").alias("_seq"), F.min_by("ts", "seq").alias("_ts"))
+    stored = job_devices.groupBy("job_id", "device_id").agg(
+        F.lit(True).alias("removed"), F.coalesce(F.bool_or(F.col("status") == "assigned"), F.lit(False)).alias("_was_open")
     )
-    outcome = materialize(outcome)
-    removed = outcome.where("removed").select("job_id", "device_id")
+    outcome = pairs.join(stored, ["job_id", "device_id"], "left").withColumn("removed", F.coalesce(F.col("removed"), F.lit(False)))
+    found = materialize(outcome)
+    outcome = found.select("job_id", "device_id", "removed")
+    removed = found.where("removed")
     kept = job_devices.join(removed, ["job_id", "device_id"], "left_anti")
     open_now = kept.where(F.col("status") == "assigned")
-    lost_jobs = removed.select(F.col("job_id").alias("id")).distinct().withColumn("_lost", F.lit(True))
+    # A job's updated_at moves to the last removal of an open pair, or to the first removal if that corrects a stale count.
+    lost_jobs = removed.groupBy(F.col("job_id").alias("id")).agg(
+        F.lit(True).alias("_lost"),
+        F.max(F.when(F.col("_was_open"), F.struct("_seq", "_ts")))["_ts"].alias("_last"),
+        F.min(F.struct("_seq", "_ts"))["_ts"].alias("_first"),
+    )
+    recount = F.coalesce(F.col("_open"), F.lit(0)).cast("int")
+    corrected = F.when(~F.col("device_count").eqNullSafe(recount), F.col("_first"))
     per_job = open_now.groupBy(F.col("job_id").alias("id")).agg(F.count(F.lit(1)).alias("_open"))
     jb = jobs.join(lost_jobs, "id", "left").join(per_job, "id", "left")
     new_jobs = jb.select(
         *[
-            F.when(F.col("_lost").isNotNull(), F.coalesce(F.col("_open"), F.lit(0)).cast("int")).otherwise(F.col(c)).alias(c)
+            F.when(F.col("_lost").isNotNull(), recount).otherwise(F.col(c)).alias(c)
             if c == "device_count"
+            else F.coalesce(F.col("_last"), corrected, F.col(c)).alias(c)
+            if c == "updated_at"
             else F.col(c)
             for c in jobs.columns
         ]

@@ -74,3 +74,34 @@ def product_profit(
         *[F.coalesce(F.sum(c), zero).cast(MONEY).alias(c) for c in ("income", "maintenance")],
     )
     return sums.withColumn("profit", (F.col("income") - F.col("maintenance")).cast(MONEY))
+
+
+def demand_forecast(devices: DataFrame, job_devices: DataFrame, first_day, last_day, weeks: int = 13) -> DataFrame:
+    """Expected and actual rentals of each device type on each day from ``first_day`` to ``last_day``.
+
+    A day's forecast is the mean of the same weekday over the last ``weeks`` weeks before ``first_day``; later rentals have no
+    part in it.
+    """
+    first, last = date_lit(first_day), date_lit(last_day)
+    shown = sized_broadcast(shown_spellings(devices, "type"))
+    typed = devices.join(shown, F.col("type").eqNullSafe(F.col("_spelling"))).select(F.col("id").alias("device_id"), F.col("_shown").alias("type"))
+    day = F.to_date("assigned_at")
+    rentals = job_devices.where(day.between(F.date_sub(first, 7 * weeks), last)).select("device_id", day.alias("day"))
+    counts = rentals.join(sized_broadcast(typed), "device_id").groupBy("type", "day").agg(F.count(F.lit(1)).alias("n"))
+    # Each day of the forecast takes its own rentals and those of its weekday before the first day.
+    past = F.col("day") < first
+    ahead = F.pmod(F.datediff(F.col("day"), first), F.lit(7))
+    same_weekday = F.sequence(F.date_add(first, ahead), F.greatest(last, F.date_add(first, ahead)), F.expr("INTERVAL 7 DAYS"))
+    target = F.explode(F.when(past, same_weekday).otherwise(F.array("day")))
+    parts = counts.select("type", target.alias("day"), F.when(past, F.col("n")).alias("before"), F.when(~past, F.col("n")).alias("actual"))
+    grid = typed.select("type").distinct().select("type", F.explode(F.sequence(first, last)).alias("day"))
+    nothing = F.lit(None).cast("long")
+    return (
+        parts.unionByName(grid.select("type", "day", nothing.alias("before"), nothing.alias("actual")))
+        .where(F.col("day") <= last)
+        .groupBy("day", "type")
+        .agg(
+            F.coalesce(F.sum("actual"), F.lit(0)).alias("actual"),
+            (F.coalesce(F.sum("before"), F.lit(0)) / F.lit(weeks)).cast("double").alias("forecast"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assetflow.operators.locations import location_history
-from assetflow.operators.products import peak_demand, product_profit
+from assetflow.operators.products import demand_forecast, peak_demand, product_profit
 from assetflow.plans import params as P
 from assetflow.plans.common import load
 
@@ -47,6 +47,23 @@ def run_product_profit(spark: SparkSession, base: str) -> DataFrame:
     return product_profit(*load(spark, base, "devices", "job_devices", "device_rates", "maintenance_log"), *P.PROFIT_PERIOD)
 
 
+DEMAND_FORECAST_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+kinds AS (SELECT id, type, lower(strip_accents(replace(rtrim(type), 'ß', 'ss'))) AS k FROM devices),
+types AS (SELECT k, min(type) AS type FROM kinds GROUP BY k),
+rentals AS (SELECT t.k, CAST(jd.assigned_at AS DATE) AS day FROM job_devices jd JOIN kinds t ON t.id = jd.device_id)
+SELECT d.day, t.type,
+  (SELECT count(*) FROM rentals r WHERE r.k IS NOT DISTINCT FROM t.k AND r.day = d.day) AS actual,
+  (SELECT count(*) FROM rentals r WHERE r.k IS NOT DISTINCT FROM t.k AND r.day < DATE '2024-06-01' AND r.day >= DATE '2024-03-02'
+   AND dayofweek(r.day) = dayofweek(d.day)) / 13.0 AS forecast
+FROM types t CROSS JOIN days d
+"""
+
+
+def run_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return demand_forecast(*load(spark, base, "devices", "job_devices"), *P.DEMAND_MONTH)
+
+
 LOCATION_HISTORY_SQL = """
 WITH s AS (SELECT DISTINCT id, device_id, scan_timestamp AS ts, location, lower(strip_accents(replace(rtrim(location), 'ß', 'ss'))) AS k
            FROM scans WHERE device_id IS NOT NULL AND scan_timestamp IS NOT NULL AND trim(location) <> ''),

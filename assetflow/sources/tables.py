@@ -25,10 +25,6 @@ def read_table(spark: SparkSession, name: str, base: str, fmt: str = "parquet")
     return reader.format(fmt).load(f"{base.rstrip('/')}/{name}")
 
 
-def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, name, base) for name in names}
-
-
 def read_jdbc_table(
     spark: SparkSession,
     name: str,

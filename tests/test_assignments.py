@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assetflow.operators import assignments as A
 from assetflow.plans.common import load
 from assetflow.schemas import columns_of, schema_of
+from tests.edge_tables import edge_tables
 from tests.sequential_model import replay_model, replay_rows
 
 TABLES = ("assign_commands", "jobs", "devices", "job_devices")
@@ -96,3 +97,14 @@ def test_remove_job_devices_tidies_jobs_and_devices(spark, data_dir, scale):
     for dev, status in before.items():
         freed = dev in lost_devices and status == "in_use" and dev not in open_devices
         assert after[dev] == ("available" if freed else status)
+
+
+def test_removals_move_their_jobs(spark):
+    """Made-up commands: the first removes an open pair of job 1, the second a returned pair of job 4, whose stored count is stale."""
+    t = edge_tables(spark)
+    at = dt.datetime(2024, 2, 1, 9)
+    commands = spark.createDataFrame([(1, at, "return", 1, 1, None, None), (2, at, "return", 4, 4, None, None)], schema_of("assign_commands"))
+    outcome, tables = A.remove_job_devices(commands, t["jobs"], t["devices"], t["job_devices"])
+    assert outcome.where("removed").count() == 2
+    jobs = {r["id"]: (r["device_count"], r["updated_at"]) for r in tables["jobs"].collect()}
+    assert jobs[1] == (1, at) and jobs[4] == (0, at)

@@ -7,7 +7,7 @@ import datetime as dt
 from assetflow.operators import changes as CH
 from assetflow.operators import listings as L
 from assetflow.operators import views as V
-from assetflow.operators.constraints import apply_job_defaults
+from assetflow.operators.constraints import apply_job_defaults, validate_records
 from assetflow.plans import changes as plans
 from assetflow.config import output_root
 from assetflow.schemas import schema_of
@@ -62,3 +62,17 @@ def test_audit_rows_gather_in_one_table(spark, data_dir):
     before = [plans.run_audit_changes(spark, f"{data_dir}/sf0.001").count() for _ in range(2)]
     table = spark.read.parquet(f"{output_root(spark)}/audit_log")
     assert table.count() >= sum(before) > 0 and table.select("run").distinct().count() >= 2
+
+
+def test_a_repeated_key_is_malformed_unless_the_session_allows_it(spark):
+    """The body is made up for the test."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    log = requests(spark, '{"title": "x", "title": "y"}')
+    valid = [validate_records(log).first()["valid"]]
+    spark.conf.set(name, "true")
+    try:
+        created = CH.create_jobs(log, edge_tables(spark)["jobs"]).tables["jobs"].where("title = 'y'")
+        valid.append(created.count() == 1)
+    finally:
+        spark.conf.unset(name)
+    assert valid == [False, True]
