@@ -37,7 +37,8 @@ def _bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
 
-def _unused(name: str, columns: Sequence[str]) -> str:
+def unused_name(name: str, columns: Sequence[str]) -> str:
+    """``name``, with as many underscores as it takes to differ from all ``columns``."""
     while name.lower() in {c.lower() for c in columns}:
         name += "_"
     return name
@@ -79,7 +80,7 @@ def _with_leaf(docs: DataFrame, max_bytes: int, name: str) -> DataFrame:
     """
     out, leaves = docs, []
     for bits, directory in shard_directories(docs, max_bytes):
-        cell, leaf = _unused("cell", out.columns), _unused(f"leaf_{bits}", out.columns)
+        cell, leaf = unused_name("cell", out.columns), unused_name(f"leaf_{bits}", out.columns)
         rows = sized_broadcast(directory.select(F.col("cell").alias(cell), F.col("leaf").alias(leaf)))
         out = out.join(rows, _prefix(_spot(), bits) == F.col(cell), "left").drop(cell)
         leaves.append(F.col(leaf))
@@ -108,8 +109,8 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = 16 << 20) -> None:
 
     A shard is small by construction, so one task can write it whole.
     """
-    leaf = _unused("leaf", docs.columns)
-    folder = _unused("shard", docs.columns)
+    leaf = unused_name("leaf", docs.columns)
+    folder = unused_name("shard", docs.columns)
     named = _with_leaf(docs, max_bytes, leaf).withColumn(folder, F.concat(F.lit("b"), F.col(leaf)["shard"])).drop(leaf)
     named.repartition(folder).write.partitionBy(folder).parquet(path)
 
@@ -119,14 +120,14 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     The name of a document's shard comes last, in a column ``shard``, or ``shard_`` where the documents have such a column.
     """
-    folder = _unused("shard", schema.names)
+    folder = unused_name("shard", schema.names)
     stored = spark.read.schema(StructType([*schema.fields, StructField(folder, StringType())])).parquet(path)
     return stored.withColumn(folder, F.expr(f"substring({folder}, 2)"))
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What the files of ``write_shards`` hold: one row per document with the columns of ``hash_shards``."""
-    shard = F.col(_unused("shard", schema.names)).alias("shard")
+    shard = F.col(unused_name("shard", schema.names)).alias("shard")
     stored = read_documents(spark, path, schema).select("doc_id", _bytes().alias("bytes"), _spot().alias("spot"), shard)
     stored = stored.withColumn("depth", F.length("shard"))
     sizes = materialize(stored.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_docs")))
