@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assetflow.config import checkpoint_dir
 from assetflow.llm.benchmark_overlap import benchmark_overlap
+from assetflow.llm.hash_shards import unused_name
 from assetflow.llm.jobs import table, tokenizer_file
 from assetflow.llm.language_id import UNDETERMINED, fit_language_model, language_of
 from assetflow.llm.near_duplicates import near_duplicates
@@ -30,13 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     predict = language_of(spark, model)
-    return docs.withColumn("_found", predict("text")).where(F.col("_found.lang_pred") != UNDETERMINED).select(*docs.columns)
+    return docs.where(predict("text")["lang_pred"] != UNDETERMINED)
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows that repeat a doc_id are one document, of which one row stays.
+    Rows that repeat a doc_id are one document, of which the row with the smallest text stays.  Rows without an id
+    are documents of their own and stay.
     """
     groups = near_duplicates(docs)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
@@ -44,21 +46,32 @@ def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+    row = unused_name("row", docs.columns)
+    smallest = F.min(F.struct("text", *[F.col(c).alias(f"c{k}") for k, c in enumerate(docs.columns)])).alias(row)
+    chosen = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(smallest)
+    single = kept.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return single.unionByName(chosen.select(*[F.col(row)[f"c{k}"].alias(c) for k, c in enumerate(docs.columns)]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = benchmark_overlap(docs, table(spark, folder, "benchmark"), column="_found")
-    return found.where("NOT _found.contaminated").select(*docs.columns)
+    found = unused_name("overlap", docs.columns)
+    marked = benchmark_overlap(docs, table(spark, folder, "benchmark"), column=found)
+    return marked.where(~F.col(found)["contaminated"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn."""
-    # One number per id, so that rows that repeat an id are not multiplied by the join.
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn.
+
+    Rows without an id are told apart by their text and source.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("text", "source"))
+    own, copies, copy = (unused_name(name, docs.columns) for name in ("own", "copies", "copy"))
+    # One number per key, so that rows that repeat it are not multiplied by the join.
+    mix = mix_sources(docs.select(key.alias("doc_id"), "text", "source"))
+    mix = mix.groupBy(F.col("doc_id").alias(own)).agg(F.max("copies").alias(copies)).where(F.col(copies) > 0)
+    taken = docs.join(mix, key == F.col(own))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
