@@ -3,7 +3,9 @@
 A passage around each word that hints at a license is compressed on its own and
 again with every known notice as a raw zstandard dictionary.  All notices that
 save bytes are candidates, and the one whose wording differs least is confirmed
-if the differences are within a small share of its words.
+if the differences are within a small share of its words.  "Licensed under", its
+variants and tags such as "SPDX-License-Identifier:" count as one opening, which
+may serve several names.
 """
 
 from __future__ import annotations
@@ -17,19 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-#: Licenses that notices call by name, by SPDX identifier.
-NAMES = [
-    ("MIT", "MIT License"),
-    ("Apache-2.0", "Apache License, Version 2.0"),
-    ("BSD-2-Clause", "BSD 2-Clause License"),
-    ("BSD-3-Clause", "BSD 3-Clause License"),
-    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+#: Kinds of Creative Commons licenses, with their names in full.
+CC = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 GNU = [
     ("GPL-2.0", "GNU General Public License", "2"),
@@ -38,6 +35,32 @@ GNU = [
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 ]
+#: Names that notices call licenses by, with the SPDX identifier of each.
+NAMES = [
+    ("MIT", "MIT License"),
+    ("MIT", "MIT"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache 2.0"),
+    *((f"BSD-{n}-Clause", name) for n in (2, 3) for name in (f"BSD {n}-Clause", f"BSD {n}-Clause License", f"{n}-Clause BSD")),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "MPL 2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("EPL-2.0", "EPL 2.0"),
+    ("ISC", "ISC License"),
+    ("ISC", "ISC"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSL-1.0", "BSL 1.0"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC0-1.0", "CC0"),
+    *(
+        (f"CC-{kind}-{version}", f"{name} {version}")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for kind, full in CC
+        for name in (f"CC {kind}", f"Creative Commons {full}")
+    ),
+    *((spdx, f"{name}, version {version}") for spdx, name, version in GNU),
+    *((spdx, f"{spdx.split('-')[0]}{v}{version}") for spdx, _, version in GNU for v in (" ", "v")),
+]
 BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
     " conditions are met"
@@ -49,11 +72,7 @@ BSD_CONDITIONS = (
 )
 #: Wording of common notices by SPDX identifier; what has none takes a name of the form that SPDX leaves to users.
 NOTICES = [
-    *(
-        (spdx, f"{opening} the {name}.")
-        for spdx, name in [*NAMES, *((spdx, f"{name}, version {version}") for spdx, name, version in GNU)]
-        for opening in ("Released under", "Licensed under", "This work is licensed under", "Licensed under the terms of")
-    ),
+    *((spdx, f"Licensed under the {name}.") for spdx, name in NAMES),  # in place of every OPENING
     *(
         (
             spdx,
@@ -72,6 +91,12 @@ NOTICES = [
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"
+        " that the above copyright notice and this permission notice appear in all copies.",
+    ),
     (
         "BSD-2-Clause",
         f"{BSD}: {BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED"
@@ -92,18 +117,59 @@ NOTICES = [
 ]
 #: Words that tell one license from another, besides numbers.
 TELLING = frozenset(
-    "mit apache bsd clause gnu general lesser library affero mozilla eclipse cc creative commons attribution noncommercial"
-    " sharealike noderivatives nc sa nd no".split()
+    "mit apache bsd clause general lesser library affero gpl lgpl agpl gplv lgplv agplv mozilla mpl eclipse epl isc boost bsl cc creative"
+    " commons attribution noncommercial sharealike noderivatives by nc sa nd no".split()
 )
 #: Words that come and go in short notices without changing what they say.
-SMALL = frozenset("a an the this these is are work licensed released distributed terms of version v".split())
-HINT = re.compile(r"licen[cs]e|permission is hereby|redistribut|reserved|reproduced|\bcc\b|\bgnu\b", re.IGNORECASE)
-WORD = re.compile(r"[^\W\d_]+|\d+")
+SMALL = frozenset("a an the this these is are work licensed released distributed terms of version v gnu osi approved".split())
+#: Words between two names that share an opening, ends of a name among them.
+JOINING = frozenset("and or the a an either under 0 later only any version license licence international unported generic".split())
+HINT = re.compile(r"licen[cs]e|permission (?:is hereby|to use)|redistribut|reserved|reproduced|source code form|\bcc\b|\bgnu\b", re.IGNORECASE)
+#: What introduces the name of a license: a grant, or the tag of a file header or package description.
+OPENING = (
+    r"(?:this\W+work\W+is\W+)?(?:licen[cs]ed|released|distributed|published|available|provided|offered)\W+under\b"
+    r"(?:\W+(?:the|a|an|either|both|terms|conditions|of)\b)*"
+    r"|(?:spdx-)?licen[cs]e(?:-identifier)?[\"']?\s*[:=]"
+)
+WORD = re.compile(rf"(?P<opening>{OPENING})|[^\W\d_]+|\d+", re.IGNORECASE)
+#: Before a notice, words that deny it; after it, what makes its name that of another license.
+DENIED = re.compile(r"(?:\b(?:not|never|nor|no\s+longer|cannot)|n['\u2019]t)(?:\s+(?:be|been|yet|currently))*\s+$", re.IGNORECASE)
+GOES_ON = re.compile(r"-\d|(?<=\d)\.\d*[1-9]|[-\s](?:style|like|compatible)\b", re.IGNORECASE)
+SENTENCE_END = re.compile(r"[.!?;]\s|\n\s*\n")
 FOUND = ArrayType(
     StructType().add("license", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("changes", ArrayType(StringType()))
 )
 
 
+class Words:
+    """The words of a stretch of text in lower case, with their places; every opening reads "licensed under"."""
+
+    def __init__(self, text: str, start: int = 0, end: int | None = None) -> None:
+        self.text = text
+        self.words: list[str] = []
+        self.places: list[tuple[int, int]] = []
+        for m in WORD.finditer(text, start, len(text) if end is None else end):
+            words = ["licensed", "under"] if m["opening"] else [m[0].lower()]
+            self.words += words
+            self.places += [m.span()] * len(words)
+
+    def denied(self, first: int) -> bool:
+        start = self.places[first][0]
+        return bool(DENIED.search(self.text[max(0, start - 40) : start]))
+
+    def goes_on(self, end: int) -> bool:
+        return bool(GOES_ON.match(self.text, self.places[end - 1][1]))
+
+    def next_name(self, end: int) -> int | None:
+        """The word after ``end`` at which another name may follow in the same sentence."""
+        for k in range(end, len(self.words)):
+            if SENTENCE_END.search(self.text, self.places[k - 1][1], self.places[k][0]):
+                return None
+            if self.words[k] not in JOINING:
+                return k
+        return None
+
+
 class NoticeFinder:
     """Finds notices in one text after another."""
 
@@ -113,7 +179,7 @@ class NoticeFinder:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, text in notices:
-            words = [w.lower() for w in WORD.findall(text)]
+            words = Words(text).words
             raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.notices.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=raw)))
         self.reach = max(len(words) for _, words, _ in self.notices)
@@ -123,9 +189,9 @@ class NoticeFinder:
     def find(self, text: str) -> list[tuple[str, int, int, list[str]]]:
         out: list[tuple[str, int, int, list[str]]] = []
         for start, end in self._passages(text):
-            places = [m.span() for m in WORD.finditer(text, start, end)]
-            words = [text[a:b].lower() for a, b in places]
-            out += [(name, places[a][0], places[b - 1][1], changes) for name, a, b, changes in self._confirm(words)]
+            passage = Words(text, start, end)
+            places = passage.places
+            out += [(name, places[a][0], places[b - 1][1], changes) for name, a, b, changes in self._confirm(passage)]
         return out
 
     def _passages(self, text: str) -> list[tuple[int, int]]:
@@ -140,37 +206,61 @@ class NoticeFinder:
                 out.append((a, b))
         return out
 
-    def _confirm(self, words: list[str]) -> list[tuple[str, int, int, list[str]]]:
-        """Notices within the words as (name, first word, end, changes), best first at each place."""
+    def _confirm(self, passage: Words) -> list[tuple[str, int, int, list[str]]]:
+        """Notices within the passage as (name, first word, end, changes), best first at each place."""
         out = []
-        spots = [i for i, w in enumerate(words) if HINT.match(w) or w == "permission"]
+        words = passage.words
         taken = 0
-        for spot in spots:
+        for spot in [i for i, w in enumerate(words) if HINT.match(w) or w in ("permission", "source")]:
             if spot < taken:
                 continue
             low, high = max(taken, spot - self.reach), min(len(words), spot + self.reach)
-            fitting: set[int] = set()
-            # Short notices stand out in a narrow window, and notices that share their middle in a wide one.
-            for before, after in ((6, 6), (12, 40)):
-                near = " ".join(words[max(low, spot - before) : min(high, spot + after)]).encode()
-                alone = len(self.plain.compress(near))
-                fitting |= {k for k, (_, _, c) in enumerate(self.notices) if len(c.compress(near)) < alone}
-            fits = []
-            present = Counter(words[low:high])
-            for k in sorted(fitting):
-                name, notice, _ = self.notices[k]
-                # No wording can leave out fewer words than those that are not there at all.
-                if (self.counts[k] - present).total() > most_changes(notice, self.tolerance):
-                    continue
-                a, b, changes = wording(words[low:high], notice, spot - low)
-                if a <= spot - low < b and same_license(notice, changes, self.tolerance):
-                    fits.append((-len(notice), len(changes), name, low + a, low + b, changes))
-            if fits:
-                _, _, name, a, b, changes = min(fits)
-                out.append((name, a, b, changes))
-                taken = b
+            fits = [f for f in self._fits(words[low:high], spot - low) if not passage.goes_on(low + f[2])]
+            if not fits:
+                continue
+            name, a, b, changes = fits[0]
+            found = [(name, low + a, low + b, changes)]
+            taken = low + b
+            if words[low + a : low + a + 2] == ["licensed", "under"]:
+                found += self._further_names(passage, taken)
+                taken = found[-1][2]
+            if not passage.denied(low + a):
+                out += found
+        return out
+
+    def _further_names(self, passage: Words, end: int) -> list[tuple[str, int, int, list[str]]]:
+        """Names after a notice that share its opening, each read as if the opening stood before it."""
+        out: list[tuple[str, int, int, list[str]]] = []
+        while (first := passage.next_name(end)) is not None:
+            words = ["licensed", "under", *passage.words[first : first + self.reach]]
+            fits = [f for f in self._fits(words, 0) if f[2] > 2 and not passage.goes_on(first + f[2] - 2)]
+            if not fits:
+                break
+            name, _, b, changes = fits[0]
+            end = first + b - 2
+            out.append((name, first, end, changes))
         return out
 
+    def _fits(self, words: list[str], spot: int) -> list[tuple[str, int, int, list[str]]]:
+        """Notices around word ``spot`` that save bytes and keep their wording, the longest and then the closest first."""
+        fitting: set[int] = set()
+        # Short notices stand out in a narrow window, and notices that share their middle in a wide one.
+        for before, after in ((6, 6), (12, 40)):
+            near = " ".join(words[max(0, spot - before) : spot + after]).encode()
+            alone = len(self.plain.compress(near))
+            fitting |= {k for k, (_, _, c) in enumerate(self.notices) if len(c.compress(near)) < alone}
+        fits = []
+        present = Counter(words)
+        for k in sorted(fitting):
+            name, notice, _ = self.notices[k]
+            # No wording can leave out fewer words than those that are not there at all.
+            if (self.counts[k] - present).total() > most_changes(notice, self.tolerance):
+                continue
+            a, b, changes = wording(words, notice, spot)
+            if a <= spot < b and same_license(notice, changes, self.tolerance):
+                fits.append((-len(notice), len(changes), name, a, b, changes))
+        return [tuple(fit[2:]) for fit in sorted(fits)]
+
 
 def same_license(notice: list[str], changes: list[str], tolerance: float) -> bool:
     """Whether a notice with these changed words still names the same license.
@@ -220,7 +310,9 @@ def license_notices(notices: list[tuple[str, str]] | None = None, tolerance: flo
     """A function of a text column that gives the notices found: license, start, end (characters) and changed words.
 
     A notice is confirmed if at most ``tolerance`` of its words differ, and none that tells
-    its license from another; see ``same_license``.  Null and empty texts have none.
+    its license from another; see ``same_license``.  Names that share one opening are
+    notices of their own, and a notice that the text denies ("not licensed under") is none.
+    Null and empty texts have none.
     """
     finders: list[NoticeFinder] = []
 

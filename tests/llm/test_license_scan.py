@@ -70,10 +70,29 @@ WORDINGS = [
     ("Licensed under the Apache License, v2.0", ["Apache-2.0"]),
     ("Released under CC BY 4.0", ["CC-BY-4.0"]),
     ("Licensed under a CC BY-NC-SA 4.0 license", ["CC-BY-NC-SA-4.0"]),
-    ("Licensed under CC BY 3.0", []),
+    ("Licensed under CC BY 3.0", ["CC-BY-3.0"]),
+    ("Licensed under CC BY 7.0", []),
     ("Licensed under the MIT-0 License.", []),
     ("An article on the MIT License and the Apache License.", []),
-    ("Licensed under the Mozilla Public License, Version 2.0.", []),
+    ("Licensed under the Mozilla Public License, Version 2.0.", ["MPL-2.0"]),
+    ("Licensed under the Mozilla Public License, Version 7.0.", []),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("Released under the ISC license.", ["ISC"]),
+    ("This work is licensed under CC0 1.0 Universal.", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Licensed under the MIT License and the Apache License 2.0.", ["Apache-2.0", "MIT"]),
+    ("Dual licensed under the MIT and GPL version 2 licenses.", ["GPL-2.0", "MIT"]),
+    ("Licensed under GPL-2.0-or-later, MIT/Apache-2.0 or the BSD 3-Clause License.", ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "MIT"]),
+    ("Licensed under the MIT License. The Apache License 2.0 is longer.", ["MIT"]),
+    ("SPDX-License-Identifier: MIT", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause)", ["BSD-2-Clause", "GPL-2.0"]),
+    ('"license": "ISC",', ["ISC"]),
+    ("License: GPLv3", ["GPL-3.0"]),
+    ("Licensed under GPL-3.0", ["GPL-3.0"]),
+    ("This file is not licensed under the MIT License or the Apache License 2.0.", []),
+    ("It isn't released under the GNU General Public License, version 3.", []),
+    ("Do not copy. Licensed under the MIT License.", ["MIT"]),
+    ("Released under an MIT-style license.", []),
     ("This work is licensed under the GNU Free Documentation License, version 3.", []),
     ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
     ("This work is licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
@@ -100,3 +119,11 @@ def test_every_template_that_fits_is_confirmed():
     assert found == {"LicenseRef-All-Rights-Reserved", "MIT"}
     lost = [name for name, notice in NOTICES if name not in {n for n, *_ in NoticeFinder(NOTICES, 0.1).find(f"All rights reserved.\n{notice}")}]
     assert lost == []
+
+
+def test_names_that_share_an_opening_have_places_of_their_own():
+    text = "Released under the MIT License and the Apache License 2.0."
+    assert [(name, text[a:b]) for name, a, b, _ in NoticeFinder(NOTICES, 0.1).find(text)] == [
+        ("MIT", "Released under the MIT License"),
+        ("Apache-2.0", "Apache License 2.0"),
+    ]
