@@ -28,5 +28,6 @@ BACKLOG_DAYS = 14
 PROFIT_PERIOD = ("2024-01-01", "2024-06-30")
 DEMAND_MONTH = ("2024-06-01", "2024-06-30")
 INVOICE_MONTH = ("2024-06-01", "2024-06-30")
+PLAN_FROM = "2024-07-01"
 FORECAST_DAYS = ("2024-07-01", "2024-07-30")
 STREAM_FILES_PER_BATCH = 100

@@ -1,9 +1,10 @@
-"""Product and location jobs: demand, profit and the places where devices were seen."""
+"""Product and location jobs: demand, profit, planned bookings and the places where devices were seen."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assetflow.operators.booking_plan import booking_plan
 from assetflow.operators.locations import location_history
 from assetflow.operators.products import demand_forecast, peak_demand, product_profit
 from assetflow.plans import params as P
@@ -76,3 +77,7 @@ FROM stays GROUP BY device_id, stay
 
 def run_location_history(spark: SparkSession, base: str) -> DataFrame:
     return location_history(*load(spark, base, "scans"))
+
+
+def run_booking_plan(spark: SparkSession, base: str) -> DataFrame:
+    return booking_plan(*load(spark, base, "job_devices", "jobs", "devices"), P.PLAN_FROM)
