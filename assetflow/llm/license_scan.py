@@ -118,7 +118,7 @@ NOTICES = [
 #: Words that tell one license from another, besides numbers.
 TELLING = frozenset(
     "mit apache bsd clause general lesser library affero gpl lgpl agpl gplv lgplv agplv mozilla mpl eclipse epl isc boost bsl cc creative"
-    " commons attribution noncommercial sharealike noderivatives by nc sa nd no".split()
+    " commons attribution noncommercial sharealike noderivatives nc sa nd no".split()
 )
 #: Words that come and go in short notices without changing what they say.
 SMALL = frozenset("a an the this these is are work licensed released distributed terms of version v gnu osi approved".split())
