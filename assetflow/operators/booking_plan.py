@@ -102,15 +102,15 @@ def booking_plan(job_devices: DataFrame, jobs: DataFrame, devices: DataFrame, fr
         bookings.join(planned, "pair_id", "left_anti").join(named, "device_id").join(cells, "product").select("pair_id", "product", "cells", "first", "last")
     )
     columns = ["product", "cell", "kind", "device_id", "pair_id", "first", "last"]
+    zero = F.lit(0).cast("bigint")
+    units = usable.select("product", "cell", F.lit(DEVICE).alias("kind"), "device_id", zero.alias("pair_id"), F.lit(0).alias("first"), F.lit(0).alias("last"))
     turn = 0
     while not waiting.isEmpty():
         tried = waiting.withColumn("cell", F.expr(f"int(pmod(xxhash64(pair_id) + {turn}, cells))"))
-        day = F.lit(0)
         rows = (
-            usable.select("product", "cell", F.lit(DEVICE).alias("kind"), "device_id", F.lit(0).cast("bigint").alias("pair_id"), day.alias("first"), day.alias("last"))
-            .unionByName(planned.join(usable, "device_id").withColumn("kind", F.lit(PLANNED)).select(*columns))
+            units.unionByName(planned.join(usable, "device_id").withColumn("kind", F.lit(PLANNED)).select(*columns))
             .join(tried.select("product", "cell").distinct(), ["product", "cell"], "left_semi")
-            .unionByName(tried.withColumn("kind", F.lit(WAITING)).withColumn("device_id", F.lit(0).cast("bigint")).select(*columns))
+            .unionByName(tried.withColumn("kind", F.lit(WAITING)).withColumn("device_id", zero).select(*columns))
         )
         ordered = rows.repartition("product", "cell").sortWithinPartitions("product", "cell", "kind", "first", "pair_id")
         placed = materialize(ordered.mapInPandas(place, planned.schema))
