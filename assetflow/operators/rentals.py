@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from assetflow.functions.time import calendar_days, date_lit, ts_lit
 from assetflow.operators.base import OPEN, distinct_scans, left_join_nullable_key, open_pairs
 
 MONEY = "decimal(20,2)"
-WEEK_DAYS = 7
+PERIOD_DAYS = 28
 
 
 def shown_spellings(df: DataFrame, column: str) -> DataFrame:
@@ -151,42 +154,69 @@ def availability_forecast(devices: DataFrame, job_devices: DataFrame, jobs: Data
     )
 
 
-def _week(c: str | Column) -> Column:
-    return F.floor(F.unix_date(F.to_date(c)) / WEEK_DAYS)
+def _period(c: str | Column) -> Column:
+    return F.floor(F.unix_date(F.to_date(c)) / PERIOD_DAYS)
 
 
 def jobs_of_scans(scans: DataFrame, job_devices: DataFrame) -> DataFrame:
     """scan ``id`` and ``job_id`` for scans without a job whose device was out on one at that moment.
 
-    Of several assignments the latest counts, then the highest id.  Scans meet
-    assignments by device and week, so a device scanned very often spreads over
-    many tasks and a scan is compared only with assignments of its own week.
+    Of several assignments the latest counts, then the highest id.  The scans and
+    assignments of a device are read through once in the order of their times, so
+    the work grows with their number and not with their pairs.  Each period of
+    four weeks is read by itself: a device scanned very often spreads over many tasks.
     """
     missing = scans.where(
         F.col("job_id").isNull() & F.col("device_id").isNotNull() & F.col("scan_timestamp").isNotNull()
-    ).select("id", "device_id", "scan_timestamp").distinct()
-    latest = missing.agg(F.max("scan_timestamp")).first()[0]
+    ).select("device_id", F.col("scan_timestamp").alias("at"), "id")
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in missing.agg(F.min("at"), F.max("at")).first())
     still_out = F.coalesce(F.col("status") == OPEN, F.lit(False))
     held = job_devices.select(
         "device_id",
-        F.struct("assigned_at", F.col("id").alias("pair_id"), F.col("job_id").alias("found")).alias("pair"),
-        F.col("assigned_at").alias("_from"),
-        F.when(still_out, F.lit(latest).cast("timestamp_ntz")).otherwise(F.col("returned_at")).alias("_to"),
-    ).where(F.col("_from") <= F.col("_to"))
-    by_week = held.withColumn("_week", F.explode(F.sequence(_week("_from"), _week("_to"))))
-    return (
-        missing.withColumn("_week", _week("scan_timestamp"))
-        .join(by_week, ["device_id", "_week"])
-        .where(F.col("scan_timestamp").between(F.col("_from"), F.col("_to")))
-        .groupBy("id")
-        .agg(F.max("pair").alias("pair"))
-        .select("id", F.col("pair.found").alias("found"))
+        F.col("assigned_at").alias("at"),
+        "id",
+        F.when(still_out | (F.col("returned_at") > last), last).otherwise(F.col("returned_at")).alias("until"),
+        F.col("job_id").alias("found"),
+    ).where(F.col("device_id").isNotNull() & (F.col("at") <= F.col("until")) & (F.col("until") >= first))
+    by_period = held.withColumn("period", F.explode(F.sequence(_period(F.greatest("at", first)), _period("until"))))
+    events = by_period.unionByName(missing.withColumn("period", _period("at")), allowMissingColumns=True)
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, out = None, []  # assignments that may hold a later scan, the latest last; each ends before those below it
+        for batch in batches:
+            columns = [batch.column(c).cast(pa.int64()).to_pylist() for c in ("device_id", "period", "at", "id", "until", "found")]
+            rows = []
+            for device, period, at, key, until, found in zip(*columns, strict=True):
+                if (device, period) != group:
+                    group, out = (device, period), []
+                if until is None:
+                    while out and out[-1][0] < at:
+                        out.pop()
+                    if out:
+                        rows.append((key, *out[-1][1:]))
+                else:
+                    while out and out[-1][0] <= until:
+                        out.pop()
+                    out.append((until, at, key, found))
+            ids, *pair = zip(*rows, strict=True) if rows else ((), (), (), ())
+            kinds = (pa.timestamp("us"), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), *(pa.array(c, pa.int64()).cast(k) for c, k in zip(pair, kinds, strict=True))],
+                ["id", "assigned_at", "pair_id", "found"],
+            )
+
+    ordered = events.repartition("device_id", "period").sortWithinPartitions(
+        "device_id", "period", "at", F.col("until").isNull(), "id"
     )
+    pairs = ordered.mapInArrow(holders, "id long, assigned_at timestamp_ntz, pair_id long, found long")
+    latest = pairs.groupBy("id").agg(F.max(F.struct("assigned_at", "pair_id", "found")).alias("pair"))
+    return latest.select("id", F.col("pair.found").alias("found"))
 
 
 def attribute_scans(scans: DataFrame, found: DataFrame) -> DataFrame:
     """The scan log with missing job ids filled from ``found``, plus ``source``: stored, derived or none."""
-    joined = distinct_scans(scans).join(found, "id", "left")
+    # Dealt by id first, the rows stay where they are for both steps.
+    joined = distinct_scans(scans.repartition("id")).join(found, "id", "left")
     source = F.when(F.col("job_id").isNotNull(), "stored").when(F.col("found").isNotNull(), "derived").otherwise("none")
     filled = [F.coalesce("job_id", "found").alias(c) if c == "job_id" else F.col(c) for c in scans.columns]
     return joined.select(*filled, source.alias("source"))

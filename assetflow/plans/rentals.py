@@ -106,7 +106,7 @@ def run_scan_job_attribution(spark: SparkSession, base: str) -> DataFrame:
     scans, job_devices = load(spark, base, "scans", "job_devices")
     found = materialize(R.jobs_of_scans(scans, job_devices))
     R.attribute_scans(scans, found).drop("source").write.parquet(new_run_dir(spark, "scan_job_attribution") + "/scans")
-    return R.attribute_scans(scans.select("id", "device_id", "job_id"), found).select("id", "job_id", "source")
+    return R.attribute_scans(scans.select("id", "job_id"), found)
 
 
 def run_current_scans(spark: SparkSession, base: str) -> DataFrame:
