@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 import time
 from datetime import datetime, timedelta
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from assetflow.operators.rentals import jobs_of_scans
 from assetflow.schemas import schema_of
+from assetflow.streaming.handover import run_handover_check
+from assetflow.streaming.runner import file_stream
 
 ROWS = 100_000
 LIMIT_S = 60
@@ -46,6 +49,19 @@ def test_jobs_of_scans_of_a_busy_device(busy):
     assert time.monotonic() - began < LIMIT_S
 
 
+def test_handover_check_of_a_busy_device(spark, busy):
+    scans, pairs = busy
+    inbox, out = tempfile.mkdtemp(prefix="busy-scans-"), tempfile.mkdtemp(prefix="busy-check-")
+    began = time.monotonic()
+    for _ in range(2):  # the second delivery holds copies only
+        scans.coalesce(1).write.mode("append").parquet(inbox)
+        result = run_handover_check(spark, file_stream(spark, inbox, schema_of("scans")), pairs, out)
+    right = F.unix_micros(F.col("first_scan").cast("timestamp")) == (START_S + 2 * F.col("pair_id") + 1) * 1_000_000
+    assert result.agg(F.count("*"), F.count_if(right)).first() == (ROWS // 2, ROWS // 2)
+    assert time.monotonic() - began < LIMIT_S
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/updates").groupBy("batch").count().collect()] == [(0, ROWS // 2)]
+
+
 def test_jobs_of_scans_equal_a_search_one_by_one(spark):
     rng = random.Random(4)
 
