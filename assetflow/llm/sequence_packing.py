@@ -70,8 +70,12 @@ def _encode(path: str, end_id: int):
 
 def term_counts(document: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (document, term) pairs, sorted, and how often each occurs."""
-    keys, counts = np.unique((document.astype(np.int64) << 32) | term, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts
+    width = int(term.max(initial=0)).bit_length()
+    short = width + int(document.max(initial=0)).bit_length() <= 32  # such keys are sorted faster
+    pairs = (document.astype(np.int64) << width) | term
+    keys, counts = np.unique(pairs.astype(np.uint32) if short else pairs, return_counts=True)
+    keys = keys.astype(np.int64)
+    return keys >> width, keys & ((1 << width) - 1), counts
 
 
 def document_frequencies(encoded: DataFrame) -> tuple[int, float, np.ndarray]:

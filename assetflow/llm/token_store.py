@@ -47,7 +47,8 @@ _WHITE = np.isin(_byte, [32, 10])
 _LETTER = ((_byte | 32) >= 97) & ((_byte | 32) <= 122)
 _PUNCT = (_byte > 32) & (_byte < 127) & ~_LETTER & ~((_byte >= 48) & (_byte <= 57))
 #: White space other than blanks and line ends, controls, and the end-of-text mark: such texts are encoded in one piece.
-_UNUSUAL = re.compile(r"[\x00-\x09\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]|<\|")
+_UNUSUAL = re.compile(r"[\x00-\x09\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
+_MARK = "<|"
 
 
 class PieceEncoder:
@@ -107,12 +108,20 @@ class PieceEncoder:
         keep = real[starts]
         starts, ends = starts[keep], ends[keep]
         values = slice_hashes(raw, starts, ends)
-        distinct, first, back = np.unique(values, return_index=True, return_inverse=True)
+        order = np.argsort(values)
+        ordered = values[order]
+        change = np.ones(len(values), dtype=bool)
+        change[1:] = ordered[1:] != ordered[:-1]
+        distinct, one = ordered[change], order[change]  # any piece of a hash stands for the others
+        back = np.empty(len(values), dtype=np.int64)
+        back[order] = np.cumsum(change) - 1
         if len(self.known) > MEMORY_PIECES:
             self._forget()
-        new = ~np.isin(distinct, self.known, assume_unique=True)
+        new = np.ones(len(distinct), dtype=bool)
+        if len(self.known):
+            new = self.known.take(np.searchsorted(self.known, distinct), mode="clip") != distinct
         if new.any():
-            self._learn(distinct[new], [joined[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)])
+            self._learn(distinct[new], [joined[a:b].decode() for a, b in zip(starts[one[new]], ends[one[new]], strict=True)])
         slot = np.searchsorted(self.known, distinct)[back]
         size, at = self.size[slot], self.at[slot]
         upto = np.cumsum(size)
@@ -122,7 +131,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as the tokenizer gives them without special tokens."""
-        unusual = [bool(_UNUSUAL.search(t)) for t in texts]
+        unusual = [_MARK in t or bool(_UNUSUAL.search(t)) for t in texts]
         usual = [t for t, odd in zip(texts, unusual, strict=True) if not odd]
         ids, sizes = self._usual(usual) if usual else (np.empty(0, np.int32), np.empty(0, np.int64))
         parts = iter(np.split(ids, np.cumsum(sizes)[:-1]) if usual else [])
